@@ -28,12 +28,18 @@ def impute_median(df: DataFrame, columns: tuple[str, ...] = ("Age", "MPR")) -> D
     return df.select(*out)
 
 
-def category_lists(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: per column, its sorted distinct non-null values (code-point order)."""
+def category_lists(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Per column, its sorted distinct non-null values (code-point order).
+
+    The lists are bounded by the number of categories, not rows, and are
+    gathered to the driver to become literal arrays in the row projection.
+    """
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("_p")
     ).select("_p.c", "_p.v").where(F.col("v").isNotNull()).distinct()
-    return long.groupBy().pivot("c", columns).agg(F.array_sort(F.collect_list("v")))
+    rows = long.groupBy("c").agg(F.array_sort(F.collect_list("v")).alias("vs")).collect()
+    found = {r["c"]: list(r["vs"]) for r in rows}
+    return {c: found.get(c, []) for c in columns}
 
 
 def one_hot(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
@@ -43,13 +49,10 @@ def one_hot(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
     cats = category_lists(df, present)
     out = [F.col("Patient_ID")]
     for c in present:
-        values = F.coalesce(cats.select(c).scalar(), F.array().cast("array<string>"))
         v = F.col(c).cast("string")
-        onehot = F.concat(
-            F.transform(values, lambda x: F.when(x == v, F.lit(1)).otherwise(F.lit(0)).cast("bigint")),
-            F.array(F.when(v.isNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")),
-        )
-        out.append(onehot.alias(columns[c]))
+        slots = [F.when(v == F.lit(x), 1).otherwise(0).cast("bigint") for x in cats[c]]
+        slots.append(F.when(v.isNull(), 1).otherwise(0).cast("bigint"))
+        out.append(F.array(*slots).alias(columns[c]))
     return df.select(*out)
 
 

@@ -1,8 +1,8 @@
 """IQR outlier detection over numeric patient measures.
 
-Quartiles of every column come from one aggregate of exact ``percentile``
-(bounded by distinct values); the fences reach the row filter as scalar
-subqueries, which Catalyst merges into a single subquery.
+Quartiles of every column come from one grouping of value counts and exact
+``percentile`` (bounded by distinct values); the handful of fences then
+reach the row filter as literals.
 """
 
 from __future__ import annotations
@@ -40,36 +40,42 @@ def iqr_fences(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     )
 
 
+def _one_decimal(value: float) -> str:
+    """One-decimal text of a float, half to even on its exact binary value."""
+    return f"{round(value, 1):.1f}"
+
+
 def outliers(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Rows outside any column's fences or with an impossible age, with reasons and severity."""
+    """Rows outside any column's fences or with an impossible age, with reasons and severity.
+
+    The fences are at most one row per measure; they are gathered to the
+    driver and enter the row filter as literals.
+    """
     cols = [c for c in (columns or NUMERIC_COLUMNS) if c in df.columns]
-    quart = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in cols])
+    fences = {r["column_name"]: (r["lower_fence"], r["upper_fence"]) for r in iqr_fences(df, cols).collect()}
     reasons = []
     for c in cols:
-        q1 = quart.select(F.col(c)[0]).scalar()
-        q3 = quart.select(F.col(c)[1]).scalar()
-        iqr = q3 - q1
-        lo = q1 - 1.5 * iqr
-        hi = q3 + 1.5 * iqr
-        fenced = iqr.isNotNull() & (iqr != 0)
+        if c not in fences:
+            continue
+        lo, hi = fences[c]
         x = F.col(c).cast("double")
         label = F.concat(F.lit(f"{c}: "), one_decimal_text(x))
         reasons.append(
-            F.when(fenced & (x < lo), F.concat(label, F.lit(" (below "), one_decimal_text(lo), F.lit(")")))
-            .when(fenced & (x > hi), F.concat(label, F.lit(" (above "), one_decimal_text(hi), F.lit(")")))
+            F.when(x < F.lit(lo), F.concat(label, F.lit(f" (below {_one_decimal(lo)})")))
+            .when(x > F.lit(hi), F.concat(label, F.lit(f" (above {_one_decimal(hi)})")))
         )
     if "Age" in cols:
         age = F.col("Age").cast("double")
         reasons.append(
             F.when((age < 0) | (age > 120), F.concat(F.lit("Age: "), one_decimal_text(age), F.lit(" (impossible age)")))
         )
-    arr = F.array_compact(F.array(*reasons))
+    arr = F.array_compact(F.array(*reasons)) if reasons else F.array().cast("array<string>")
     flagged = df.withColumn("_reasons", arr).where(F.size("_reasons") > 0)
     return flagged.select(
         *df.columns,
         F.array_join("_reasons", "; ").alias("Outlier_Reasons"),
         F.size("_reasons").cast("bigint").alias("Outlier_Severity"),
-    ).drop("_reasons")
+    )
 
 
 def outlier_stats(flagged: DataFrame) -> DataFrame:
