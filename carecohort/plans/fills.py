@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carecohort.operators import fills
 from carecohort.plans import common
+from carecohort.plans import sql_common as sql
 from carecohort.session import new_output_dir
 from carecohort.sources import tables
 
@@ -72,3 +73,22 @@ def approx_monthly_patients(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select(F.col("month").cast("date"), "fills", "patients_approx")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
+FILL_UPSERT_SQL = sql.over_fills("SELECT * FROM current_fills")
+
+FILL_VALIDATION_SQL = sql.over_fills("SELECT * FROM valid_fills")
+
+FILL_REJECT_COUNTS_SQL = sql.over_fills(
+    """SELECT r.reason, count(c.reject_reason) AS count
+    FROM (VALUES ('bad_date'), ('bad_supply'), ('no_patient')) AS r(reason)
+    LEFT JOIN classified_fills c ON c.reject_reason = r.reason GROUP BY r.reason"""
+)
+
+PATIENT_MPR_SQL = sql.over_fills("SELECT * FROM patient_mpr")
+
+MONTHLY_MPR_SQL = sql.over_fills(
+    """SELECT CAST(date_trunc('month', v.fill_time) AS DATE) AS month, count(*) AS fills, avg(m.MPR) AS mean_mpr
+    FROM valid_fills v JOIN patient_mpr m USING (Patient_ID) GROUP BY 1"""
+)

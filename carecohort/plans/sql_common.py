@@ -99,3 +99,25 @@ patient_mpr AS (
 
 def with_ctes(*ctes: str, body: str) -> str:
     return "WITH " + ",".join(ctes) + "\n" + body
+
+VISIT_DAYS = days_between_sql(parse_ts_sql("Last_Visit_Date"), AS_OF_SQL)
+
+CLEAN_COLUMNS_SQL = (
+    "Patient_ID, First_Name, Last_Name, Date_of_Birth, Age, Gender, Disease_Type, Comorbidities, "
+    "Insurance_Type, Region, Diagnosis_Stage, Physician_ID, MPR, Last_Visit_Date, Total_Visits, "
+    "Most_Common_Visit_Type, Total_Days_Supplied, Prescription_Count"
+)
+
+
+def over_clean(body: str, *extra: str) -> str:
+    """A statement over the cleaned patients (and any extra CTEs)."""
+    return with_ctes(CLEAN_PATIENTS_CTE, *extra, body=body)
+
+
+def over_fills(body: str, *extra: str) -> str:
+    """A statement over current, classified and valid fills and per-patient MPR."""
+    return with_ctes(FILLS_CTE, *extra, body=body)
+
+
+def over_all(body: str) -> str:
+    return with_ctes(CLEAN_PATIENTS_CTE, PATIENT_ATTRIBUTES_CTE, FILLS_CTE, body=body)
