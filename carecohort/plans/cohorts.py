@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carecohort.operators import cohorts
 from carecohort.plans import common
+from carecohort.plans import sql_common as sql
 
 
 def _cohort_fills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,56 @@ def plausible_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.activity_timeline(plausible_dates(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
+_COHORT_FILLS = """cohort_fills AS (SELECT c.Patient_ID, c.fill_time, a.Age, m.MPR FROM classified_fills c
+    LEFT JOIN patient_attributes a USING (Patient_ID) LEFT JOIN patient_mpr m USING (Patient_ID)
+    WHERE c.Patient_ID IS NOT NULL AND c.fill_time IS NOT NULL)"""
+
+_MONTHLY = """SELECT strftime(fill_time, '%Y-%m') AS Cohort, count(DISTINCT Patient_ID) AS Patient_Count,
+      avg(Age) AS Avg_Age, avg(MPR) AS Avg_MPR FROM cohort_fills GROUP BY 1"""
+_QUARTERLY = """SELECT CAST(year(fill_time) AS VARCHAR) || 'Q' || CAST(quarter(fill_time) AS VARCHAR) AS Cohort,
+      count(DISTINCT Patient_ID) AS Patient_Count, avg(Age) AS Avg_Age FROM cohort_fills GROUP BY 1"""
+
+MONTHLY_COHORTS_SQL = sql.with_ctes(
+    sql.CLEAN_PATIENTS_CTE, sql.PATIENT_ATTRIBUTES_CTE, sql.FILLS_CTE, _COHORT_FILLS, body=_MONTHLY
+)
+
+QUARTERLY_COHORTS_SQL = sql.with_ctes(
+    sql.CLEAN_PATIENTS_CTE, sql.PATIENT_ATTRIBUTES_CTE, sql.FILLS_CTE, _COHORT_FILLS, body=_QUARTERLY
+)
+
+COHORT_TRENDS_SQL = sql.with_ctes(
+    sql.CLEAN_PATIENTS_CTE,
+    sql.PATIENT_ATTRIBUTES_CTE,
+    sql.FILLS_CTE,
+    _COHORT_FILLS,
+    f"""stacked AS (SELECT 'Monthly' AS Period_Type, * FROM ({_MONTHLY})
+      UNION ALL SELECT 'Quarterly', Cohort, Patient_Count, Avg_Age, CAST(NULL AS DOUBLE) FROM ({_QUARTERLY}))""",
+    body="""SELECT Period_Type, Cohort, Patient_Count, Avg_Age, Avg_MPR,
+      100 * (Patient_Count - lag(Patient_Count) OVER w) / lag(Patient_Count) OVER w AS Patient_Growth
+    FROM stacked WINDOW w AS (PARTITION BY Period_Type ORDER BY Cohort)""",
+)
+
+DETECT_DATE_COLUMN_SQL = sql.over_clean(
+    """SELECT 'Last_Visit_Date' AS date_column FROM clean_patients
+    WHERE Last_Visit_Date LIKE '%-%' OR Last_Visit_Date LIKE '%/%' OR length(Last_Visit_Date) >= 8 LIMIT 1"""
+)
+
+_PLAUSIBLE = f"""plausible AS (SELECT Patient_ID, {sql.parse_ts_sql('Last_Visit_Date')} AS date_time FROM clean_patients
+    WHERE {sql.parse_ts_sql('Last_Visit_Date')} BETWEEN TIMESTAMP '1990-01-01' AND TIMESTAMP '2050-12-31')"""
+
+PLAUSIBLE_DATES_SQL = sql.over_clean("SELECT * FROM plausible", _PLAUSIBLE)
+
+ACTIVITY_TIMELINE_SQL = sql.over_clean(
+    """SELECT period_start, granularity, count FROM (
+      SELECT CAST(CASE WHEN n > 50 THEN date_trunc('month', date_time) WHEN n > 20 THEN date_trunc('week', date_time)
+               ELSE date_trunc('day', date_time) END AS DATE) AS period_start,
+        CASE WHEN n > 50 THEN 'monthly' WHEN n > 20 THEN 'weekly' ELSE 'daily' END AS granularity, count(*) AS count
+      FROM plausible, (SELECT count(*) AS n FROM plausible) GROUP BY 1, 2)
+    WHERE (SELECT count(*) FROM (SELECT DISTINCT CAST(CASE WHEN n > 50 THEN date_trunc('month', date_time)
+        WHEN n > 20 THEN date_trunc('week', date_time) ELSE date_trunc('day', date_time) END AS DATE)
+        FROM plausible, (SELECT count(*) AS n FROM plausible))) >= 2""",
+    _PLAUSIBLE,
+)
