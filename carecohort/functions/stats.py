@@ -21,6 +21,15 @@ def round_half_even(c: Column, digits: int = 1) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def rounded_mean(c: Column, digits: int = 1) -> Column:
+    """Mean rounded half to even, computed in decimal so exact ties are seen as ties.
+
+    Inputs are taken at their shortest decimal value (84.9 is 84.9), summed
+    exactly and divided at a scale well beyond ``digits``.
+    """
+    return F.bround(F.avg(c.cast("decimal(38,10)")), digits).cast("double")
+
+
 def value_counts(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
     """``(group..., value, _cnt)`` over non-null values."""
     return (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecohort.functions.stats import round_half_even, value_counts, quantiles_from_counts
+from carecohort.functions.stats import round_half_even, rounded_mean
 
 COUNT_COLUMNS = ["Region", "Gender", "Disease_Type", "Insurance_Type"]
 SEGMENT_CANDIDATES = ["Disease_Type", "Insurance_Type", "Region", "Gender", "Comorbidities"]
@@ -103,17 +103,20 @@ def age_by_disease(df: DataFrame) -> DataFrame:
     the window that spreads it runs over the aggregated rows only.
     """
     r = df.rollup("Disease_Type").agg(
-        F.avg("Age").alias("m"), F.median("Age").alias("med"), F.stddev_samp("Age").alias("sd"), F.grouping_id().alias("_gid")
+        rounded_mean(F.col("Age"), 1).alias("m"),
+        F.median("Age").alias("med"),
+        F.stddev_samp("Age").alias("sd"),
+        F.grouping_id().alias("_gid"),
     )
     r = _with_overall(r, "m").where(F.col("Disease_Type").isNotNull())
-    mean_r = round_half_even(F.col("m"), 1)
+    mean_r = F.col("m")
     flag = F.when(mean_r.isNull(), None).when(mean_r >= 65, "elderly").when(mean_r < 40, "younger").otherwise("middle")
     return r.select(
         "Disease_Type",
         mean_r.alias("mean_age"),
         round_half_even(F.col("med"), 1).alias("median_age"),
         round_half_even(F.col("sd"), 1).alias("sd_age"),
-        round_half_even(F.col("_overall"), 1).alias("overall_mean_age"),
+        F.col("_overall").alias("overall_mean_age"),
         flag.alias("age_flag"),
     )
 
@@ -121,9 +124,9 @@ def age_by_disease(df: DataFrame) -> DataFrame:
 def adherence_by_disease(df: DataFrame) -> DataFrame:
     """Mean and median supplied MPR per disease with a management flag."""
     g = df.where(F.col("Disease_Type").isNotNull()).groupBy("Disease_Type").agg(
-        F.avg("MPR").alias("m"), F.median("MPR").alias("med"), F.count("MPR").cast("bigint").alias("mpr_count")
+        rounded_mean(F.col("MPR"), 1).alias("m"), F.median("MPR").alias("med"), F.count("MPR").cast("bigint").alias("mpr_count")
     )
-    mean_r = round_half_even(F.col("m"), 1)
+    mean_r = F.col("m")
     flag = (
         F.when(F.col("mpr_count") == 0, None)
         .when(mean_r < 70, "problematic")
@@ -158,7 +161,7 @@ def segment_profile(df: DataFrame, by: str | None = None) -> DataFrame:
     seg = df.where(F.col(by).isNotNull())
     aggs = [
         F.count_distinct("Patient_ID").alias("Patient_Count"),
-        F.avg("Age").alias("_avg_age"),
+        rounded_mean(F.col("Age"), 1).alias("_avg_age"),
         F.median("Age").alias("_med_age"),
     ]
     aggs.append((F.mode("Gender", True) if by != "Gender" and "Gender" in df.columns else F.lit(None).cast("string")).alias("Dominant_Gender"))
@@ -171,7 +174,7 @@ def segment_profile(df: DataFrame, by: str | None = None) -> DataFrame:
         "Segment",
         F.col("Patient_Count").cast("bigint"),
         round_half_even(100 * F.col("Patient_Count") / F.sum("Patient_Count").over(w_all), 1).alias("Percentage"),
-        round_half_even(F.col("_avg_age"), 1).alias("Avg_Age"),
+        F.col("_avg_age").alias("Avg_Age"),
         round_half_even(F.col("_med_age"), 1).alias("Median_Age"),
         "Dominant_Gender",
         (F.coalesce(F.col("_ins"), F.lit("Unknown")) if by != "Insurance_Type" else F.col("_ins")).alias("Common_Insurance"),

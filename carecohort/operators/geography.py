@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecohort.functions.stats import round_half_even
+from carecohort.functions.stats import round_half_even, rounded_mean
 from carecohort.operators.recency import days_since
 
 # The lookup is broadcast only below this many rows; above it the join shuffles.
@@ -37,14 +37,22 @@ def region_distribution(df: DataFrame) -> DataFrame:
 
 
 def region_adherence(df: DataFrame, top: int = 15) -> DataFrame:
-    """Mean and median MPR per region, performance label and top-15 marker by mean."""
+    """Mean and median MPR per region, performance label and top-15 marker by mean.
+
+    Means are taken in decimal, so regions with equal means tie exactly and
+    the rank falls back to the region name.
+    """
     r = df.rollup("Region").agg(
-        F.avg("MPR").alias("m"), F.median("MPR").alias("med"), F.count("MPR").alias("mpr_count"), F.grouping_id().alias("_gid")
+        F.avg(F.col("MPR").cast("decimal(38,10)")).alias("m"),
+        rounded_mean(F.col("MPR"), 1).alias("m1"),
+        F.median("MPR").alias("med"),
+        F.count("MPR").alias("mpr_count"),
+        F.grouping_id().alias("_gid"),
     )
     w_all = Window.partitionBy()
-    overall = F.max(F.when(F.col("_gid") == 1, F.col("m"))).over(w_all)
+    overall = F.max(F.when(F.col("_gid") == 1, F.col("m1"))).over(w_all)
     r = r.withColumn("_overall", overall).where(F.col("_gid") == 0)
-    mean_r = round_half_even(F.col("m"), 1)
+    mean_r = F.col("m1")
     perf = (
         F.when(F.col("mpr_count") == 0, None)
         .when(mean_r >= 80, "high_performing")
@@ -60,7 +68,7 @@ def region_adherence(df: DataFrame, top: int = 15) -> DataFrame:
         mean_r.alias("mean_mpr"),
         round_half_even(F.col("med"), 1).alias("median_mpr"),
         F.col("mpr_count").cast("bigint"),
-        round_half_even(F.col("_overall"), 1).alias("overall_mean_mpr"),
+        F.col("_overall").alias("overall_mean_mpr"),
         perf.alias("performance"),
         rank.cast("int").alias("top_rank"),
     ).withColumn("in_top15", F.coalesce(F.col("top_rank") <= top, F.lit(False)))

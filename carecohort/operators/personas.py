@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecohort.functions.stats import round_half_even
+from carecohort.functions.stats import rounded_mean
 
 # Names given to clusters 0 to 4 after renumbering by mean MPR; later clusters have none.
 CLUSTER_NAMES = [
@@ -120,8 +120,8 @@ def persona_clusters(df: DataFrame, k: int = 3, seed: int = 42, n_init: int = 10
 def cluster_summary(clusters: DataFrame) -> DataFrame:
     return clusters.groupBy("Cluster").agg(
         F.count("Patient_ID").cast("bigint").alias("Patient_Count"),
-        round_half_even(F.avg("Age"), 2).alias("Avg_Age"),
-        round_half_even(F.avg("MPR"), 2).alias("Avg_MPR"),
+        rounded_mean(F.col("Age"), 2).alias("Avg_Age"),
+        rounded_mean(F.col("MPR"), 2).alias("Avg_MPR"),
     )
 
 

@@ -125,19 +125,19 @@ DISEASE_OVERVIEW_SQL = sql.over_clean(
 )
 
 AGE_BY_DISEASE_SQL = sql.over_clean(
-    """SELECT Disease_Type, round_even(avg(Age) * 10, 0) / 10 AS mean_age, round_even(median(Age) * 10, 0) / 10 AS median_age,
+    f"""SELECT Disease_Type, {sql.rounded_mean_sql('Age')} AS mean_age, round_even(median(Age) * 10, 0) / 10 AS median_age,
       round_even(stddev_samp(Age) * 10, 0) / 10 AS sd_age,
-      (SELECT round_even(avg(Age) * 10, 0) / 10 FROM clean_patients) AS overall_mean_age,
-      CASE WHEN avg(Age) IS NULL THEN NULL WHEN round_even(avg(Age) * 10, 0) / 10 >= 65 THEN 'elderly'
-           WHEN round_even(avg(Age) * 10, 0) / 10 < 40 THEN 'younger' ELSE 'middle' END AS age_flag
+      (SELECT {sql.rounded_mean_sql('Age')} FROM clean_patients) AS overall_mean_age,
+      CASE WHEN avg(Age) IS NULL THEN NULL WHEN {sql.rounded_mean_sql('Age')} >= 65 THEN 'elderly'
+           WHEN {sql.rounded_mean_sql('Age')} < 40 THEN 'younger' ELSE 'middle' END AS age_flag
     FROM clean_patients WHERE Disease_Type IS NOT NULL GROUP BY 1"""
 )
 
 ADHERENCE_BY_DISEASE_SQL = sql.over_clean(
-    """SELECT Disease_Type, round_even(avg(MPR) * 10, 0) / 10 AS mean_mpr, round_even(median(MPR) * 10, 0) / 10 AS median_mpr,
+    f"""SELECT Disease_Type, {sql.rounded_mean_sql('MPR')} AS mean_mpr, round_even(median(MPR) * 10, 0) / 10 AS median_mpr,
       count(MPR) AS mpr_count,
-      CASE WHEN count(MPR) = 0 THEN NULL WHEN round_even(avg(MPR) * 10, 0) / 10 < 70 THEN 'problematic'
-           WHEN round_even(avg(MPR) * 10, 0) / 10 >= 85 THEN 'well_managed' ELSE 'moderate' END AS flag
+      CASE WHEN count(MPR) = 0 THEN NULL WHEN {sql.rounded_mean_sql('MPR')} < 70 THEN 'problematic'
+           WHEN {sql.rounded_mean_sql('MPR')} >= 85 THEN 'well_managed' ELSE 'moderate' END AS flag
     FROM clean_patients WHERE Disease_Type IS NOT NULL GROUP BY 1"""
 )
 
@@ -145,7 +145,7 @@ ADHERENCE_BY_DISEASE_SQL = sql.over_clean(
 def _segment_sql(by: str) -> str:
     return f"""seg AS (
       SELECT {by} AS Segment, count(DISTINCT Patient_ID) AS Patient_Count,
-        round_even(avg(Age) * 10, 0) / 10 AS Avg_Age, round_even(median(Age) * 10, 0) / 10 AS Median_Age
+        {sql.rounded_mean_sql('Age')} AS Avg_Age, round_even(median(Age) * 10, 0) / 10 AS Median_Age
       FROM clean_patients WHERE {by} IS NOT NULL GROUP BY 1),
     g AS (SELECT {by} AS Segment, Gender, row_number() OVER (PARTITION BY {by} ORDER BY count(*) DESC, Gender) AS r
       FROM clean_patients WHERE {by} IS NOT NULL AND Gender IS NOT NULL GROUP BY 1, 2),

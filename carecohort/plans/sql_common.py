@@ -97,8 +97,28 @@ patient_mpr AS (
   FROM mpr_period)"""
 
 
+def zero_count_if(text: str) -> str:
+    """Wrap every ``count_if(...)`` in ``coalesce(..., 0)``: DuckDB gives NULL when no condition is true or false."""
+    out, i, token = [], 0, "count_if("
+    while True:
+        j = text.find(token, i)
+        if j < 0 or text[j - len("coalesce("):j] == "coalesce(":
+            if j < 0:
+                out.append(text[i:])
+                return "".join(out)
+            out.append(text[i : j + len(token)])
+            i = j + len(token)
+            continue
+        depth, k = 1, j + len(token)
+        while depth:
+            depth += {"(": 1, ")": -1}.get(text[k], 0)
+            k += 1
+        out.append(text[i:j] + "coalesce(" + text[j:k] + ", 0)")
+        i = k
+
+
 def with_ctes(*ctes: str, body: str) -> str:
-    return "WITH " + ",".join(ctes) + "\n" + body
+    return zero_count_if("WITH " + ",".join(ctes) + "\n" + body)
 
 VISIT_DAYS = days_between_sql(parse_ts_sql("Last_Visit_Date"), AS_OF_SQL)
 
@@ -121,3 +141,13 @@ def over_fills(body: str, *extra: str) -> str:
 
 def over_all(body: str) -> str:
     return with_ctes(CLEAN_PATIENTS_CTE, PATIENT_ATTRIBUTES_CTE, FILLS_CTE, body=body)
+
+
+def rounded_mean_sql(x: str, digits: int = 1) -> str:
+    """Mean of non-negative values rounded half to even, in exact integer arithmetic."""
+    total = f"sum(CAST(CAST({x} AS DECIMAL(38,10)) * 10000000000 AS HUGEINT))"
+    den = f"(count({x}) * CAST({10 ** (10 - digits)} AS HUGEINT))"
+    q = f"({total} // {den})"
+    r = f"({total} % {den})"
+    bump = f"CASE WHEN 2 * {r} > {den} THEN 1 WHEN 2 * {r} = {den} AND {q} % 2 = 1 THEN 1 ELSE 0 END"
+    return f"(CASE WHEN count({x}) = 0 THEN NULL ELSE CAST({q} + {bump} AS DOUBLE) / {10 ** digits} END)"
