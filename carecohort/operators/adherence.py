@@ -78,7 +78,7 @@ def adherence_kpis(df: DataFrame) -> DataFrame:
     return df.agg(
         rows.cast("bigint").alias("rows"),
         adherent.cast("bigint").alias("adherent"),
-        (100 * adherent / rows).alias("adherence_rate"),
+        F.try_divide(100 * adherent, rows).alias("adherence_rate"),
         (rows - adherent).cast("bigint").alias("non_adherent"),
         F.avg("MPR").alias("mean_mpr"),
         F.median("MPR").alias("median_mpr"),
@@ -98,7 +98,7 @@ def mpr_summary(df: DataFrame) -> DataFrame:
         F.stddev_samp(m).alias("sd"),
         q[0].alias("q1"),
         q[1].alias("q3"),
-        (100 * ge80 / F.count(F.lit(1))).alias("adherence_rate"),
+        F.try_divide(100 * ge80, F.count(F.lit(1))).alias("adherence_rate"),
         ge80.cast("bigint").alias("n_ge80"),
         F.count_if(m < ADHERENT).cast("bigint").alias("n_lt80"),
         F.count_if(m < 50).cast("bigint").alias("n_lt50"),

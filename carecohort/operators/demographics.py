@@ -83,7 +83,7 @@ def disease_overview(df: DataFrame, top: int = 5) -> DataFrame:
         "diseases",
         top5.alias("top5"),
         F.element_at(top5, 1).alias("leading_disease"),
-        (100 * F.col("_lead_k") / F.col("rows")).alias("leading_share"),
+        F.try_divide(100 * F.col("_lead_k"), F.col("rows")).alias("leading_share"),
         (F.col("diseases") > 15).alias("needs_specialization"),
         (F.col("diseases") > 20).alias("needs_care_teams"),
     )

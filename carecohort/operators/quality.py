@@ -44,7 +44,7 @@ def missing_by_column(raw: DataFrame) -> DataFrame:
     return long.where(F.col("missing_count") > 0).select(
         "column_name",
         F.col("missing_count").cast("bigint"),
-        (100 * F.col("missing_count") / F.col("__rows")).alias("missing_pct"),
+        F.try_divide(100 * F.col("missing_count"), F.col("__rows")).alias("missing_pct"),
     )
 
 
@@ -65,7 +65,7 @@ def duplicate_stats(raw: DataFrame, key: str = "Patient_ID") -> DataFrame:
     return agg.select(
         F.col("rows").cast("bigint"),
         (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("duplicate_rows"),
-        (100 * (F.col("rows") - F.col("distinct_rows")) / F.col("rows")).alias("duplicate_pct"),
+        F.try_divide(100 * (F.col("rows") - F.col("distinct_rows")), F.col("rows")).alias("duplicate_pct"),
         (F.col("rows") - F.coalesce(F.col("distinct_ids"), F.lit(0))).cast("bigint").alias("duplicate_ids"),
     )
 
@@ -102,9 +102,9 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.col("c").alias("column_name"),
         types[F.col("c")].alias("data_type"),
         F.col("null_count").cast("bigint"),
-        (100 * F.col("null_count") / F.col("rows")).alias("null_pct"),
+        F.try_divide(100 * F.col("null_count"), F.col("rows")).alias("null_pct"),
         F.col("distinct_count").cast("bigint"),
-        (100 * F.col("distinct_count") / F.col("rows")).alias("distinct_pct"),
+        F.try_divide(100 * F.col("distinct_count"), F.col("rows")).alias("distinct_pct"),
         F.coalesce(F.col("_m.t"), F.lit("N/A")).alias("mode"),
         order[F.col("c")].alias("_order"),
     ).orderBy("_order").drop("_order")
@@ -116,7 +116,7 @@ def completeness(df: DataFrame) -> DataFrame:
     nulls = sum((F.col(c).isNull().cast("bigint") for c in cols), F.lit(0).cast("bigint"))
     agg = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(nulls).alias("null_cells"))
     cells = F.col("rows") * len(cols)
-    comp = 100 * (1 - F.col("null_cells") / cells)
+    comp = 100 * (1 - F.try_divide(F.col("null_cells"), cells))
     return agg.select(
         cells.cast("bigint").alias("cells"),
         F.coalesce(F.col("null_cells"), F.lit(0)).cast("bigint").alias("null_cells"),
@@ -175,8 +175,8 @@ def quality_score(df: DataFrame) -> DataFrame:
         F.sum(issues * F.col("_n")).alias("issues"),
     )
     rows = F.coalesce(F.col("rows"), F.lit(0))
-    comp = 100 * (1 - F.col("null_cells") / (rows * len(cols)))
-    dup = 100 * (rows - F.col("distinct_rows")) / rows
+    comp = 100 * (1 - F.try_divide(F.col("null_cells"), rows * len(cols)))
+    dup = F.try_divide(100 * (rows - F.col("distinct_rows")), rows)
     chk = F.coalesce(F.col("checks"), F.lit(0))
     val = F.when(chk == 0, F.lit(100.0)).otherwise(100 * (1 - F.col("issues") / chk))
     scored = agg.select(
@@ -204,8 +204,8 @@ def quality_level(raw: DataFrame) -> DataFrame:
     miss = sum((_is_missing(raw, c).cast("bigint") for c in cols), F.lit(0).cast("bigint"))
     cmiss = sum((_is_missing(raw, c).cast("bigint") for c in crit), F.lit(0).cast("bigint"))
     agg = raw.agg(F.count(F.lit(1)).alias("rows"), F.sum(miss).alias("m"), F.sum(cmiss).alias("cm"))
-    mp = 100 * F.col("m") / (F.col("rows") * len(cols))
-    cmp_ = 100 * F.col("cm") / (F.col("rows") * len(crit)) if crit else F.lit(0.0)
+    mp = F.try_divide(100 * F.col("m"), F.col("rows") * len(cols))
+    cmp_ = F.try_divide(100 * F.col("cm"), F.col("rows") * len(crit)) if crit else F.lit(0.0)
     out = agg.select(
         F.when(F.col("rows") > 0, mp).alias("missing_pct"),
         F.when(F.col("rows") > 0, cmp_).alias("critical_missing_pct"),
@@ -351,7 +351,7 @@ def schema_recommendation(raw: DataFrame) -> DataFrame:
         .otherwise("bigint")
     )
     is_int = current.isin("tinyint", "smallint", "int", "bigint")
-    cat = F.when(F.col("distinct_with_null") / F.col("rows") < 0.5, "category").otherwise("string")
+    cat = F.when(F.try_divide(F.col("distinct_with_null"), F.col("rows")) < 0.5, "category").otherwise("string")
     rec = F.when(is_int, narrow).when(current == "string", cat).otherwise(current)
     return (
         per_col.select(

@@ -58,7 +58,7 @@ def recency_kpis(df: DataFrame, as_of: dt.datetime, days: int = OVERDUE_DAYS) ->
     )
     return one.select(
         *[F.col(c).cast("bigint") for c in ["total_rows", "overdue", "dated", "undated_before_parse", "undated_after_parse"]],
-        (100 * F.col("overdue") / F.col("total_rows")).alias("overdue_rate_all"),
+        F.try_divide(100 * F.col("overdue"), F.col("total_rows")).alias("overdue_rate_all"),
         F.when(F.col("dated") > 0, 100 * F.col("overdue") / F.col("dated")).alias("overdue_rate_dated"),
     )
 

@@ -158,7 +158,7 @@ def risk_tiers(scored: DataFrame) -> DataFrame:
         "risk_category",
         F.col("tier_order").cast("int"),
         F.col("count").cast("bigint"),
-        (100 * F.col("count") / F.col("__n")).alias("pct"),
+        F.try_divide(100 * F.col("count"), F.col("__n")).alias("pct"),
     )
 
 
