@@ -24,6 +24,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+# Reading: quoted fields may span lines; an unquoted empty field is null and a
+# quoted empty field an empty string (the null marker is a text never written).
+CSV_READ_OPTIONS = {
+    **CSV_WRITE_OPTIONS,
+    "multiLine": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV files written by :func:`write_csv` with the given schema."""
-    return spark.read.options(**CSV_WRITE_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
