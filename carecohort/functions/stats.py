@@ -150,62 +150,55 @@ def widened_bounds(lo: Column, hi: Column) -> tuple[Column, Column]:
 SQRT_2PI = math.sqrt(2 * math.pi)
 
 
+def _kde_expand(counts: DataFrame, keys: list[str], n, h, g_lo, g_step, points: int) -> DataFrame:
+    """Expand each distinct value over the grid and sum kernel weights per grid point."""
+    expanded = counts.select(
+        *keys, "_v", "_cnt", n.alias("_n"), h.alias("_h"), g_lo.alias("_lo"), g_step.alias("_step"),
+        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
+    )
+    x = F.col("_lo") + (F.col("point") - 1) * F.col("_step")
+    z = (x - F.col("_v")) / F.col("_h")
+    return expanded.groupBy(*keys, "point").agg(
+        F.first(x).alias("x"),
+        (F.sum(F.col("_cnt") * F.exp(-z * z / 2)) / (F.first("_n") * F.first("_h") * F.lit(SQRT_2PI))).alias("density"),
+    )
+
+
+def value_stats(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """Per group over non-null values: n, min, max and sample deviation s (one combined aggregate)."""
+    x = F.col(value).cast("double")
+    return df.where(x.isNotNull()).groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.min(x).alias("vmin"), F.max(x).alias("vmax"), F.stddev_samp(x).alias("s")
+    )
+
+
 def gaussian_kde(
     counts: DataFrame,
+    stats: DataFrame,
     group_cols: list[str],
     points: int,
     reach: float,
 ) -> DataFrame:
     """Gaussian kernel density per group on an even grid.
 
-    ``counts`` holds ``(group..., _v, _cnt)``.  Bandwidth h = s * n^(-1/5)
+    ``counts`` holds ``(group..., _v, _cnt)`` and ``stats`` the
+    :func:`value_stats` of the same values.  Bandwidth h = s * n^(-1/5)
     with s the sample deviation; grid of ``points`` from min - reach*h to
     max + reach*h.  Groups with n < 2 or s == 0 give no rows.  Each distinct
     value is expanded over the fixed-size grid of its group, so the work is
-    distinct values x grid points, independent of the row count.
+    distinct values x grid points, independent of the row count.  With no
+    group columns the bandwidth reaches the expansion as scalar subqueries.
     """
-    stats = counts.groupBy(*group_cols).agg(
-        F.sum("_cnt").alias("n"),
-        F.min("_v").alias("vmin"),
-        F.max("_v").alias("vmax"),
-        (F.sum(F.col("_cnt") * F.col("_v")) / F.sum("_cnt")).alias("vmean"),
-    )
-    dev = counts.join(stats, group_cols, "inner").groupBy(*group_cols).agg(
-        F.first("n").alias("n"),
-        F.first("vmin").alias("vmin"),
-        F.first("vmax").alias("vmax"),
-        F.sqrt(
-            F.sum(F.col("_cnt") * (F.col("_v") - F.col("vmean")) * (F.col("_v") - F.col("vmean")))
-            / (F.first("n") - 1)
-        ).alias("s"),
-    )
-    bw = dev.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
-        "h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2)
-    )
+    bw = stats.where((F.col("n") >= 2) & (F.col("s") > 0))
+    bw = bw.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
     bw = bw.withColumn("g_lo", F.col("vmin") - reach * F.col("h")).withColumn(
         "g_step", ((F.col("vmax") + reach * F.col("h")) - F.col("g_lo")) / (points - 1)
     )
-    expanded = counts.join(bw.select(*group_cols, "n", "h", "g_lo", "g_step"), group_cols, "inner").select(
-        *group_cols,
-        "_v",
-        "_cnt",
-        "n",
-        "h",
-        "g_lo",
-        "g_step",
-        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
-    )
-    x = F.col("g_lo") + (F.col("point") - 1) * F.col("g_step")
-    z = (x - F.col("_v")) / F.col("h")
-    return (
-        expanded.groupBy(*group_cols, "point")
-        .agg(
-            F.first(x).alias("x"),
-            (F.sum(F.col("_cnt") * F.exp(-z * z / 2)) / (F.first("n") * F.first("h") * F.lit(SQRT_2PI))).alias(
-                "density"
-            ),
-        )
-    )
+    if group_cols:
+        joined = counts.join(bw.select(*group_cols, "n", "h", "g_lo", "g_step"), group_cols, "inner")
+        return _kde_expand(joined, group_cols, F.col("n"), F.col("h"), F.col("g_lo"), F.col("g_step"), points)
+    n, h, g_lo, g_step = (bw.select(c).scalar() for c in ["n", "h", "g_lo", "g_step"])
+    return _kde_expand(counts.where(h.isNotNull()), [], n, h, g_lo, g_step, points)
 
 
 def share_of_total(count_col: str, partition_cols: list[str]) -> Column:

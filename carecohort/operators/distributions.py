@@ -14,6 +14,7 @@ from carecohort.functions.stats import (
     SQRT_2PI,
     equal_width_bins,
     gaussian_kde,
+    value_stats,
     quantiles_from_counts,
     value_counts,
     widened_bounds,
@@ -62,15 +63,15 @@ def mpr_frequency_polygon(df: DataFrame, edges: int = 30) -> DataFrame:
 
 def mpr_density(df: DataFrame, points: int = 200, reach: float = 3.0) -> DataFrame:
     """Gaussian kernel density of MPR on an even grid reaching ``reach`` bandwidths past the data."""
-    counts = value_counts(df.withColumn("_g", F.lit(0)), ["_g"], "MPR")
-    kde = gaussian_kde(counts, ["_g"], points, reach)
+    counts = value_counts(df, [], "MPR")
+    kde = gaussian_kde(counts, value_stats(df, [], "MPR"), [], points, reach)
     return kde.select(F.col("point").cast("int"), "x", "density")
 
 
 def age_density_by_insurance(df: DataFrame, points: int = 100, reach: float = 2.0) -> DataFrame:
     """Age density and quartiles per insurance type, as behind a violin plot."""
     counts = value_counts(df, ["Insurance_Type"], "Age")
-    kde = gaussian_kde(counts, ["Insurance_Type"], points, reach)
+    kde = gaussian_kde(counts, value_stats(df, ["Insurance_Type"], "Age"), ["Insurance_Type"], points, reach)
     qs = quantiles_from_counts(counts, ["Insurance_Type"], [0.25, 0.5, 0.75]).select(
         "Insurance_Type", F.col("_q0").alias("q1"), F.col("_q1").alias("median"), F.col("_q2").alias("q3")
     )
@@ -80,33 +81,30 @@ def age_density_by_insurance(df: DataFrame, points: int = 100, reach: float = 2.
 
 
 def visit_distribution(df: DataFrame, bins: int = 20) -> DataFrame:
-    """Twenty-bin histogram of Total_Visits with a kernel density scaled to counts at bin centres."""
-    counts = value_counts(df.withColumn("_g", F.lit(0)), ["_g"], "Total_Visits")
-    stats = counts.groupBy("_g").agg(
-        F.sum("_cnt").alias("n"),
-        F.min("_v").alias("_lo"),
-        F.max("_v").alias("_hi"),
-        (F.sum(F.col("_cnt") * F.col("_v")) / F.sum("_cnt")).alias("mean"),
-    )
-    lo, hi = widened_bounds(F.col("_lo"), F.col("_hi"))
-    bounds = stats.select("_g", lo.alias("lo"), hi.alias("hi"))
-    hist = equal_width_bins(counts, bounds, ["_g"], bins)
-    dev = counts.join(stats, "_g").groupBy("_g").agg(
-        F.first("n").alias("n"),
-        F.sqrt(F.sum(F.col("_cnt") * F.pow(F.col("_v") - F.col("mean"), 2)) / (F.first("n") - 1)).alias("s"),
-    )
-    h = F.col("s") * F.pow(F.col("n").cast("double"), -0.2)
-    per_group = dev.join(bounds, "_g").select("_g", "n", "s", h.alias("h"), "lo", "hi")
-    # Each distinct value is expanded over the fixed set of bin centres of its group.
-    w = (F.col("hi") - F.col("lo")) / bins
-    expanded = counts.join(per_group.where((F.col("n") >= 2) & (F.col("s") > 0)), "_g").select(
-        "_g", "_v", "_cnt", "n", "h", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
-    )
-    xc = F.col("lo") + (F.col("bin") - 0.5) * w
-    z = (xc - F.col("_v")) / F.col("h")
-    dens = expanded.groupBy("_g", "bin").agg(
-        (F.sum(F.col("_cnt") * F.exp(-z * z / 2)) / (F.first("n") * F.first("h") * F.lit(SQRT_2PI))).alias("_d")
+    """Twenty-bin histogram of Total_Visits with a kernel density scaled to counts at bin centres.
+
+    The range, count and deviation are one-row aggregates used as scalar
+    subqueries; bins are joined on their number only.
+    """
+    counts = value_counts(df, [], "Total_Visits")
+    stats = value_stats(df, [], "Total_Visits")
+    n, s = stats.select("n").scalar(), stats.select("s").scalar()
+    lo0, hi0 = stats.select("vmin").scalar(), stats.select("vmax").scalar()
+    lo, hi = widened_bounds(lo0, hi0)
+    w = (hi - lo) / F.lit(float(bins))
+    b = F.greatest(F.least(F.floor((F.col("_v") - lo) / w).cast("int") + 1, F.lit(bins)), F.lit(1))
+    binned = counts.groupBy(b.alias("bin")).agg(F.sum("_cnt").cast("bigint").alias("count"))
+    h = s * F.pow(n.cast("double"), F.lit(-0.2))
+    usable = (n >= 2) & (s > 0)
+    expanded = counts.where(usable).select("_v", "_cnt", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    z = ((lo + (F.col("bin") - 0.5) * w) - F.col("_v")) / h
+    dens = expanded.groupBy("bin").agg((F.sum(F.col("_cnt") * F.exp(-z * z / 2)) / (n * h * F.lit(SQRT_2PI))).alias("_d"))
+    grid = counts.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    out = grid.join(binned, "bin", "left").join(dens, "bin", "left").where(lo0.isNotNull())
+    return out.select(
+        F.col("bin").cast("int"),
+        (lo + (F.col("bin") - 1) * w).alias("bin_lo"),
+        (lo + F.col("bin") * w).alias("bin_hi"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        F.when(usable, n * w * F.col("_d")).alias("smooth_count"),
     )
-    out = hist.join(per_group.select("_g", "n", "s"), "_g").join(dens, ["_g", "bin"], "left")
-    smooth = F.when((F.col("n") >= 2) & (F.col("s") > 0), F.col("n") * (F.col("bin_hi") - F.col("bin_lo")) * F.col("_d"))
-    return out.select(F.col("bin").cast("int"), "bin_lo", "bin_hi", "count", smooth.alias("smooth_count"))

@@ -27,13 +27,25 @@ def patient_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.first_row_per_key(clean_patients(spark, data_dir), "Patient_ID")
 
 
-def current_fills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest delivery per fill_id from the feed."""
-    return fills.latest_per_fill(tables.prescription_fills(spark, data_dir))
+# Feed columns the adherence jobs need; other columns are never read for them.
+MPR_FILL_COLUMNS = ["fill_id", "received_at", "Patient_ID", "Prescription_Date", "Days_Supplied"]
+
+
+def current_fills(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest delivery per fill_id from the feed, optionally over a subset of columns.
+
+    Deliveries sharing fill_id and received_at are identical, so reducing a
+    projection gives the same values as reducing whole rows, and the scan
+    reads only the projected columns.
+    """
+    feed = tables.prescription_fills(spark, data_dir)
+    if columns:
+        feed = feed.select(*columns)
+    return fills.latest_per_fill(feed)
 
 
 def classified_fills(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fills.classify_fills(current_fills(spark, data_dir))
+    return fills.classify_fills(current_fills(spark, data_dir, MPR_FILL_COLUMNS))
 
 
 def valid_fills(spark: SparkSession, data_dir: str) -> DataFrame:
