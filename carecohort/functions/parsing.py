@@ -20,9 +20,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Accepted date shapes: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss and M/d/yyyy.
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
-ISO_DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+DATE_SHAPES_PATTERN = (
+    r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\z"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -60,37 +60,30 @@ def parse_datetime(c: Column | str) -> Column:
     Accepts exactly ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` and ``M/d/yyyy``
     (month and day of one or two digits).  Impossible dates such as
     ``2024-02-30`` or ``13/45/2023`` and times such as ``24:00:00`` give null.
+    One pattern gates the shapes; ISO text is cut at fixed positions and
+    ``M/d/yyyy`` split on ``/``; ``try_make_timestamp_ntz`` then rejects dates
+    that do not exist, independent of the session time zone.
     """
     s = _col(c)
-    iso = s.rlike(ISO_DATE_PATTERN)
-    iso_t = s.rlike(ISO_DATETIME_PATTERN)
-    us = s.rlike(US_DATE_PATTERN)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(s, pattern, idx).cast("int")
-
-    year = (
-        F.when(iso, part(ISO_DATE_PATTERN, 1))
-        .when(iso_t, part(ISO_DATETIME_PATTERN, 1))
-        .when(us, part(US_DATE_PATTERN, 3))
-    )
-    month = (
-        F.when(iso, part(ISO_DATE_PATTERN, 2))
-        .when(iso_t, part(ISO_DATETIME_PATTERN, 2))
-        .when(us, part(US_DATE_PATTERN, 1))
-    )
-    day = (
-        F.when(iso, part(ISO_DATE_PATTERN, 3))
-        .when(iso_t, part(ISO_DATETIME_PATTERN, 3))
-        .when(us, part(US_DATE_PATTERN, 2))
-    )
-    hour = F.when(iso_t, part(ISO_DATETIME_PATTERN, 4)).otherwise(F.lit(0))
-    minute = F.when(iso_t, part(ISO_DATETIME_PATTERN, 5)).otherwise(F.lit(0))
-    second = F.when(iso_t, part(ISO_DATETIME_PATTERN, 6)).otherwise(F.lit(0))
+    gate = s.rlike(DATE_SHAPES_PATTERN)
+    iso = gate & (F.substring(s, 5, 1) == "-")
+    us = gate & (F.substring(s, 5, 1) != "-")
+    slash = F.split(s, "/")
+    timed = iso & (F.length(s) == 19)
+
+    def num(text: Column) -> Column:
+        return text.cast("int")
+
+    year = F.when(iso, num(F.substring(s, 1, 4))).when(us, num(F.element_at(slash, 3)))
+    month = F.when(iso, num(F.substring(s, 6, 2))).when(us, num(F.element_at(slash, 1)))
+    day = F.when(iso, num(F.substring(s, 9, 2))).when(us, num(F.element_at(slash, 2)))
+    hour = F.when(timed, num(F.substring(s, 12, 2))).otherwise(F.lit(0))
+    minute = F.when(timed, num(F.substring(s, 15, 2))).otherwise(F.lit(0))
+    second = F.when(timed, num(F.substring(s, 18, 2))).otherwise(F.lit(0))
     # make_timestamp rolls second 60 into the next minute; reject it here.
     in_range = (hour < 24) & (minute < 60) & (second < 60)
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
-    return F.when((iso | iso_t | us) & in_range, ts)
+    return F.when(gate & in_range, ts)
 
 
 MICROS_PER_DAY = 86_400_000_000

@@ -104,14 +104,15 @@ def date_column_frame(df: DataFrame) -> DataFrame:
 
 def plausible_dates(df: DataFrame, column: str, as_of: dt.datetime) -> DataFrame:
     """Rows whose date parses and is plausible: birth dates 1900..as_of, others 1990..2050."""
-    ts = parse_datetime(F.col(column).cast("string"))
+    parsed = df.withColumn("_ts", parse_datetime(F.col(column).cast("string")))
+    ts = F.col("_ts")
     low = column.lower()
     if "birth" in low:
         lo, hi = dt.datetime(1900, 1, 1), as_of
     else:
         lo, hi = dt.datetime(1990, 1, 1), dt.datetime(2050, 12, 31)
     keep = ts.between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
-    return df.select("Patient_ID", ts.alias("date_time")).where(keep)
+    return parsed.where(keep).select("Patient_ID", ts.alias("date_time"))
 
 
 def activity_timeline(dated: DataFrame) -> DataFrame:

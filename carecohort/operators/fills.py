@@ -38,6 +38,15 @@ def merge_fills(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     return latest_per_fill(combined)
 
 
+def with_fill_time(deliveries: DataFrame) -> DataFrame:
+    """Add ``fill_time``, the parsed dispensing date (null when unparseable).
+
+    Parsing before the latest-per-fill reduction lets later filters on
+    validity test the carried value instead of parsing again.
+    """
+    return deliveries.withColumn("fill_time", parse_datetime(F.col("Prescription_Date")))
+
+
 def classify_fills(current: DataFrame) -> DataFrame:
     """Add ``fill_time`` (parsed dispensing date) and ``reject_reason`` (null when valid).
 
@@ -45,14 +54,15 @@ def classify_fills(current: DataFrame) -> DataFrame:
     parse, else ``bad_supply`` when ``Days_Supplied`` is null or outside
     (0, 365], else ``no_patient`` when it has no patient.
     """
-    fill_time = parse_datetime(F.col("Prescription_Date"))
+    with_time = current if "fill_time" in current.columns else with_fill_time(current)
+    fill_time = F.col("fill_time")
     supply = F.col("Days_Supplied")
     reason = (
         F.when(fill_time.isNull(), F.lit("bad_date"))
         .when(supply.isNull() | (supply <= 0) | (supply > MAX_DAYS_SUPPLIED), F.lit("bad_supply"))
         .when(F.col("Patient_ID").isNull(), F.lit("no_patient"))
     )
-    return current.withColumn("fill_time", fill_time).withColumn("reject_reason", reason)
+    return with_time.withColumn("reject_reason", reason)
 
 
 def valid_fills(classified: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecohort.functions.stats import round_half_even, rounded_mean
-from carecohort.operators.recency import days_since
+from carecohort.operators.recency import with_days_since_visit
 
 # The lookup is broadcast only below this many rows; above it the join shuffles.
 COORDS_BROADCAST_ROWS = 100_000
@@ -141,7 +141,8 @@ def disease_hotspots(df: DataFrame, coords: DataFrame, divisor: float = 5.0, top
 
 def region_scorecard(df: DataFrame, as_of: dt.datetime, overdue_days: int = 180) -> DataFrame:
     """Per region: rows, mean MPR, adherent and overdue shares, and the leading disease."""
-    d = days_since(F.col("Last_Visit_Date"), as_of)
+    df = with_days_since_visit(df, as_of, "_d")
+    d = F.col("_d")
     rows = F.count(F.lit(1))
     return df.groupBy("Region").agg(
         rows.cast("bigint").alias("rows"),

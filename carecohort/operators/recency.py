@@ -33,11 +33,21 @@ def days_since(date_text, as_of: dt.datetime):
 
 
 def with_days_since_visit(df: DataFrame, as_of: dt.datetime, name: str = "days_since_visit") -> DataFrame:
-    return df.withColumn(name, days_since(F.col("Last_Visit_Date"), as_of))
+    """Add whole days since the last visit as a column.
+
+    The parsed time and the day count are separate projections, so each is
+    computed once per row and later expressions refer to the column by name.
+    """
+    ts = f"_{name}_ts"
+    return (
+        df.withColumn(ts, parse_datetime(F.col("Last_Visit_Date")))
+        .withColumn(name, whole_days_between(F.col(ts), as_of_literal(as_of)))
+        .drop(ts)
+    )
 
 
 def days_since_visit(df: DataFrame, as_of: dt.datetime) -> DataFrame:
-    return df.select("Patient_ID", "Last_Visit_Date", days_since(F.col("Last_Visit_Date"), as_of).alias("days_since_visit"))
+    return with_days_since_visit(df, as_of).select("Patient_ID", "Last_Visit_Date", "days_since_visit")
 
 
 def overdue_visits(df: DataFrame, as_of: dt.datetime, days: int = OVERDUE_DAYS) -> DataFrame:
@@ -48,7 +58,8 @@ def overdue_visits(df: DataFrame, as_of: dt.datetime, days: int = OVERDUE_DAYS)
 
 def recency_kpis(df: DataFrame, as_of: dt.datetime, days: int = OVERDUE_DAYS) -> DataFrame:
     """Totals, overdue, dated and undated rows, and overdue rates over all and dated rows."""
-    d = days_since(F.col("Last_Visit_Date"), as_of)
+    df = with_days_since_visit(df, as_of, "_d")
+    d = F.col("_d")
     one = df.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(d > days).alias("overdue"),
@@ -66,7 +77,8 @@ def recency_kpis(df: DataFrame, as_of: dt.datetime, days: int = OVERDUE_DAYS) ->
 def recency_ecdf(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Cumulative share per distinct day count, over distinct values (not raw rows)."""
     counts = (
-        df.select(days_since(F.col("Last_Visit_Date"), as_of).alias("days"))
+        with_days_since_visit(df, as_of, "days")
+        .select("days")
         .where(F.col("days").isNotNull())
         .groupBy("days")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -78,7 +90,8 @@ def recency_ecdf(df: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def recency_by_region(df: DataFrame, as_of: dt.datetime) -> DataFrame:
-    d = days_since(F.col("Last_Visit_Date"), as_of)
+    df = with_days_since_visit(df, as_of, "_d")
+    d = F.col("_d")
     return df.groupBy("Region").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count(d).cast("bigint").alias("dated"),
@@ -88,7 +101,8 @@ def recency_by_region(df: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def recency_segments(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Counts in five recency bands; negative and null day counts are in none."""
-    d = days_since(F.col("Last_Visit_Date"), as_of)
+    df = with_days_since_visit(df, as_of, "_d")
+    d = F.col("_d")
     aggs = []
     for label, order, lo, hi in RECENCY_SEGMENTS:
         cond = d >= lo

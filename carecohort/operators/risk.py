@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carecohort.operators.recency import days_since
+from carecohort.operators.recency import with_days_since_visit
 
 FEATURE_CATEGORIES = ["Gender", "Region", "Insurance_Type", "Disease_Type"]
 ATTRIBUTE_COLUMNS = ["Age", "Gender", "Region", "Insurance_Type", "Disease_Type"]
@@ -46,14 +46,11 @@ def mpr_rule_risk(df: DataFrame) -> DataFrame:
 
 def visit_rule_risk(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Score from days since the last visit, for tables without MPR."""
-    d = days_since(F.col("Last_Visit_Date"), as_of)
+    df = with_days_since_visit(df, as_of, "_d")
+    d = F.col("_d")
     s = F.when(d.isNull(), 0.8).when(d > 365, 0.9).when(d > 180, 0.7).when(d > 90, 0.4).otherwise(0.2)
-    return df.select(
-        F.col("Patient_ID").alias("patient_id"),
-        d.alias("days_since_visit"),
-        s.alias("risk_score"),
-        risk_category(s).alias("risk_category"),
-    )
+    scored = df.select(F.col("Patient_ID").alias("patient_id"), d.alias("days_since_visit"), s.alias("risk_score"))
+    return scored.withColumn("risk_category", risk_category(F.col("risk_score")))
 
 
 def risk_training_table(df: DataFrame, attributes: DataFrame) -> DataFrame:

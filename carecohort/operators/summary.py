@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecohort.operators.recency import days_since
+from carecohort.operators.recency import with_days_since_visit
 from carecohort.operators.risk import mpr_rule_score
 
 
@@ -20,8 +20,8 @@ def patient_summary(attributes: DataFrame, mpr: DataFrame, as_of: dt.datetime, o
     m = mpr.select(
         "Patient_ID", F.col("MPR").alias("derived_mpr"), "Adherent", F.col("Prescription_Count").alias("_rx")
     )
-    j = attributes.join(m, "Patient_ID", "left")
-    d = days_since(F.col("Last_Visit_Date"), as_of)
+    j = with_days_since_visit(attributes.join(m, "Patient_ID", "left"), as_of, "_d")
+    d = F.col("_d")
     return j.select(
         "Patient_ID",
         "Age",

@@ -45,7 +45,9 @@ def current_fills(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 
 def classified_fills(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fills.classify_fills(current_fills(spark, data_dir, MPR_FILL_COLUMNS))
+    """Current fills with their parsed time and reject reason."""
+    feed = tables.prescription_fills(spark, data_dir).select(*MPR_FILL_COLUMNS)
+    return fills.classify_fills(fills.latest_per_fill(fills.with_fill_time(feed)))
 
 
 def valid_fills(spark: SparkSession, data_dir: str) -> DataFrame:
