@@ -18,36 +18,32 @@ from carecohort.functions.parsing import parse_datetime
 DATE_PRIORITY = ["Last_Visit_Date", "Prescription_Date", "Date_of_Birth", "Visit_Date"]
 
 
-def _period_counts(fills: DataFrame, period) -> DataFrame:
-    return fills.groupBy("Patient_ID", period.alias("period")).agg(F.count(F.lit(1)).alias("n"))
+def cohort_table(months: DataFrame, attributes: DataFrame, unit: str, with_mpr: bool = True) -> DataFrame:
+    """Per activity period: distinct patients and fill-weighted mean age (and MPR).
 
-
-def cohort_table(
-    fills: DataFrame, attributes: DataFrame, mpr: DataFrame | None, unit: str
-) -> DataFrame:
-    """Per period: distinct patients and fill-weighted mean age (and MPR if given).
-
-    ``fills`` holds Patient_ID and fill_time.  ``unit`` is ``month`` or ``quarter``.
+    ``months`` is the patient-month summary with MPR attached
+    (:func:`carecohort.operators.fills.with_patient_mpr`).  Quarters are
+    rolled up from months per patient first, so a patient active in three
+    months of a quarter counts once.
     """
-    t = F.col("fill_time")
     if unit == "month":
-        period = F.date_format(t, "yyyy-MM")
+        period = F.date_format(F.col("month"), "yyyy-MM")
     elif unit == "quarter":
-        period = F.concat(F.year(t).cast("string"), F.lit("Q"), F.quarter(t).cast("string"))
+        period = F.concat(F.year("month").cast("string"), F.lit("Q"), F.quarter("month").cast("string"))
     else:
         raise ValueError(unit)
-    pc = _period_counts(fills, period)
+    per = months.where(F.col("n_dated") > 0).groupBy("Patient_ID", period.alias("period")).agg(
+        F.sum("n_dated").alias("n"), F.first("MPR").alias("_mpr")
+    )
     ages = attributes.select("Patient_ID", F.col("Age").alias("_age"))
-    j = pc.join(ages, "Patient_ID", "left")
-    if mpr is not None:
-        j = j.join(mpr.select("Patient_ID", F.col("MPR").alias("_mpr")), "Patient_ID", "left")
+    j = per.join(ages, "Patient_ID", "left")
     aggs = [
         F.count(F.lit(1)).cast("bigint").alias("Patient_Count"),
-        (F.sum(F.col("n") * F.col("_age")) / F.sum(F.when(F.col("_age").isNotNull(), F.col("n")))).alias("Avg_Age"),
+        F.try_divide(F.sum(F.col("n") * F.col("_age")), F.sum(F.when(F.col("_age").isNotNull(), F.col("n")))).alias("Avg_Age"),
     ]
-    if mpr is not None:
+    if with_mpr:
         aggs.append(
-            (F.sum(F.col("n") * F.col("_mpr")) / F.sum(F.when(F.col("_mpr").isNotNull(), F.col("n")))).alias("Avg_MPR")
+            F.try_divide(F.sum(F.col("n") * F.col("_mpr")), F.sum(F.when(F.col("_mpr").isNotNull(), F.col("n")))).alias("Avg_MPR")
         )
     return j.groupBy(F.col("period").alias("Cohort")).agg(*aggs)
 

@@ -9,7 +9,7 @@ map-side before the shuffle by ``fill_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecohort.functions.parsing import parse_datetime, whole_days_between
@@ -39,11 +39,7 @@ def merge_fills(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
 
 
 def with_fill_time(deliveries: DataFrame) -> DataFrame:
-    """Add ``fill_time``, the parsed dispensing date (null when unparseable).
-
-    Parsing before the latest-per-fill reduction lets later filters on
-    validity test the carried value instead of parsing again.
-    """
+    """Add ``fill_time``, the parsed dispensing date (null when unparseable)."""
     return deliveries.withColumn("fill_time", parse_datetime(F.col("Prescription_Date")))
 
 
@@ -101,12 +97,48 @@ def patient_mpr(valid: DataFrame) -> DataFrame:
         F.max("fill_time").alias("Last_Prescription"),
         F.count(F.lit(1)).cast("bigint").alias("Prescription_Count"),
     )
-    period = F.when(
-        F.col("Prescription_Count") == 1, F.col("Total_Days_Supplied")
-    ).otherwise(whole_days_between(F.col("First_Prescription"), F.col("Last_Prescription")) + 1)
+    period, _, _ = mpr_columns(
+        F.col("Total_Days_Supplied"), F.col("First_Prescription"), F.col("Last_Prescription"), F.col("Prescription_Count")
+    )
+    ratio = F.col("Total_Days_Supplied") / F.col("Days_In_Period") * 100
+    return (
+        agg.withColumn("Days_In_Period", period)
+        .withColumn("MPR", F.least(F.lit(100.0), ratio))
+        .withColumn("Adherent", F.col("MPR") >= ADHERENT_MPR)
+        .select(
+            "Patient_ID",
+            "Total_Days_Supplied",
+            "First_Prescription",
+            "Last_Prescription",
+            "Prescription_Count",
+            "Days_In_Period",
+            "MPR",
+            "Adherent",
+        )
+    )
+
+
+def patient_mpr_from_classified(classified: DataFrame) -> DataFrame:
+    """:func:`patient_mpr` straight from classified fills, using conditional aggregates.
+
+    Invalid fills are skipped inside the aggregate rather than by a filter,
+    so the optimizer has no filter to push below the date parsing (which
+    would parse every row twice); patients without a valid fill are dropped
+    after the reduction.
+    """
+    valid = F.col("reject_reason").isNull()
+    agg = classified.groupBy("Patient_ID").agg(
+        F.sum(F.when(valid, F.col("Days_Supplied"))).cast("bigint").alias("Total_Days_Supplied"),
+        F.min(F.when(valid, F.col("fill_time"))).alias("First_Prescription"),
+        F.max(F.when(valid, F.col("fill_time"))).alias("Last_Prescription"),
+        F.count_if(valid).cast("bigint").alias("Prescription_Count"),
+    ).where(F.col("Prescription_Count") > 0)
+    period, _, _ = mpr_columns(
+        F.col("Total_Days_Supplied"), F.col("First_Prescription"), F.col("Last_Prescription"), F.col("Prescription_Count")
+    )
     ratio = F.col("Total_Days_Supplied") / F.col("Days_In_Period") * 100
     return (
-        agg.withColumn("Days_In_Period", period.cast("bigint"))
+        agg.withColumn("Days_In_Period", period)
         .withColumn("MPR", F.least(F.lit(100.0), ratio))
         .withColumn("Adherent", F.col("MPR") >= ADHERENT_MPR)
         .select(
@@ -120,3 +152,47 @@ def patient_mpr(valid: DataFrame) -> DataFrame:
             "Adherent",
         )
     )
+
+
+def patient_month_summary(classified: DataFrame) -> DataFrame:
+    """One row per patient and calendar month of dated fills, with their valid-fill figures.
+
+    ``n_dated`` counts current fills with a patient and a parseable date (the
+    activity measure of cohorts); the ``valid_*`` figures cover valid fills
+    only (the MPR inputs).  Grouping by patient and month combines map-side
+    and spreads a patient with a large share of the fills over months, so
+    every later step works on small rows.
+    """
+    valid = F.col("reject_reason").isNull()
+    grouped = classified.groupBy("Patient_ID", F.trunc("fill_time", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_dated"),
+        F.count_if(valid).alias("n_valid"),
+        F.sum(F.when(valid, F.col("Days_Supplied"))).alias("valid_days"),
+        F.min(F.when(valid, F.col("fill_time"))).alias("valid_first"),
+        F.max(F.when(valid, F.col("fill_time"))).alias("valid_last"),
+    )
+    # Undated fills and fills without a patient form their own groups; drop them after the reduction.
+    return grouped.where(F.col("Patient_ID").isNotNull() & F.col("month").isNotNull())
+
+
+def mpr_columns(total, first, last, count):
+    """Days_In_Period, MPR and Adherent from per-patient totals (see :func:`patient_mpr`)."""
+    period = F.when(count == 1, total).otherwise(whole_days_between(first, last) + 1).cast("bigint")
+    mpr = F.least(F.lit(100.0), total / period * 100)
+    return period, mpr, mpr >= ADHERENT_MPR
+
+
+def with_patient_mpr(summary: DataFrame) -> DataFrame:
+    """Attach each patient's whole-history MPR to their patient-month rows (null without valid fills).
+
+    A window per patient over its month rows (a few dozen at most) replaces
+    a join back to a per-patient table.
+    """
+    w = Window.partitionBy("Patient_ID")
+    total = F.sum("valid_days").over(w)
+    count = F.sum("n_valid").over(w)
+    first = F.min("valid_first").over(w)
+    last = F.max("valid_last").over(w)
+    staged = summary.select("*", total.alias("_total"), count.alias("_count"), first.alias("_first"), last.alias("_last"))
+    _, mpr, _ = mpr_columns(F.col("_total"), F.col("_first"), F.col("_last"), F.col("_count"))
+    return staged.withColumn("MPR", F.when(F.col("_count") > 0, mpr)).drop("_total", "_count", "_first", "_last")

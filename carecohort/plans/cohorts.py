@@ -10,24 +10,23 @@ from carecohort.plans import common
 from carecohort.plans import sql_common as sql
 
 
-def _cohort_fills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current fills with a patient and a parseable date; supply is not checked."""
-    c = common.classified_fills(spark, data_dir)
-    return c.where(F.col("Patient_ID").isNotNull() & F.col("fill_time").isNotNull()).select("Patient_ID", "fill_time")
-
-
 def monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_table(
-        _cohort_fills(spark, data_dir), common.patient_attributes(spark, data_dir), common.patient_mpr(spark, data_dir), "month"
-    )
+    return cohorts.cohort_table(common.patient_months(spark, data_dir), common.patient_attributes(spark, data_dir), "month")
 
 
 def quarterly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_table(_cohort_fills(spark, data_dir), common.patient_attributes(spark, data_dir), None, "quarter")
+    return cohorts.cohort_table(
+        common.patient_months(spark, data_dir), common.patient_attributes(spark, data_dir), "quarter", with_mpr=False
+    )
 
 
 def cohort_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_trends(monthly_cohorts(spark, data_dir), quarterly_cohorts(spark, data_dir))
+    months = common.patient_months(spark, data_dir)
+    attributes = common.patient_attributes(spark, data_dir)
+    return cohorts.cohort_trends(
+        cohorts.cohort_table(months, attributes, "month"),
+        cohorts.cohort_table(months, attributes, "quarter", with_mpr=False),
+    )
 
 
 def detect_date_column(spark: SparkSession, data_dir: str) -> DataFrame:

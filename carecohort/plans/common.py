@@ -45,9 +45,12 @@ def current_fills(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 
 def classified_fills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current fills with their parsed time and reject reason."""
-    feed = tables.prescription_fills(spark, data_dir).select(*MPR_FILL_COLUMNS)
-    return fills.classify_fills(fills.latest_per_fill(fills.with_fill_time(feed)))
+    """Current fills with their parsed time and reject reason.
+
+    Dates are parsed after the reduction to one row per fill_id, so the
+    parsing runs once per current fill in the parallel reduce tasks.
+    """
+    return fills.classify_fills(current_fills(spark, data_dir, MPR_FILL_COLUMNS))
 
 
 def valid_fills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +59,9 @@ def valid_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_mpr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-patient fill-derived adherence (lazy)."""
-    return fills.patient_mpr(valid_fills(spark, data_dir))
+    return fills.patient_mpr_from_classified(classified_fills(spark, data_dir))
+
+
+def patient_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient-month fill summary with each patient's whole-history MPR attached."""
+    return fills.with_patient_mpr(fills.patient_month_summary(classified_fills(spark, data_dir)))

@@ -42,24 +42,15 @@ def patient_mpr(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_mpr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill-weighted mean of the patients' derived MPR per dispensing month.
 
-    Fills are first counted per patient and month, so the join to the
-    per-patient MPR sees at most one row per patient-month; a patient with a
-    large share of the fills no longer skews the join.
+    Built from the patient-month summary: one pass over the fills, and the
+    walk-in account's share of fills is spread over months before any
+    per-patient step.
     """
-    valid = common.valid_fills(spark, data_dir)
-    per_patient_month = valid.groupBy(
-        "Patient_ID", F.trunc("fill_time", "month").alias("month")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    mpr = fills.patient_mpr(valid).select("Patient_ID", "MPR")
-    joined = per_patient_month.join(mpr, "Patient_ID", "inner")
-    return (
-        joined.groupBy("month")
-        .agg(
-            F.sum("n").cast("bigint").alias("fills"),
-            (F.sum(F.col("n") * F.col("MPR")) / F.sum("n")).alias("mean_mpr"),
-        )
-        .select(F.col("month").cast("date"), "fills", "mean_mpr")
-    )
+    pm = common.patient_months(spark, data_dir).where(F.col("n_valid") > 0)
+    return pm.groupBy("month").agg(
+        F.sum("n_valid").cast("bigint").alias("fills"),
+        (F.sum(F.col("n_valid") * F.col("MPR")) / F.sum("n_valid")).alias("mean_mpr"),
+    ).select(F.col("month").cast("date"), "fills", "mean_mpr")
 
 
 def approx_monthly_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,15 +118,18 @@ def test_one_decimal_text_is_half_even_on_binary_value(spark, value, text):
 
 
 def test_cohort_growth_against_previous_observed_period(spark):
-    fills_df = spark.createDataFrame(
+    from carecohort.operators import fills as fill_ops
+
+    classified = spark.createDataFrame(
         [("a", dt.datetime(2024, 1, 5)), ("b", dt.datetime(2024, 1, 6)), ("a", dt.datetime(2024, 2, 1)),
          ("b", dt.datetime(2024, 2, 2)), ("c", dt.datetime(2024, 2, 3)), ("a", dt.datetime(2024, 4, 1))],
         "Patient_ID string, fill_time timestamp_ntz",
-    )
+    ).withColumn("Days_Supplied", F.lit(30).cast("bigint")).withColumn("reject_reason", F.lit(None).cast("string"))
+    months = fill_ops.with_patient_mpr(fill_ops.patient_month_summary(classified))
     attrs = spark.createDataFrame([("a", 30.0), ("b", 50.0), ("c", None)], "Patient_ID string, Age double")
-    monthly = cohorts.cohort_table(fills_df, attrs, None, "month")
-    quarterly = cohorts.cohort_table(fills_df, attrs, None, "quarter")
-    trends = {(r["Period_Type"], r["Cohort"]): r for r in cohorts.cohort_trends(monthly.withColumn("Avg_MPR", F.lit(None).cast("double")), quarterly).collect()}
+    monthly = cohorts.cohort_table(months, attrs, "month")
+    quarterly = cohorts.cohort_table(months, attrs, "quarter", with_mpr=False)
+    trends = {(r["Period_Type"], r["Cohort"]): r for r in cohorts.cohort_trends(monthly, quarterly).collect()}
     assert trends[("Monthly", "2024-01")]["Patient_Growth"] is None
     assert trends[("Monthly", "2024-02")]["Patient_Growth"] == pytest.approx(50.0)
     assert trends[("Monthly", "2024-04")]["Patient_Growth"] == pytest.approx(-66.6667, abs=1e-3)
