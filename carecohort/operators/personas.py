@@ -9,6 +9,8 @@ first, so cluster 0 is always the best-adhering persona.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -64,15 +66,21 @@ def persona_features(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return out, [f"z_{n}" for n in names]
 
 
-def fit_best_kmeans(data: DataFrame, k: int, seed: int = 42, n_init: int = 10, max_iter: int = 300):
-    """Fit k-means from ``n_init`` seeds and keep the model with the lowest training cost."""
-    best = None
-    for i in range(n_init):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1]
+def fit_best_kmeans(data: DataFrame, k: int, seed: int = 42, n_init: int = 10, max_iter: int = 300, parallel: int = 8):
+    """Fit k-means from ``n_init`` seeds and keep the model with the lowest training cost.
+
+    The fits are independent Spark jobs over the same cached features, so
+    they are submitted from a small thread pool and share the cluster.  Ties
+    in cost keep the lowest seed.
+    """
+
+    def fit(i: int):
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
+        return model.summary.trainingCost, i, model
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, n_init))) as pool:
+        results = list(pool.map(fit, range(n_init)))
+    return min(results, key=lambda r: (r[0], r[1]))[2]
 
 
 def persona_clusters(df: DataFrame, k: int = 3, seed: int = 42, n_init: int = 10, partitions: int = 8) -> DataFrame:

@@ -182,3 +182,20 @@ def test_empty_and_single_row_tables(spark):
     one = cleaning.clean(raw_patients(spark, [{"Patient_ID": "a", "Age": "50", "MPR": 80.0}]))
     assert quality.numeric_skewness(one).where(F.col("column_name") == "Age").first()["skewness"] is None
     assert adherence.mpr_summary(one).first()["sd"] is None
+
+
+def test_constant_columns_in_curves(spark):
+    from carecohort.operators import distributions
+
+    df = cleaning.clean(raw_patients(spark, [{"Patient_ID": f"p{i}", "Age": "50", "MPR": 80.0, "Total_Visits": 3} for i in range(4)]))
+    poly = {r["point"]: r["count"] for r in distributions.mpr_frequency_polygon(df).collect()}
+    assert poly[30] == 4 and sum(poly.values()) == 4 and len(poly) == 30
+    hist = distributions.histogram(df, ["Age", "MPR"]).collect()
+    assert len(hist) == 40 and sum(r["count"] for r in hist) == 8
+    assert {r["bin_lo"] for r in hist if r["column_name"] == "Age" and r["bin"] == 1} == {49.5}
+    assert distributions.mpr_density(df).count() == 0
+    visits = distributions.visit_distribution(df).collect()
+    assert len(visits) == 20 and sum(r["count"] for r in visits) == 4 and all(r["smooth_count"] is None for r in visits)
+    empty = cleaning.clean(raw_patients(spark, []))
+    assert distributions.mpr_frequency_polygon(empty).count() == 0
+    assert distributions.histogram(empty, ["Age"]).count() == 0
