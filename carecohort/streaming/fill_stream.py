@@ -3,8 +3,9 @@
 The feed is read with Structured Streaming's file source.  Each micro-batch
 is handled in ``foreachBatch``:
 
-1. The batch's deliveries are written to a durable delivery log under the
-   state folder, in a partition named by the batch id.  A replayed batch
+1. The batch's deliveries, with their parsed dispensing time, are written to
+   a durable delivery log under the state folder, in a partition named by
+   the batch id.  A replayed batch
    (after a stop or a lost executor) overwrites the same partition, so no
    delivery is counted twice.
 2. The fills touched by the batch, in any of their versions, name the
@@ -72,12 +73,13 @@ def latest_snapshot(spark: SparkSession, state_dir: str, name: str, schema: str,
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Apply one micro-batch of deliveries to the delivery log and both result snapshots."""
-    deliveries = batch.select(*FILL_COLUMNS)
+    # Dates are parsed once, when a delivery enters the log.
+    deliveries = fill_ops.with_fill_time(batch.select(*FILL_COLUMNS))
     log_dir = f"{state_dir}/{LOG}"
     deliveries.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
     log = _read_log(spark, log_dir, batch_id)
 
-    new_ids = spark.read.schema(FILL_SCHEMA).parquet(f"{log_dir}/batch_id={batch_id}").select("fill_id").distinct()
+    new_ids = spark.read.parquet(f"{log_dir}/batch_id={batch_id}").select("fill_id").distinct()
     touched = log.join(new_ids, "fill_id", "left_semi")
     touched = fill_ops.classify_fills(touched).persist()
     try:
@@ -89,7 +91,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
 
 def _read_log(spark: SparkSession, log_dir: str, upto: int) -> DataFrame:
     """Every delivery logged by batches up to ``upto`` (partition pruning on batch_id)."""
-    return spark.read.parquet(log_dir).where(F.col("batch_id") <= upto).select(*FILL_COLUMNS)
+    return spark.read.parquet(log_dir).where(F.col("batch_id") <= upto).select(*FILL_COLUMNS, "fill_time")
 
 
 def _update_patient_mpr(spark: SparkSession, log: DataFrame, touched: DataFrame, batch_id: int, state_dir: str) -> None:
@@ -105,8 +107,7 @@ def _update_patient_mpr(spark: SparkSession, log: DataFrame, touched: DataFrame,
 
 def _update_daily(spark: SparkSession, log: DataFrame, touched: DataFrame, batch_id: int, state_dir: str) -> None:
     days = touched.where(F.col("fill_time").isNotNull()).select(F.to_date("fill_time").alias("fill_day")).distinct()
-    classified_log = fill_ops.classify_fills(log).withColumn("fill_day", F.to_date("fill_time"))
-    fill_ids = classified_log.join(days, "fill_day", "left_semi").select("fill_id").distinct()
+    fill_ids = log.withColumn("fill_day", F.to_date("fill_time")).join(days, "fill_day", "left_semi").select("fill_id").distinct()
     current = fill_ops.latest_per_fill(log.join(fill_ids, "fill_id", "left_semi"))
     valid = fill_ops.valid_fills(fill_ops.classify_fills(current)).withColumn("fill_day", F.to_date("fill_time"))
     valid = valid.join(days, "fill_day", "left_semi")
