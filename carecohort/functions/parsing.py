@@ -107,19 +107,7 @@ def whole_days_between(start: Column, end: Column) -> Column:
 def one_decimal_text(x: Column) -> Column:
     """A double as text with one decimal, rounded half to even from its exact binary value.
 
-    ``x * 10`` is split into its rounded product and the exact rounding
-    error (Dekker's product with a Veltkamp split), so ties are decided on
-    the exact value rather than on a rounded product or a shortest decimal.
+    ``format_number`` formats with Java's ``DecimalFormat`` (half-even on the
+    exact value, US locale); the grouping commas it adds are removed.
     """
-    split = F.lit(134217729.0) * x
-    a_hi = split - (split - x)
-    a_lo = x - a_hi
-    p = x * F.lit(10.0)
-    err = (a_hi * F.lit(10.0) - p) + a_lo * F.lit(10.0)
-    k = F.floor(p)
-    f = p - k
-    up = (f > 0.5) | ((f == 0.5) & ((err > 0) | ((err == 0) & (F.pmod(k, F.lit(2)) == 1))))
-    tenths = (k + F.when(up, 1).otherwise(0)).cast("bigint")
-    mag = F.abs(tenths)
-    body = F.concat((mag / 10).cast("bigint").cast("string"), F.lit("."), (mag % 10).cast("string"))
-    return F.when(x.isNull(), None).when(tenths < 0, F.concat(F.lit("-"), body)).otherwise(body)
+    return F.translate(F.format_number(x, 1), ",", "")

@@ -59,11 +59,10 @@ def outliers(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             continue
         lo, hi = fences[c]
         x = F.col(c).cast("double")
-        label = F.concat(F.lit(f"{c}: "), one_decimal_text(x))
-        reasons.append(
-            F.when(x < F.lit(lo), F.concat(label, F.lit(f" (below {_one_decimal(lo)})")))
-            .when(x > F.lit(hi), F.concat(label, F.lit(f" (above {_one_decimal(hi)})")))
+        side = F.when(x < F.lit(lo), F.lit(f" (below {_one_decimal(lo)})")).when(
+            x > F.lit(hi), F.lit(f" (above {_one_decimal(hi)})")
         )
+        reasons.append(F.when(side.isNotNull(), F.concat(F.lit(f"{c}: "), one_decimal_text(x), side)))
     if "Age" in cols:
         age = F.col("Age").cast("double")
         reasons.append(

@@ -20,16 +20,15 @@ DOUBLE_COLUMNS = {"Age", "MPR"}
 LONG_COLUMNS = {"Total_Visits", "Total_Days_Supplied", "Prescription_Count"}
 # Header names accepted for a patient column besides its own name.
 ALIASES = {"Prescription_Count": ["Total_Prescriptions"]}
-# The header table is broadcast only when there are at most this many files.
-HEADER_BROADCAST_ROWS = 200_000
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _fields(line):
+def _with_fields(df, name: str):
+    """Parse ``line`` once into a struct column, then view its fields as an array."""
     schema = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"_c{i}"] for i in range(MAX_FIELDS)])
+    parsed = df.withColumn("_parsed", F.from_csv(F.col("line"), schema, CSV_OPTIONS))
+    return parsed.withColumn(name, F.array(*[F.col(f"_parsed._c{i}") for i in range(MAX_FIELDS)])).drop("_parsed", "line")
 
 
 def _null_tokens(c):
@@ -39,10 +38,11 @@ def _null_tokens(c):
 def ingest_patient_csv(lines: DataFrame) -> DataFrame:
     """Typed patient rows, one per distinct (file_name, line_no) data line."""
     distinct = lines.dropDuplicates(["file_name", "line_no"])
-    headers = distinct.where(F.col("line_no") == 0).select("file_name", _fields(F.col("line")).alias("_hdr"))
-    data = distinct.where(F.col("line_no") > 0).select("file_name", "line_no", _fields(F.col("line")).alias("_f"))
-    if headers.limit(HEADER_BROADCAST_ROWS + 1).count() <= HEADER_BROADCAST_ROWS:
-        headers = F.broadcast(headers)
+    headers = _with_fields(distinct.where(F.col("line_no") == 0).select("file_name", "line"), "_hdr")
+    data = _with_fields(distinct.where(F.col("line_no") > 0).select("file_name", "line_no", "line"), "_f")
+    # One header row per file: adaptive execution broadcasts it when its
+    # measured size is small, and splits a file holding a large share of the
+    # lines when it is not.
     joined = data.join(headers, "file_name", "left")
     out = [F.col("file_name"), F.col("line_no").cast("bigint").alias("line_no")]
     for name in PATIENT_COLUMNS:
