@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecohort.functions.parsing import lenient_double
-from carecohort.schema import DEFAULT_FILLS, PATIENT_COLUMNS
+from carecohort.schema import DEFAULT_FILLS
 
 AGE_MIN, AGE_MAX = 0.0, 120.0
 MPR_MIN, MPR_MAX = 0.0, 100.0

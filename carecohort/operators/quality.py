@@ -27,12 +27,6 @@ def _is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def _unpivot_counts(agg_row: DataFrame, columns: list[str], value_name: str) -> DataFrame:
-    """Turn a one-row aggregate with one field per column into (column_name, value) rows."""
-    exprs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return agg_row.selectExpr(f"stack({len(columns)}, {exprs}) AS (column_name, {value_name})")
-
-
 def missing_by_column(raw: DataFrame) -> DataFrame:
     """Missing count and share for each column that has any (null, or NaN in doubles)."""
     cols = raw.columns

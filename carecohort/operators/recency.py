@@ -27,11 +27,6 @@ RECENCY_SEGMENTS = [
 ]
 
 
-def days_since(date_text, as_of: dt.datetime):
-    """Column of whole days from a date-text column to ``as_of``."""
-    return whole_days_between(parse_datetime(date_text), as_of_literal(as_of))
-
-
 def with_days_since_visit(df: DataFrame, as_of: dt.datetime, name: str = "days_since_visit") -> DataFrame:
     """Add whole days since the last visit as a column.
 

@@ -198,8 +198,6 @@ QUALITY_ALERTS_SQL = sql.over_clean(
     _SKEW_BODY,
 )
 
-_NUMERIC = {"Age", "MPR", "Total_Visits", "Total_Days_Supplied", "Prescription_Count"}
-
 COLUMN_PROFILE_SQL = sql.over_clean(
     "SELECT column_name, data_type, null_count, null_pct, distinct_count, distinct_pct, mode FROM ("
     + " UNION ALL ".join(
