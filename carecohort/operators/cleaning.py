@@ -48,8 +48,10 @@ def null_invalid_age(df: DataFrame, column: str = "Age") -> DataFrame:
     """Age becomes a double, null unless a number within [0, 120]."""
     if column not in df.columns:
         return df
-    age = age_value(df, column)
-    return df.withColumn(column, F.when(age.between(AGE_MIN, AGE_MAX), age))
+    # Parse once into the column, then range-check the parsed value by name.
+    parsed = df.withColumn(column, age_value(df, column))
+    age = F.col(column)
+    return parsed.withColumn(column, F.when(age.between(AGE_MIN, AGE_MAX), age))
 
 
 def mpr_value(df: DataFrame, column: str = "MPR") -> Column:
@@ -61,9 +63,10 @@ def clip_mpr(df: DataFrame, column: str = "MPR") -> DataFrame:
     """Clamp MPR to [0, 100]; NaN becomes null and null stays null."""
     if column not in df.columns:
         return df
-    m = mpr_value(df, column)
+    parsed = df.withColumn(column, mpr_value(df, column))
+    m = F.col(column)
     clamped = F.when(m < MPR_MIN, F.lit(MPR_MIN)).when(m > MPR_MAX, F.lit(MPR_MAX)).otherwise(m)
-    return df.withColumn(column, clamped)
+    return parsed.withColumn(column, clamped)
 
 
 def clean(df: DataFrame) -> DataFrame:
