@@ -18,48 +18,62 @@ from carecohort.functions.parsing import parse_datetime
 DATE_PRIORITY = ["Last_Visit_Date", "Prescription_Date", "Date_of_Birth", "Visit_Date"]
 
 
-def cohort_table(months: DataFrame, attributes: DataFrame, unit: str, with_mpr: bool = True) -> DataFrame:
-    """Per activity period: distinct patients and fill-weighted mean age (and MPR).
+PERIOD_TYPES = {"month": "Monthly", "quarter": "Quarterly"}
+
+
+def _period_label(unit: str):
+    if unit == "month":
+        return F.date_format(F.col("month"), "yyyy-MM")
+    if unit == "quarter":
+        return F.concat(F.year("month").cast("string"), F.lit("Q"), F.quarter("month").cast("string"))
+    raise ValueError(unit)
+
+
+def cohort_tables(months: DataFrame, attributes: DataFrame, units: tuple[str, ...] = ("month", "quarter")) -> DataFrame:
+    """Activity cohorts for several period types in one pass.
 
     ``months`` is the patient-month summary with MPR attached
-    (:func:`carecohort.operators.fills.with_patient_mpr`).  Quarters are
-    rolled up from months per patient first, so a patient active in three
-    months of a quarter counts once.
+    (:func:`carecohort.operators.fills.with_patient_mpr`).  Each patient-month
+    row is exploded into its period keys, rolled up per patient and period
+    (so a patient active in three months of a quarter counts once), joined to
+    the patient's age, and aggregated per period: distinct patients and
+    fill-weighted mean age and MPR.  Output: Period_Type, Cohort,
+    Patient_Count, Avg_Age, Avg_MPR.
     """
-    if unit == "month":
-        period = F.date_format(F.col("month"), "yyyy-MM")
-    elif unit == "quarter":
-        period = F.concat(F.year("month").cast("string"), F.lit("Q"), F.quarter("month").cast("string"))
-    else:
-        raise ValueError(unit)
-    per = months.where(F.col("n_dated") > 0).groupBy("Patient_ID", period.alias("period")).agg(
-        F.sum("n_dated").alias("n"), F.first("MPR").alias("_mpr")
+    keys = F.array(*[F.struct(F.lit(PERIOD_TYPES[u]).alias("t"), _period_label(u).alias("c")) for u in units])
+    per = (
+        months.where(F.col("n_dated") > 0)
+        .select("Patient_ID", "n_dated", "MPR", F.explode(keys).alias("_k"))
+        .groupBy(F.col("_k.t").alias("Period_Type"), F.col("_k.c").alias("Cohort"), "Patient_ID")
+        .agg(F.sum("n_dated").alias("n"), F.first("MPR").alias("_mpr"))
     )
     ages = attributes.select("Patient_ID", F.col("Age").alias("_age"))
     j = per.join(ages, "Patient_ID", "left")
-    aggs = [
+    return j.groupBy("Period_Type", "Cohort").agg(
         F.count(F.lit(1)).cast("bigint").alias("Patient_Count"),
         F.try_divide(F.sum(F.col("n") * F.col("_age")), F.sum(F.when(F.col("_age").isNotNull(), F.col("n")))).alias("Avg_Age"),
-    ]
-    if with_mpr:
-        aggs.append(
-            F.try_divide(F.sum(F.col("n") * F.col("_mpr")), F.sum(F.when(F.col("_mpr").isNotNull(), F.col("n")))).alias("Avg_MPR")
-        )
-    return j.groupBy(F.col("period").alias("Cohort")).agg(*aggs)
-
-
-def cohort_trends(monthly: DataFrame, quarterly: DataFrame) -> DataFrame:
-    """Monthly and quarterly cohorts stacked with growth from the previous observed period."""
-    m = monthly.withColumn("Period_Type", F.lit("Monthly"))
-    q = quarterly.withColumn("Period_Type", F.lit("Quarterly")).withColumn("Avg_MPR", F.lit(None).cast("double"))
-    both = m.unionByName(q)
+        F.try_divide(F.sum(F.col("n") * F.col("_mpr")), F.sum(F.when(F.col("_mpr").isNotNull(), F.col("n")))).alias("Avg_MPR"),
+    )
+
+
+def cohort_table(months: DataFrame, attributes: DataFrame, unit: str, with_mpr: bool = True) -> DataFrame:
+    """Cohorts for one period type: Cohort, Patient_Count, Avg_Age (and Avg_MPR)."""
+    out = cohort_tables(months, attributes, (unit,)).drop("Period_Type")
+    return out if with_mpr else out.drop("Avg_MPR")
+
+
+def cohort_trends(stacked: DataFrame) -> DataFrame:
+    """Stacked cohorts with growth in active patients from the previous observed period of the same type.
+
+    Quarterly rows carry no MPR.
+    """
     prev = F.lag("Patient_Count").over(Window.partitionBy("Period_Type").orderBy("Cohort"))
-    return both.select(
+    return stacked.select(
         "Period_Type",
         "Cohort",
         "Patient_Count",
         "Avg_Age",
-        "Avg_MPR",
+        F.when(F.col("Period_Type") == "Monthly", F.col("Avg_MPR")).alias("Avg_MPR"),
         (100 * (F.col("Patient_Count") - prev) / prev).alias("Patient_Growth"),
     )
 

@@ -20,12 +20,9 @@ def quarterly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    months = common.patient_months(spark, data_dir)
-    attributes = common.patient_attributes(spark, data_dir)
-    return cohorts.cohort_trends(
-        cohorts.cohort_table(months, attributes, "month"),
-        cohorts.cohort_table(months, attributes, "quarter", with_mpr=False),
-    )
+    """Monthly and quarterly cohorts from one pass over the fills, with growth per period type."""
+    stacked = cohorts.cohort_tables(common.patient_months(spark, data_dir), common.patient_attributes(spark, data_dir))
+    return cohorts.cohort_trends(stacked)
 
 
 def detect_date_column(spark: SparkSession, data_dir: str) -> DataFrame:

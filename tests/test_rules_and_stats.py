@@ -127,9 +127,7 @@ def test_cohort_growth_against_previous_observed_period(spark):
     ).withColumn("Days_Supplied", F.lit(30).cast("bigint")).withColumn("reject_reason", F.lit(None).cast("string"))
     months = fill_ops.with_patient_mpr(fill_ops.patient_month_summary(classified))
     attrs = spark.createDataFrame([("a", 30.0), ("b", 50.0), ("c", None)], "Patient_ID string, Age double")
-    monthly = cohorts.cohort_table(months, attrs, "month")
-    quarterly = cohorts.cohort_table(months, attrs, "quarter", with_mpr=False)
-    trends = {(r["Period_Type"], r["Cohort"]): r for r in cohorts.cohort_trends(monthly, quarterly).collect()}
+    trends = {(r["Period_Type"], r["Cohort"]): r for r in cohorts.cohort_trends(cohorts.cohort_tables(months, attrs)).collect()}
     assert trends[("Monthly", "2024-01")]["Patient_Growth"] is None
     assert trends[("Monthly", "2024-02")]["Patient_Growth"] == pytest.approx(50.0)
     assert trends[("Monthly", "2024-04")]["Patient_Growth"] == pytest.approx(-66.6667, abs=1e-3)
