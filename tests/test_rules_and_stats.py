@@ -197,3 +197,17 @@ def test_constant_columns_in_curves(spark):
     empty = cleaning.clean(raw_patients(spark, []))
     assert distributions.mpr_frequency_polygon(empty).count() == 0
     assert distributions.histogram(empty, ["Age"]).count() == 0
+
+
+def test_resolve_mpr_derives_from_fill_grain_tables(spark):
+    from tests.helpers import fills as fill_rows
+
+    grain = fill_rows(spark, [(1, "a", "2024-01-01", 10), (2, "a", "2024-01-31", 10), (3, "b", "2024-01-01", 10)])
+    out = {r["Patient_ID"]: r for r in adherence.resolve_mpr(grain).collect()}
+    assert {r["mpr_source"] for r in out.values()} == {"derived"}
+    assert out["a"]["MPR"] == pytest.approx(20 / 31 * 100) and out["b"]["MPR"] == 100.0
+    supplied = cleaning.clean(raw_patients(spark, [{"Patient_ID": "a", "MPR": 70.0, "Prescription_Count": 4}]))
+    row = adherence.resolve_mpr(supplied).first()
+    assert (row["MPR"], row["Prescription_Count"], row["mpr_source"]) == (70.0, 4, "supplied")
+    attached = {r["Patient_ID"]: r["Derived_MPR"] for r in adherence.attach_mpr(supplied, adherence.resolve_mpr(grain)).collect()}
+    assert attached["a"] == pytest.approx(20 / 31 * 100)
