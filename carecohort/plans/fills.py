@@ -54,12 +54,16 @@ def monthly_mpr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dispensing month: exact fill count and a HyperLogLog estimate of distinct patients."""
-    valid = common.valid_fills(spark, data_dir)
+    """Per dispensing month: exact valid-fill count and a HyperLogLog estimate of distinct patients.
+
+    The sketch runs over the patient-month summary (one row per patient and
+    month with a valid fill), so sketches stay small and merge map-side.
+    """
+    pm = fills.patient_month_summary(common.classified_fills(spark, data_dir)).where(F.col("n_valid") > 0)
     return (
-        valid.groupBy(F.trunc("fill_time", "month").alias("month"))
+        pm.groupBy("month")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("fills"),
+            F.sum("n_valid").cast("bigint").alias("fills"),
             F.approx_count_distinct("Patient_ID", 0.01).cast("bigint").alias("patients_approx"),
         )
         .select(F.col("month").cast("date"), "fills", "patients_approx")
