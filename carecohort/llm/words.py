@@ -24,6 +24,9 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # Bytes that end a word where only letters count: ASCII other than A-Z and a-z.
 NOT_LETTERS = np.arange(256) < 128
 NOT_LETTERS[[*range(65, 91), *range(97, 123)]] = False
+# ASCII other than letters and digits.
+PUNCTUATION = NOT_LETTERS.copy()
+PUNCTUATION[48:58] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
@@ -52,6 +55,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte range of ``data``; equal bytes have equal hashes wherever they stand."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
+
+
 @dataclass
 class Words:
     """Words of several texts in order: their hashes, byte ranges in ``data``, and how many each text has."""
@@ -107,10 +117,7 @@ def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPA
     after[-1] = False
     after[:-1] = inside[1:]
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
-    codes = _BYTE_CODES[_LOWER[data] if lower else data] * _power_table(_BASE, len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
+    hashes = hash_ranges(_LOWER[data] if lower else data, starts, ends)
     counts = np.diff(np.searchsorted(starts, bounds))
     return Words(hashes, starts, ends, counts, data, bounds[:-1])
 
