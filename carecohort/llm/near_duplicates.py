@@ -9,8 +9,10 @@ instead the next segment also gets its one-deletion neighbourhood (its subset, a
 which allows one difference there.  With k empty segments in common, at most k - 1 of the k segments that follow them
 can hold two differences or more, so one of them still matches.
 
-Sets that share a subset are first compared with one of them, the hub, which joins groups of copies in time that grows
-with their number.  Only sets that share a subset and are still in different groups are then compared with each other.
+Sets that share a subset are each compared with the smallest of them, the hub, and not with each other.  That can only
+miss a link to a set y that is unlike the hub, and y's partner must then share with y a shingle that the hub lacks:
+with none in common, their distance would exceed y's distance from the hub.  So of the sets that are still in different
+groups, those that have such a shingle in common, among as many as a prefix filter needs, are compared as well.
 """
 
 from __future__ import annotations
@@ -106,41 +108,76 @@ def index_keys(hashes: np.ndarray, owner: np.ndarray, count: int, least: int) ->
     return keys, sets
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, width: int, least: int) -> DataFrame:
-    """Add to each pair (a, b) whether it is similar enough, decided on its whole sets."""
+def _common_shingles(texts: DataFrame, width: int, most: int = 100_000) -> np.ndarray:
+    """Shingles that many texts hold, such as those of a shared passage, as far as each task's own texts show them.
+
+    They only order shingles, commonest last, so any such list gives the same links.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch, "text", 4 << 20):
+                found, times = np.unique(shingle_sets(chunk.column("text"), width)[0], return_counts=True)
+                often = times >= 4 + chunk.num_rows // 200
+                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return np.sort(rows.orderBy(F.desc("n"), "shingle").limit(most).toArrow().column("shingle").to_numpy().view(np.uint64))
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, width: int, least: int, common: np.ndarray) -> DataFrame:
+    """Decide on whole sets whether each node is like its hub.
+
+    ``extra`` has shingles of the node that the hub lacks: the rarest, as many as it takes for a partner
+    of the node to have at least one of them among its own.
+    """
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch, "a_text"):
-                for part in text_chunks(chunk, "b_text"):
-                    a, a_of = shingle_sets(part.column("a_text"), width)
-                    b, b_of = shingle_sets(part.column("b_text"), width)
-                    of = np.concatenate([a_of, b_of])
-                    tagged = mix(np.concatenate([a, b]) + of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            for chunk in text_chunks(batch, "hub_text"):
+                for part in text_chunks(chunk, "text"):
+                    rows = part.num_rows
+                    hub, hub_of = shingle_sets(part.column("hub_text"), width)
+                    own, own_of = shingle_sets(part.column("text"), width)
+                    both, of = np.concatenate([hub, own]), np.concatenate([hub_of, own_of])
+                    tagged = mix(both + of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                     _, first, times = np.unique(tagged, return_index=True, return_counts=True)
-                    shared = np.bincount(of[first[times == 2]], minlength=part.num_rows)
-                    union = np.bincount(of[first], minlength=part.num_rows)
-                    yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(100 * shared >= least * union)], ["a", "b", "linked"])
-
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("a_text"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("b_text"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "a_text", "b_text").mapInArrow(decide, "a long, b long, linked boolean")
-
-
-def _links(buckets: DataFrame, texts: DataFrame, width: int, least: int) -> DataFrame:
-    """Links enough to connect every group; ``buckets`` has the nodes that share each key, their sizes and the hub."""
-    hubs = buckets.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    compared = store(_compare(hubs, texts, width, least), "near-compared")
-    links = compared.where("linked").select("a", "b")
-    roots = store(connected_components(links), "near-roots")
-    placed = buckets.join(roots, "node", "left").select("key", "node", "size", F.coalesce("root", "node").alias("root"))
-    spread = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
-    open_rows = store(placed.join(spread.where("low < high and n > 2").select("key"), "key", "left_semi"), "near-open")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    close = F.expr(f"a.key = b.key and a.node < b.node and a.root != b.root and 100 * least(a.size, b.size) >= {least} * greatest(a.size, b.size)")
-    rest = a.join(b, close).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    more = store(_compare(rest.join(compared, ["a", "b"], "left_anti"), texts, width, least), "near-compared")
-    return links.union(more.where("linked").select("a", "b"))
+                    shared, union = np.bincount(of[first[times == 2]], minlength=rows), np.bincount(of[first], minlength=rows)
+                    new = first[(times == 1) & (first >= len(hub))]
+                    new = new[np.lexsort((both[new], np.isin(both[new], common), of[new]))]
+                    count = np.bincount(of[new], minlength=rows)
+                    needed = np.maximum(1, -(-least * np.bincount(own_of, minlength=rows) // 100) - shared)
+                    rank = np.arange(len(new)) - np.repeat(np.cumsum(count) - count, count)
+                    new = new[rank < (count - needed + 1)[of[new]]]
+                    bounds = np.concatenate([[0], np.cumsum(np.bincount(of[new], minlength=rows))]).astype(np.int32)
+                    extra = pa.ListArray.from_arrays(pa.array(bounds), pa.array(both[new].view(np.int64)))
+                    linked = pa.array(100 * shared >= least * union)
+                    yield pa.RecordBatch.from_arrays([part.column("hub"), part.column("node"), part.column("size"), linked, extra], ["hub", "node", "size", "linked", "extra"])
+
+    hubs = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
+    found = pairs.join(texts, "node").join(hubs, "hub").select("hub", "node", "size", "text", "hub_text")
+    return found.mapInArrow(decide, "hub long, node long, size int, linked boolean, extra array<long>")
+
+
+def _hub_pairs(rows: DataFrame) -> DataFrame:
+    """Pair every node with the smallest node that shares one of its keys."""
+    hub = F.min(F.struct("size", "node")).over(Window.partitionBy("key"))["node"]
+    return rows.withColumn("hub", hub).where("hub != node").select("hub", "node", "size").distinct()
+
+
+def _open_pairs(compared: DataFrame, roots: DataFrame, least: int) -> DataFrame:
+    """Pairs that hubs may have missed: in different groups, not both like their hub, with a shingle it lacks in common."""
+    placed = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    extra = placed.select("hub", "node", "size", "linked", "root", F.explode("extra").alias("shingle"))
+    keyed = store(extra.withColumn("key", F.xxhash64("hub", "shingle")).drop("hub", "shingle"), "near-extra")
+    spread = keyed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    unsettled = keyed.join(spread.select("key"), "key", "left_semi")
+    one, other = unsettled.where("not linked").alias("a"), unsettled.alias("b")
+    near = F.expr(f"a.key = b.key and a.root != b.root and 100 * least(a.size, b.size) >= {least} * greatest(a.size, b.size)")
+    smaller = F.expr("struct(a.size, a.node) < struct(b.size, b.node)")
+    a, b = F.struct("a.node", "a.size"), F.struct("b.node", "b.size")
+    pairs = one.join(other, near).select(F.when(smaller, a).otherwise(b).alias("x"), F.when(smaller, b).otherwise(a).alias("y"))
+    return pairs.select(F.col("x.node").alias("hub"), "y.node", "y.size").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
@@ -177,13 +214,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, least: int = 80) -> D
 
     members = store(docs.mapInArrow(sets, "doc_id long, n_shingles long, node long"), "near-sets")
     classes = store(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-classes")
-    same = Window.partitionBy("key")
-    rows = docs.mapInArrow(keys, "key long, node long, size int")
-    shared = rows.withColumn("hub", F.min("node").over(same)).withColumn("last", F.max("node").over(same)).where("hub < last")
-    buckets = store(shared.select("key", "node", "size", "hub").distinct(), "near-buckets")
-    suspects = classes.join(buckets.select("node").distinct(), "node", "left_semi")
+    pairs = store(_hub_pairs(docs.mapInArrow(keys, "key long, node long, size int")), "near-pairs")
+    suspects = classes.join(pairs.select("node").union(pairs.select("hub")).distinct(), "node", "left_semi")
     texts = store(docs.join(suspects, "doc_id").select("node", "text").dropDuplicates(["node"]), "near-texts")
-    links = _links(buckets, texts, width, least)
+    common = _common_shingles(texts, width)
+    compared = store(_compare(pairs, texts, width, least, common), "near-compared")
+    links = compared.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    missed = store(_compare(_open_pairs(compared, connected_components(links), least), texts, width, least, common), "near-missed")
+    links = links.union(missed.where("linked").select("hub", "node"))
     roots = classes.select("node").join(connected_components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     grouped = classes.join(roots, "node")
     least_doc = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
