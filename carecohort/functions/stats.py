@@ -93,17 +93,19 @@ def adjusted_skewness(n: Column, m2: Column, m3: Column) -> Column:
 def moments(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
     """Per group: n, mean, m2, m3 (mean squared and cubed deviations) of non-null values.
 
-    Two passes: means first, then deviations, for numerical stability.
+    Works on counts of distinct values, so what is joined follows those and not the rows; deviations are taken from
+    the mean, for numerical stability.
     """
-    base = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_x"))
-    means = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("mean"))
+    values = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_x"))
+    base = values.groupBy(*group_cols, "_x").agg(F.count(F.lit(1)).alias("_k"))
+    means = base.groupBy(*group_cols).agg(F.sum("_k").alias("n"), (F.sum(F.col("_x") * F.col("_k")) / F.sum("_k")).alias("mean"))
     joined = base.join(means, group_cols, "inner")
     d = F.col("_x") - F.col("mean")
     return joined.groupBy(*group_cols).agg(
         F.first("n").alias("n"),
         F.first("mean").alias("mean"),
-        F.avg(d * d).alias("m2"),
-        F.avg(d * d * d).alias("m3"),
+        (F.sum(d * d * F.col("_k")) / F.first("n")).alias("m2"),
+        (F.sum(d * d * d * F.col("_k")) / F.first("n")).alias("m3"),
     )
 
 

@@ -38,7 +38,7 @@ def resolve_mpr(df: DataFrame, fills: DataFrame | None = None) -> DataFrame:
 
     A table with an ``MPR`` column uses it row for row; otherwise a fill-grain
     table (Patient_ID, Prescription_Date, Days_Supplied) yields the derived
-    per-patient MPR.  The choice is made from the schema, not per row.
+    per-patient MPR, of each fill's latest delivery where the table tells them apart.  The choice is made from the schema, not per row.
     """
     cols = df.columns
     if "MPR" in cols:
@@ -57,6 +57,8 @@ def resolve_mpr(df: DataFrame, fills: DataFrame | None = None) -> DataFrame:
         )
     source = fills if fills is not None else df
     if {"Patient_ID", "Prescription_Date", "Days_Supplied"} <= set(source.columns):
+        if {"fill_id", "received_at"} <= set(source.columns):
+            source = fill_ops.latest_per_fill(source)
         if "fill_id" not in source.columns:
             source = source.withColumn("fill_id", F.monotonically_increasing_id())
         mpr = fill_ops.patient_mpr(fill_ops.valid_fills(fill_ops.classify_fills(source)))

@@ -91,9 +91,9 @@ def cleaning_report(df: DataFrame) -> DataFrame:
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     has_id = F.col("Patient_ID").isNotNull() if "Patient_ID" in cols else F.lit(True)
     aggs = [
-        F.sum("_n").cast("bigint").alias("rows_before"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_before"),
         F.lit(len(cols)).cast("bigint").alias("columns_before"),
-        (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("duplicates_removed"),
+        (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicates_removed"),
         F.count_if(~has_id).cast("bigint").alias("missing_id_removed"),
     ]
     for column, out in [
@@ -159,3 +159,20 @@ def first_row_per_key(df: DataFrame, key: str = "Patient_ID", order: list[str] |
     rest = [c for c in others if c not in order]
     picked = df.groupBy(key).agg(F.min(F.struct(*order, *rest)).alias("_first"))
     return picked.select(key, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
+
+
+COMPARED_COLUMNS = ["Age", "Gender", "Comorbidities", "Insurance_Type", "Region", "Diagnosis_Stage", "MPR"]
+
+
+def cleaning_comparison(df: DataFrame) -> DataFrame:
+    """Every raw row's values beside its cleaned ones, and whether cleaning kept it.
+
+    Equal rows are counted once and spread out again: one is kept (or lacks its patient), the others are duplicates.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    raw = counted.withColumns({f"raw_{c}": F.col(c) for c in COMPARED_COLUMNS})
+    cleaned = raw.transform(fill_defaults).transform(null_invalid_age).transform(clip_mpr)
+    spread = cleaned.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
+    outcome = F.when(F.col("_copy") > 1, "duplicate").when(F.col("Patient_ID").isNull(), "missing_id").otherwise("kept")
+    shown = [x for c in COMPARED_COLUMNS for x in (F.col(f"raw_{c}"), F.when(outcome == "kept", F.col(c)).alias(f"clean_{c}"))]
+    return spread.select("Patient_ID", outcome.alias("outcome"), *shown)

@@ -143,3 +143,19 @@ def activity_timeline(dated: DataFrame) -> DataFrame:
     g = dated.groupBy(start.alias("period_start"), gran.alias("granularity")).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     periods = g.agg(F.count(F.lit(1))).scalar()
     return g.where(periods >= 2).select("period_start", "granularity", "count")
+
+
+def visit_cohorts(df: DataFrame) -> DataFrame:
+    """Monthly and quarterly cohorts by last visit, for a patient table without fills.
+
+    Each dated row counts in its month and its quarter: distinct patients, the rows' mean age, and the growth in
+    patients since the previous period that has a row.
+    """
+    visits = df.select("Patient_ID", "Age", F.trunc(parse_datetime(F.col("Last_Visit_Date")), "month").alias("month")).where("month is not null")
+    keys = F.array(*[F.struct(F.lit(PERIOD_TYPES[u]).alias("t"), _period_label(u).alias("c")) for u in ("month", "quarter")])
+    periods = visits.select("Patient_ID", F.col("Age").cast("double").alias("Age"), F.explode(keys).alias("k"))
+    cohorts = periods.groupBy(F.col("k.t").alias("Period_Type"), F.col("k.c").alias("Cohort")).agg(
+        F.count_distinct("Patient_ID").alias("Patient_Count"), F.avg("Age").alias("Avg_Age")
+    )
+    before = F.lag("Patient_Count").over(Window.partitionBy("Period_Type").orderBy("Cohort"))
+    return cohorts.withColumn("Patient_Growth", 100 * (F.col("Patient_Count") - before) / before)

@@ -72,7 +72,7 @@ def disease_overview(df: DataFrame, top: int = 5) -> DataFrame:
         ),
     )
     agg = ranked.agg(
-        F.sum("k").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("rows"),
         F.count("Disease_Type").cast("bigint").alias("diseases"),
         F.sort_array(F.collect_list(F.when(F.col("_r") <= top, F.struct("_r", "Disease_Type")))).alias("_top"),
         F.max(F.when(F.col("_r") == 1, F.col("k"))).alias("_lead_k"),
@@ -82,7 +82,7 @@ def disease_overview(df: DataFrame, top: int = 5) -> DataFrame:
         "rows",
         "diseases",
         top5.alias("top5"),
-        F.element_at(top5, 1).alias("leading_disease"),
+        F.try_element_at(top5, F.lit(1)).alias("leading_disease"),
         F.try_divide(100 * F.col("_lead_k"), F.col("rows")).alias("leading_share"),
         (F.col("diseases") > 15).alias("needs_specialization"),
         (F.col("diseases") > 20).alias("needs_care_teams"),

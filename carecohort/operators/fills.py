@@ -196,3 +196,22 @@ def with_patient_mpr(summary: DataFrame) -> DataFrame:
     staged = summary.select("*", total.alias("_total"), count.alias("_count"), first.alias("_first"), last.alias("_last"))
     _, mpr, _ = mpr_columns(F.col("_total"), F.col("_first"), F.col("_last"), F.col("_count"))
     return staged.withColumn("MPR", F.when(F.col("_count") > 0, mpr)).drop("_total", "_count", "_first", "_last")
+
+
+def refill_gaps(valid: DataFrame) -> DataFrame:
+    """Runs of days without supply between a patient's fills: Patient_ID, gap_start, gap_end, gap_days.
+
+    A fill covers ``Days_Supplied`` days from its own.  Fills of one patient and day fold into the longest first, so even
+    an account with very many fills sorts no more rows than there are days.
+    """
+    day = F.to_date("fill_time")
+    spans = valid.groupBy("Patient_ID", day.alias("start")).agg(F.max(F.col("Days_Supplied").cast("int")).alias("days"))
+    spans = spans.withColumn("last", F.date_add("start", F.col("days") - 1))
+    earlier = Window.partitionBy("Patient_ID").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = spans.withColumn("covered", F.max("last").over(earlier)).where(F.date_diff("start", "covered") > 1)
+    return gaps.select(
+        "Patient_ID",
+        F.date_add("covered", 1).alias("gap_start"),
+        F.date_sub("start", 1).alias("gap_end"),
+        (F.date_diff("start", "covered") - 1).cast("bigint").alias("gap_days"),
+    )

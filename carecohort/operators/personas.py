@@ -83,7 +83,7 @@ def fit_best_kmeans(data: DataFrame, k: int, seed: int = 42, n_init: int = 10, m
     return min(results, key=lambda r: (r[0], r[1]))[2]
 
 
-def persona_clusters(df: DataFrame, k: int = 3, seed: int = 42, n_init: int = 10, partitions: int = 8) -> DataFrame:
+def persona_clusters(df: DataFrame, k: int = 3, seed: int = 42, n_init: int = 10, partition_rows: int = 50_000) -> DataFrame:
     """One row per input row: Patient_ID, Age, MPR (unimputed), Cluster and its description."""
     if not 2 <= k <= 8:
         raise ValueError("k must be between 2 and 8")
@@ -97,7 +97,7 @@ def persona_clusters(df: DataFrame, k: int = 3, seed: int = 42, n_init: int = 10
     feats, names = persona_features(df)
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(feats)
     # Fix the partitioning and row order so a given seed gives the same clusters.
-    ordered = assembled.repartition(partitions, "Patient_ID").sortWithinPartitions(*df.columns)
+    ordered = assembled.repartition(max(8, rows // partition_rows), "Patient_ID").sortWithinPartitions(*df.columns)
     if k == 1:
         scored = ordered.withColumn("prediction", F.lit(0))
     else:

@@ -52,7 +52,7 @@ def duplicate_stats(raw: DataFrame, key: str = "Patient_ID") -> DataFrame:
     )
     # Distinct IDs are counted over the distinct rows: every ID survives de-duplication.
     agg = grouped.agg(
-        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         ids.alias("distinct_ids"),
     )

@@ -68,11 +68,11 @@ def risk_training_table(df: DataFrame, attributes: DataFrame) -> DataFrame:
 
 
 def forest_risk(
-    training: DataFrame, num_trees: int = 100, max_depth: int = 10, seed: int = 42, partitions: int = 8
+    training: DataFrame, num_trees: int = 100, max_depth: int = 10, seed: int = 42, partition_rows: int = 50_000
 ) -> DataFrame:
     """Random forest on age and category indicators; scores are in-sample probabilities of label 1."""
     cats = [c for c in FEATURE_CATEGORIES if c in training.columns]
-    age_med = training.agg(F.median("Age")).first()[0]
+    age_med, rows = training.agg(F.median("Age"), F.count(F.lit(1))).first()
     data = training.withColumn("_age", F.coalesce(F.col("Age").cast("double"), F.lit(age_med).cast("double")))
     data = data.withColumn("_age", F.coalesce(F.col("_age"), F.lit(0.0)))
     for c in cats:
@@ -94,7 +94,7 @@ def forest_risk(
         )
     )
     # Fix the partitioning and order so the seed reproduces the forest.
-    ordered = data.repartition(partitions, "Patient_ID").sortWithinPartitions("Patient_ID", "MPR", *ATTRIBUTE_COLUMNS[:1])
+    ordered = data.repartition(max(8, rows // partition_rows), "Patient_ID").sortWithinPartitions("Patient_ID", "MPR", *ATTRIBUTE_COLUMNS[:1])
     ordered.persist()
     try:
         model = Pipeline(stages=stages).fit(ordered)

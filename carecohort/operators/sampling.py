@@ -70,15 +70,19 @@ def patient_points(df: DataFrame, options: DataFrame, top: int = 20) -> DataFram
     return kept.select("Patient_ID", "Age", "MPR", "Disease_Type", "Insurance_Type")
 
 
-def _random_order(df: DataFrame, seed: int) -> list[Column]:
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    return [h, F.rand(seed)]
+def _shuffled(df: DataFrame, seed: int) -> DataFrame:
+    """Add ``_place``, a row's place in a random order that a seed repeats.
+
+    Copies of a row are numbered, so each has a place of its own, and nulls count as values of their column.
+    """
+    value = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    numbered = df.withColumn("_row", value).withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    return numbered.withColumn("_place", F.xxhash64(F.lit(seed), "_row", "_copy")).drop("_row", "_copy")
 
 
 def fixed_sample(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """min(n, rows) rows without replacement, reproducible for a seed (a distributed top-n)."""
-    order = _random_order(df, seed)
-    return df.withColumn("_h", order[0]).withColumn("_r", order[1]).orderBy("_h", "_r").limit(n).drop("_h", "_r")
+    return _shuffled(df, seed).orderBy("_place").limit(n).drop("_place")
 
 
 def stratified_sample(df: DataFrame, max_points: int = 5000, seed: int = 42) -> DataFrame:
@@ -87,12 +91,9 @@ def stratified_sample(df: DataFrame, max_points: int = 5000, seed: int = 42) ->
     if rows <= max_points:
         return df
     cap = max(1, max_points // 20)
-    strata = ["Disease_Type", "Insurance_Type"]
-    d = df.where(F.col("Disease_Type").isNotNull() & F.col("Insurance_Type").isNotNull())
-    order = _random_order(d, seed)
-    d = d.withColumn("_h", order[0]).withColumn("_r", order[1])
-    w = Window.partitionBy(*strata).orderBy("_h", "_r")
-    return d.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).drop("_h", "_r", "_rn")
+    d = _shuffled(df.where(F.col("Disease_Type").isNotNull() & F.col("Insurance_Type").isNotNull()), seed)
+    w = Window.partitionBy("Disease_Type", "Insurance_Type").orderBy("_place")
+    return d.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).drop("_place", "_rn")
 
 
 def adaptive_sample(df: DataFrame, seed: int = 42) -> DataFrame:

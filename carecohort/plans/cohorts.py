@@ -90,3 +90,8 @@ ACTIVITY_TIMELINE_SQL = sql.over_clean(
         FROM plausible, (SELECT count(*) AS n FROM plausible))) >= 2""",
     _PLAUSIBLE,
 )
+
+
+def visit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and quarterly cohorts by last visit."""
+    return cohorts.visit_cohorts(common.clean_patients(spark, data_dir))

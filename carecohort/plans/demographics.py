@@ -200,3 +200,8 @@ PREVIEW_SQL = sql.over_clean(
     f"""SELECT CAST(row_number() OVER (ORDER BY {_ORDER_ALL}) AS INTEGER) AS row_no, *
     FROM clean_patients ORDER BY {_ORDER_ALL} LIMIT 20"""
 )
+
+
+def segment_by_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the segments that share the same recorded comorbidities."""
+    return demographics.segment_profile(common.clean_patients(spark, data_dir), "Comorbidities")

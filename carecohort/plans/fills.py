@@ -12,19 +12,20 @@ from carecohort.session import new_output_dir
 from carecohort.sources import tables
 
 
-def fill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every delivery of the feed into a current-fill table and write it."""
+def fill_upsert(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Merge the feed's deliveries into the ``current`` fill table, if there is one, and write the result."""
     deliveries = tables.prescription_fills(spark, data_dir)
-    current = fills.merge_fills(None, deliveries)
-    return tables.write_and_reload(spark, current, new_output_dir(spark, "current_fills"))
+    merged = fills.merge_fills(current, deliveries)
+    return tables.write_and_reload(spark, merged, new_output_dir(spark, "current_fills"))
 
 
 def fill_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid current fills; rejected fills are written to quarantine with their reason."""
-    classified = common.classified_fills(spark, data_dir)
+    """Valid current fills; rejected fills are written to quarantine, whole and with their reason, beside their counts."""
+    classified = fills.classify_fills(common.current_fills(spark, data_dir))
     base = new_output_dir(spark, "fill_validation")
     classified = tables.write_and_reload(spark, classified, f"{base}/classified")
     tables.write_parquet(fills.rejected_fills(classified), f"{base}/quarantine")
+    tables.write_parquet(fills.reject_counts(classified), f"{base}/reject_counts")
     return fills.valid_fills(classified)
 
 
@@ -87,3 +88,8 @@ MONTHLY_MPR_SQL = sql.over_fills(
     """SELECT CAST(date_trunc('month', v.fill_time) AS DATE) AS month, count(*) AS fills, avg(m.MPR) AS mean_mpr
     FROM valid_fills v JOIN patient_mpr m USING (Patient_ID) GROUP BY 1"""
 )
+
+
+def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a patient had no medication supply between fills."""
+    return fills.refill_gaps(common.valid_fills(spark, data_dir))

@@ -85,3 +85,8 @@ BEFORE_AFTER_SQL = sql.over_clean(
 )
 
 EXPORT_CLEAN_CSV_SQL = CLEAN_PATIENT_TABLE_SQL
+
+
+def cleaning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded patient record beside its cleaned values."""
+    return cleaning.cleaning_comparison(common.raw_patients(spark, data_dir))

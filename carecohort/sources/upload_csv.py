@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from carecohort.functions.parsing import lenient_double, lenient_long
 from carecohort.schema import MISSING_TOKENS, PATIENT_COLUMNS
 
-MAX_FIELDS = 64
 DOUBLE_COLUMNS = {"Age", "MPR"}
 LONG_COLUMNS = {"Total_Visits", "Total_Days_Supplied", "Prescription_Count"}
 # Header names accepted for a patient column besides its own name.
@@ -24,11 +23,16 @@ ALIASES = {"Prescription_Count": ["Total_Prescriptions"]}
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _with_fields(df, name: str):
-    """Parse ``line`` once into a struct column, then view its fields as an array."""
-    schema = ", ".join(f"_c{i} STRING" for i in range(MAX_FIELDS))
+def _header_fields(headers: DataFrame) -> int:
+    """Most fields that any header can name: one more than its commas."""
+    return headers.agg(F.max(F.length("line") - F.length(F.replace("line", F.lit(","))) + 1)).first()[0] or 1
+
+
+def _with_fields(df: DataFrame, name: str, fields: int) -> DataFrame:
+    """Parse ``line`` once into a struct column, then view its first ``fields`` fields as an array."""
+    schema = ", ".join(f"_c{i} STRING" for i in range(fields))
     parsed = df.withColumn("_parsed", F.from_csv(F.col("line"), schema, CSV_OPTIONS))
-    return parsed.withColumn(name, F.array(*[F.col(f"_parsed._c{i}") for i in range(MAX_FIELDS)])).drop("_parsed", "line")
+    return parsed.withColumn(name, F.array(*[F.col(f"_parsed._c{i}") for i in range(fields)])).drop("_parsed", "line")
 
 
 def _null_tokens(c):
@@ -36,10 +40,11 @@ def _null_tokens(c):
 
 
 def ingest_patient_csv(lines: DataFrame) -> DataFrame:
-    """Typed patient rows, one per distinct (file_name, line_no) data line."""
+    """Typed patient rows, one per distinct (file_name, line_no) data line; headers may be of any width."""
     distinct = lines.dropDuplicates(["file_name", "line_no"])
-    headers = _with_fields(distinct.where(F.col("line_no") == 0).select("file_name", "line"), "_hdr")
-    data = _with_fields(distinct.where(F.col("line_no") > 0).select("file_name", "line_no", "line"), "_f")
+    fields = _header_fields(lines.where(F.col("line_no") == 0))
+    headers = _with_fields(distinct.where(F.col("line_no") == 0).select("file_name", "line"), "_hdr", fields)
+    data = _with_fields(distinct.where(F.col("line_no") > 0).select("file_name", "line_no", "line"), "_f", fields)
     # One header row per file: adaptive execution broadcasts it when its
     # measured size is small, and splits a file holding a large share of the
     # lines when it is not.

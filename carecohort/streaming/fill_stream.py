@@ -133,15 +133,20 @@ def start(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_file_age: str = "36500d",
 ) -> StreamingQuery:
     """Start the stream over Parquet files arriving in ``feed_dir``.
 
     Progress is checkpointed under ``state_dir``; starting again with the
     same folders resumes after the last committed batch.
+
+    Files whose modification time lies more than ``max_file_age`` before the newest file's are never read.  The default
+    reads them all; the driver then remembers the name of every file it has read, so a feed of very many files may want a shorter age.
     """
     stream = (
         spark.readStream.schema(FILL_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", max_file_age)
         .parquet(feed_dir)
     )
     writer = (
