@@ -53,20 +53,23 @@ def align_score(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.nd
     return best, end
 
 
-def choose_seeds(items: Words, chance: np.ndarray) -> Seeds:
-    """Runs of words less probable than SEED_CHANCE by their words' frequencies; an item without any keeps its rarest."""
+def choose_seeds(items: Words, chance: np.ndarray, total: float) -> Seeds:
+    """Runs of words that chance gives at most once in the corpus, or less often than SEED_CHANCE.
+
+    ``chance`` is each word's share of the corpus's ``total`` words.  An item without such a run keeps its rarest.
+    """
     hashes, at = ngram_hashes(items, SEED_WORDS)
     rarity = np.sum([np.log(chance[at + i]) for i in range(SEED_WORDS)], axis=0) if len(at) else np.zeros(0)
     owner = items.owner[at]
     rarest = np.full(len(items.counts), np.inf)
     np.minimum.at(rarest, owner, rarity)
-    kept = np.flatnonzero((rarity <= np.log(SEED_CHANCE)) | (rarity == rarest[owner]))
+    kept = np.flatnonzero((rarity <= np.log(max(SEED_CHANCE, 1 / total))) | (rarity == rarest[owner]))
     kept = kept[np.argsort(hashes[kept], kind="stable")]
     return Seeds(hashes[kept], owner[kept], (at - items.first[owner])[kept])
 
 
-def _word_chances(docs: DataFrame, words: np.ndarray) -> np.ndarray:
-    """Each word's share of all words of the corpus; a word that never occurs counts as seen once."""
+def _word_chances(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each word's share of all words of the corpus, and their number; a word that never occurs counts as seen once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(words) + 1, np.int64)
@@ -81,14 +84,18 @@ def _word_chances(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     total = np.zeros(len(words) + 1)
     for row in docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
         total[row["word"]] = row["n"]
-    return np.maximum(total[:-1], 1) / max(1.0, total.sum())
+    size = max(1.0, total.sum())
+    return np.maximum(total[:-1], 1) / size, size
 
 
 def _match_block(docs: DataFrame, block: pa.Table, least: float) -> DataFrame:
     numbers = block.column("item").to_numpy()
     items = split_words(block.column("text").combine_chunks(), lower=True, between=PUNCTUATION)
     words, which = np.unique(items.hashes, return_inverse=True)
-    seeds = choose_seeds(items, _word_chances(docs, words)[which]) if len(words) else None
+    seeds = None
+    if len(words):
+        chance, total = _word_chances(docs, words)
+        seeds = choose_seeds(items, chance[which], total)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
