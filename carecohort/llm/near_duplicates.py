@@ -108,6 +108,24 @@ def index_keys(hashes: np.ndarray, owner: np.ndarray, count: int, least: int) ->
     return keys, sets
 
 
+def _profiles(texts: DataFrame, width: int, parts: int = 32) -> DataFrame:
+    """How many shingles of each node fall into each of a few parts of the universe.
+
+    Two sets differ in at least as many shingles as their counts differ by, so most unlike pairs need no texts.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch, "text"):
+                hashes, owner = shingle_sets(chunk.column("text"), width)
+                place = owner * parts + (mix(hashes) % np.uint64(parts)).astype(np.int64)
+                counts = np.bincount(place, minlength=chunk.num_rows * parts).astype(np.int32)
+                bounds = np.arange(0, len(counts) + 1, parts, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([chunk.column("node"), pa.ListArray.from_arrays(pa.array(bounds), pa.array(counts))], ["node", "profile"])
+
+    return texts.mapInArrow(count, "node long, profile array<int>")
+
+
 def _common_shingles(texts: DataFrame, width: int, most: int = 100_000) -> np.ndarray:
     """Shingles that many texts hold, such as those of a shared passage, as far as each task's own texts show them.
 
@@ -165,7 +183,7 @@ def _hub_pairs(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hub", hub).where("hub != node").select("hub", "node", "size").distinct()
 
 
-def _open_pairs(compared: DataFrame, roots: DataFrame, least: int) -> DataFrame:
+def _open_pairs(compared: DataFrame, roots: DataFrame, profiles: DataFrame, least: int) -> DataFrame:
     """Pairs that hubs may have missed: in different groups, not both like their hub, with a shingle it lacks in common."""
     placed = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     extra = placed.select("hub", "node", "size", "linked", "root", F.explode("extra").alias("shingle"))
@@ -177,7 +195,11 @@ def _open_pairs(compared: DataFrame, roots: DataFrame, least: int) -> DataFrame:
     smaller = F.expr("struct(a.size, a.node) < struct(b.size, b.node)")
     a, b = F.struct("a.node", "a.size"), F.struct("b.node", "b.size")
     pairs = one.join(other, near).select(F.when(smaller, a).otherwise(b).alias("x"), F.when(smaller, b).otherwise(a).alias("y"))
-    return pairs.select(F.col("x.node").alias("hub"), "y.node", "y.size").distinct()
+    pairs = pairs.select(F.col("x.node").alias("hub"), F.col("x.size").alias("hub_size"), "y.node", "y.size").distinct()
+    hubs = profiles.select(F.col("node").alias("hub"), F.col("profile").alias("hub_profile"))
+    differ = F.expr("aggregate(zip_with(profile, hub_profile, (a, b) -> abs(a - b)), 0, (n, d) -> n + d)")
+    close = differ * (100 + least) <= (F.col("size") + F.col("hub_size")) * (100 - least)
+    return pairs.join(profiles, "node").join(hubs, "hub").where(close).select("hub", "node", "size")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
@@ -217,10 +239,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, least: int = 80) -> D
     pairs = store(_hub_pairs(docs.mapInArrow(keys, "key long, node long, size int")), "near-pairs")
     suspects = classes.join(pairs.select("node").union(pairs.select("hub")).distinct(), "node", "left_semi")
     texts = store(docs.join(suspects, "doc_id").select("node", "text").dropDuplicates(["node"]), "near-texts")
-    common = _common_shingles(texts, width)
+    common, profiles = _common_shingles(texts, width), store(_profiles(texts, width), "near-profiles")
     compared = store(_compare(pairs, texts, width, least, common), "near-compared")
     links = compared.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    missed = store(_compare(_open_pairs(compared, connected_components(links), least), texts, width, least, common), "near-missed")
+    missed = store(_compare(_open_pairs(compared, connected_components(links), profiles, least), texts, width, least, common), "near-missed")
     links = links.union(missed.where("linked").select("hub", "node"))
     roots = classes.select("node").join(connected_components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     grouped = classes.join(roots, "node")
