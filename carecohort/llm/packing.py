@@ -27,14 +27,18 @@ from carecohort.llm.words import hash_ranges, text_chunks
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_500_000  # about 150 bytes each
+CHUNK_BYTES = 4 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_STOP = np.isin(np.arange(256), [ord(c) for c in ".,!?"])
 # First bytes of characters that may be white space beyond ASCII; a text is never cut before a space followed by one.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 @cache
 def _tokenizer(path: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
     return Tokenizer.from_file(path), {}
@@ -43,8 +47,8 @@ def _tokenizer(path: str):
 def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, and how many each has.
 
-    A byte-level vocabulary never joins a space and the character after it to what stands before, so texts are cut there and
-    every different part is encoded once.
+    A byte-level vocabulary joins neither a space and the character after it, nor a full stop or comma after a
+    letter, to what stands before.  So texts are cut there, and every different part is encoded once.
     """
     tokenizer, known = _tokenizer(path)
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -57,6 +61,7 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     begins = np.zeros(len(data) + 1, bool)
     begins[bounds] = True
     begins[:-2] |= (data[:-1] == 0x20) & ~_MAYBE_SPACE[data[1:]]
+    begins[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
     starts = np.flatnonzero(begins[:-1])
     ends = np.append(starts[1:], len(data))
     hashes, first, which = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
@@ -65,10 +70,10 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     new = [i for i, h in enumerate(hashes.tolist()) if h not in known]
     parts = [data[starts[first[i]] : ends[first[i]]].tobytes().decode() for i in new]
     for i, found in zip(new, tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-        known[int(hashes[i])] = np.array(found.ids, np.uint32)
+        known[int(hashes[i])] = np.array(found.ids, np.uint32).tobytes()
     each = [known[h] for h in hashes.tolist()]
-    sizes = np.array([len(ids) for ids in each])
-    pool, at = np.concatenate(each), np.cumsum(sizes) - sizes
+    sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+    pool, at = np.frombuffer(b"".join(each), np.uint32), np.cumsum(sizes) - sizes
     lengths = sizes[which]
     total = np.cumsum(lengths)
     ids = pool[np.repeat(at[which] - (total - lengths), lengths) + np.arange(total[-1])]
@@ -85,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch, "text"):
+            for chunk in text_chunks(batch, "text", CHUNK_BYTES):
                 ids, counts = token_ids(chunk.column("text"), tokenizer_path)
                 rows, held, at = [], [], 0
                 for doc, count in zip(chunk.column("doc_id").to_pylist(), counts.tolist()):
