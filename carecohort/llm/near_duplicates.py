@@ -185,11 +185,12 @@ def _hub_pairs(rows: DataFrame) -> DataFrame:
 
 def _open_pairs(compared: DataFrame, roots: DataFrame, profiles: DataFrame, least: int) -> DataFrame:
     """Pairs that hubs may have missed: in different groups, not both like their hub, with a shingle it lacks in common."""
-    placed = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    extra = placed.select("hub", "node", "size", "linked", "root", F.explode("extra").alias("shingle"))
-    keyed = store(extra.withColumn("key", F.xxhash64("hub", "shingle")).drop("hub", "shingle"), "near-extra")
-    spread = keyed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    unsettled = keyed.join(spread.select("key"), "key", "left_semi")
+    extra = compared.select("node", "size", "linked", F.explode("extra").alias("shingle"), "hub")
+    same = Window.partitionBy("key")
+    keyed = extra.select(F.xxhash64("hub", "shingle").alias("key"), "node", "size", "linked")
+    shared = keyed.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same)).where("low < high")
+    met = store(shared.drop("low", "high"), "near-extra")
+    unsettled = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     one, other = unsettled.where("not linked").alias("a"), unsettled.alias("b")
     near = F.expr(f"a.key = b.key and a.root != b.root and 100 * least(a.size, b.size) >= {least} * greatest(a.size, b.size)")
     smaller = F.expr("struct(a.size, a.node) < struct(b.size, b.node)")
