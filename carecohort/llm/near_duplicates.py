@@ -30,6 +30,7 @@ from carecohort.llm.tables import documents, store
 from carecohort.llm.words import mix, ngram_hashes, split_words, text_chunks
 
 BAND_RATIO = 1.5
+PARITIES = ["parity0", "parity1", "parity2", "parity3"]  # 64 bits each
 
 
 @cache
@@ -109,10 +110,12 @@ def index_keys(hashes: np.ndarray, owner: np.ndarray, count: int, least: int) ->
 
 
 def _profiles(texts: DataFrame, width: int, parts: int = 32) -> DataFrame:
-    """How many shingles of each node fall into each of a few parts of the universe.
+    """How many shingles of each node fall into each of a few parts of the universe, and whether into finer parts an odd number.
 
-    Two sets differ in at least as many shingles as their counts differ by, so most unlike pairs need no texts.
+    Two sets differ in at least as many shingles as their counts, or their parities, differ by, so most unlike pairs need
+    no texts.
     """
+    bits = 64 * len(PARITIES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,13 +124,17 @@ def _profiles(texts: DataFrame, width: int, parts: int = 32) -> DataFrame:
                 place = owner * parts + (mix(hashes) % np.uint64(parts)).astype(np.int64)
                 counts = np.bincount(place, minlength=chunk.num_rows * parts).astype(np.int32)
                 bounds = np.arange(0, len(counts) + 1, parts, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([chunk.column("node"), pa.ListArray.from_arrays(pa.array(bounds), pa.array(counts))], ["node", "profile"])
+                fine = owner * bits + ((mix(hashes) >> np.uint64(32)) % np.uint64(bits)).astype(np.int64)
+                odd = np.bincount(fine, minlength=chunk.num_rows * bits).astype(np.uint8) & 1
+                words = np.packbits(odd).view(np.int64).reshape(-1, len(PARITIES))
+                profile = pa.ListArray.from_arrays(pa.array(bounds), pa.array(counts))
+                yield pa.RecordBatch.from_arrays([chunk.column("node"), profile, *map(pa.array, words.T.copy())], ["node", "profile", *PARITIES])
 
-    return texts.mapInArrow(count, "node long, profile array<int>")
+    return texts.mapInArrow(count, "node long, profile array<int>, " + ", ".join(f"{p} long" for p in PARITIES))
 
 
-def _common_shingles(texts: DataFrame, width: int, most: int = 100_000) -> np.ndarray:
-    """Shingles that many texts hold, such as those of a shared passage, as far as each task's own texts show them.
+def _common_shingles(texts: DataFrame, width: int, most: int = 100_000) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many texts hold and how many do, as far as each task's own texts show them.
 
     They only order shingles, commonest last, so any such list gives the same links.
     """
@@ -140,14 +147,27 @@ def _common_shingles(texts: DataFrame, width: int, most: int = 100_000) -> np.nd
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
 
     rows = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return np.sort(rows.orderBy(F.desc("n"), "shingle").limit(most).toArrow().column("shingle").to_numpy().view(np.uint64))
+    found = rows.orderBy(F.desc("n"), "shingle").limit(most).toArrow()
+    shingles = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found.column("n").to_numpy()[order]
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, width: int, least: int, common: np.ndarray) -> DataFrame:
+def _times(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many texts hold each shingle; 0 for those that are not common."""
+    known, times = common
+    if not len(known):
+        return np.zeros(len(shingles), np.int64)
+    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+    return np.where(known[at] == shingles, times[at], 0)
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, width: int, least: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Decide on whole sets whether each node is like its hub.
 
     ``extra`` has shingles of the node that the hub lacks: the rarest, as many as it takes for a partner
-    of the node to have at least one of them among its own.
+    of the node to have at least one of them among its own.  A partner that is no smaller shares more with the node, so
+    for those the first ``few`` are enough.
     """
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,19 +182,22 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, least: int, common:
                     _, first, times = np.unique(tagged, return_index=True, return_counts=True)
                     shared, union = np.bincount(of[first[times == 2]], minlength=rows), np.bincount(of[first], minlength=rows)
                     new = first[(times == 1) & (first >= len(hub))]
-                    new = new[np.lexsort((both[new], np.isin(both[new], common), of[new]))]
+                    new = new[np.lexsort((both[new], _times(both[new], common), of[new]))]
                     count = np.bincount(of[new], minlength=rows)
-                    needed = np.maximum(1, -(-least * np.bincount(own_of, minlength=rows) // 100) - shared)
+                    sizes = np.bincount(own_of, minlength=rows)
+                    needed = np.maximum(1, -(-least * sizes // 100) - shared)
+                    few = count + 1 - np.maximum(1, -(-2 * least * sizes // (100 + least)) - shared)
                     rank = np.arange(len(new)) - np.repeat(np.cumsum(count) - count, count)
                     new = new[rank < (count - needed + 1)[of[new]]]
                     bounds = np.concatenate([[0], np.cumsum(np.bincount(of[new], minlength=rows))]).astype(np.int32)
                     extra = pa.ListArray.from_arrays(pa.array(bounds), pa.array(both[new].view(np.int64)))
                     linked = pa.array(100 * shared >= least * union)
-                    yield pa.RecordBatch.from_arrays([part.column("hub"), part.column("node"), part.column("size"), linked, extra], ["hub", "node", "size", "linked", "extra"])
+                    columns = [part.column("hub"), part.column("node"), part.column("size"), linked, pa.array(few), extra]
+                    yield pa.RecordBatch.from_arrays(columns, ["hub", "node", "size", "linked", "few", "extra"])
 
     hubs = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
     found = pairs.join(texts, "node").join(hubs, "hub").select("hub", "node", "size", "text", "hub_text")
-    return found.mapInArrow(decide, "hub long, node long, size int, linked boolean, extra array<long>")
+    return found.mapInArrow(decide, "hub long, node long, size int, linked boolean, few long, extra array<long>")
 
 
 def _hub_pairs(rows: DataFrame) -> DataFrame:
@@ -184,23 +207,25 @@ def _hub_pairs(rows: DataFrame) -> DataFrame:
 
 
 def _open_pairs(compared: DataFrame, roots: DataFrame, profiles: DataFrame, least: int) -> DataFrame:
-    """Pairs that hubs may have missed: in different groups, not both like their hub, with a shingle it lacks in common."""
-    extra = compared.select("node", "size", "linked", F.explode("extra").alias("shingle"), "hub")
+    """Pairs that hubs may have missed: in different groups, with a shingle in common that their hub lacks."""
+    extra = compared.select("hub", "node", "size", "few", F.posexplode("extra").alias("rank", "shingle"))
     same = Window.partitionBy("key")
-    keyed = extra.select(F.xxhash64("hub", "shingle").alias("key"), "node", "size", "linked")
-    shared = keyed.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same)).where("low < high")
-    met = store(shared.drop("low", "high"), "near-extra")
+    keyed = extra.select(F.xxhash64("hub", "shingle").alias("key"), "node", "size", (F.col("rank") < F.col("few")).alias("early"))
+    shared = keyed.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
+    met = store(shared.withColumn("any", F.max("early").over(same)).where("low < high and any").select(keyed.columns), "near-extra")
     unsettled = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    one, other = unsettled.where("not linked").alias("a"), unsettled.alias("b")
-    near = F.expr(f"a.key = b.key and a.root != b.root and 100 * least(a.size, b.size) >= {least} * greatest(a.size, b.size)")
-    smaller = F.expr("struct(a.size, a.node) < struct(b.size, b.node)")
-    a, b = F.struct("a.node", "a.size"), F.struct("b.node", "b.size")
-    pairs = one.join(other, near).select(F.when(smaller, a).otherwise(b).alias("x"), F.when(smaller, b).otherwise(a).alias("y"))
-    pairs = pairs.select(F.col("x.node").alias("hub"), F.col("x.size").alias("hub_size"), "y.node", "y.size").distinct()
+    unsettled = unsettled.join(profiles.select("node", *PARITIES), "node")
+    apart = " + ".join(f"bit_count(a.{p} ^ b.{p})" for p in PARITIES)
+    near = F.expr(
+        "a.key = b.key and a.root != b.root and struct(a.size, a.node) < struct(b.size, b.node) "
+        f"and 100 * a.size >= {least} * b.size and ({apart}) * {100 + least} <= (a.size + b.size) * {100 - least}"
+    )
+    pairs = unsettled.where("early").alias("a").join(unsettled.alias("b"), near)
+    pairs = pairs.select(F.col("a.node").alias("hub"), F.col("a.size").alias("hub_size"), "b.node", "b.size").distinct()
     hubs = profiles.select(F.col("node").alias("hub"), F.col("profile").alias("hub_profile"))
     differ = F.expr("aggregate(zip_with(profile, hub_profile, (a, b) -> abs(a - b)), 0, (n, d) -> n + d)")
     close = differ * (100 + least) <= (F.col("size") + F.col("hub_size")) * (100 - least)
-    return pairs.join(profiles, "node").join(hubs, "hub").where(close).select("hub", "node", "size")
+    return pairs.join(profiles.select("node", "profile"), "node").join(hubs, "hub").where(close).select("hub", "node", "size")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
