@@ -9,10 +9,9 @@ instead the next segment also gets its one-deletion neighbourhood (its subset, a
 which allows one difference there.  With k empty segments in common, at most k - 1 of the k segments that follow them
 can hold two differences or more, so one of them still matches.
 
-Sets that share a subset are each compared with the smallest of them, the hub, and not with each other.  That can only
-miss a link to a set y that is unlike the hub, and y's partner must then share with y a shingle that the hub lacks:
-with none in common, their distance would exceed y's distance from the hub.  So of the sets that are still in different
-groups, those that have such a shingle in common, among as many as a prefix filter needs, are compared as well.
+Sets that share a subset are each compared with the smallest of them, the hub, and not with each other.  That finds most
+groups.  For links that a hub misses, the sets it is unlike and those beside them are compared with each other as well,
+where they are still in different groups and share one of their rarest shingles, as similar sets must.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ from carecohort.llm.tables import documents, store
 from carecohort.llm.words import mix, ngram_hashes, split_words, text_chunks
 
 BAND_RATIO = 1.5
-PARITIES = ["parity0", "parity1", "parity2", "parity3"]  # 64 bits each
+PARITIES = [f"parity{i}" for i in range(16)]  # 64 bits each
+PROFILED_ROWS = 4096  # at a time; each takes about 10 KB
 
 
 @cache
@@ -109,30 +109,6 @@ def index_keys(hashes: np.ndarray, owner: np.ndarray, count: int, least: int) ->
     return keys, sets
 
 
-def _profiles(texts: DataFrame, width: int, parts: int = 32) -> DataFrame:
-    """How many shingles of each node fall into each of a few parts of the universe, and whether into finer parts an odd number.
-
-    Two sets differ in at least as many shingles as their counts, or their parities, differ by, so most unlike pairs need
-    no texts.
-    """
-    bits = 64 * len(PARITIES)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch, "text"):
-                hashes, owner = shingle_sets(chunk.column("text"), width)
-                place = owner * parts + (mix(hashes) % np.uint64(parts)).astype(np.int64)
-                counts = np.bincount(place, minlength=chunk.num_rows * parts).astype(np.int32)
-                bounds = np.arange(0, len(counts) + 1, parts, dtype=np.int32)
-                fine = owner * bits + ((mix(hashes) >> np.uint64(32)) % np.uint64(bits)).astype(np.int64)
-                odd = np.bincount(fine, minlength=chunk.num_rows * bits).astype(np.uint8) & 1
-                words = np.packbits(odd).view(np.int64).reshape(-1, len(PARITIES))
-                profile = pa.ListArray.from_arrays(pa.array(bounds), pa.array(counts))
-                yield pa.RecordBatch.from_arrays([chunk.column("node"), profile, *map(pa.array, words.T.copy())], ["node", "profile", *PARITIES])
-
-    return texts.mapInArrow(count, "node long, profile array<int>, " + ", ".join(f"{p} long" for p in PARITIES))
-
-
 def _common_shingles(texts: DataFrame, width: int, most: int = 100_000) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many texts hold and how many do, as far as each task's own texts show them.
 
@@ -162,13 +138,51 @@ def _times(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.nd
     return np.where(known[at] == shingles, times[at], 0)
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, width: int, least: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Decide on whole sets whether each node is like its hub.
+def _profiles(texts: DataFrame, width: int, least: int, common: tuple[np.ndarray, np.ndarray], parts: int = 256) -> DataFrame:
+    """What tells most unlike sets apart without their texts.
 
-    ``extra`` has shingles of the node that the hub lacks: the rarest, as many as it takes for a partner
-    of the node to have at least one of them among its own.  A partner that is no smaller shares more with the node, so
-    for those the first ``few`` are enough.
+    ``profile`` counts a set's shingles in each of some parts of the universe, and the parities say which finer parts
+    hold an odd number.  Two sets differ in at least as many shingles as their counts, or their parities, differ by.
+    ``rare`` has the rarest shingles, as many as it takes for every similar set to share one; a set that is no smaller
+    shares more, so for those the first ``few`` are enough.
     """
+    bits = 64 * len(PARITIES)
+
+    def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch, "text"):
+                for at in range(0, chunk.num_rows, PROFILED_ROWS):
+                    some = chunk.slice(at, PROFILED_ROWS)
+                    rows = some.num_rows
+                    hashes, owner = shingle_sets(some.column("text"), width)
+                    sizes = np.bincount(owner, minlength=rows)
+                    counts = np.bincount(owner * parts + (mix(hashes) % np.uint64(parts)).astype(np.int64), minlength=rows * parts)
+                    fine = owner * bits + ((mix(hashes) >> np.uint64(32)) % np.uint64(bits)).astype(np.int64)
+                    odd = np.bincount(fine, minlength=rows * bits).astype(np.uint8) & 1
+                    parities = np.packbits(odd).view(np.int64).reshape(-1, len(PARITIES)).T.copy()
+                    order = np.lexsort((hashes, _times(hashes, common), owner))
+                    kept = sizes + 1 - -(-least * sizes // 100)
+                    few = sizes + 1 - -(-2 * least * sizes // (100 + least))
+                    rare = order[np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < kept[owner]]
+                    columns = [some.column("node"), pa.array(sizes), lists(np.minimum(counts, 32767).astype(np.int16), np.full(rows, parts))]
+                    columns += [*map(pa.array, parities), pa.array(few), lists(hashes[rare].view(np.int64), np.minimum(kept, sizes))]
+                    yield pa.RecordBatch.from_arrays(columns, ["node", "size", "profile", *PARITIES, "few", "rare"])
+
+    parities = ", ".join(f"{p} long" for p in PARITIES)
+    return texts.mapInArrow(describe, f"node long, size long, profile array<smallint>, {parities}, few long, rare array<long>")
+
+
+def _apart(least: int) -> str:
+    """SQL condition that the parities of sets a and b leave them a chance to be similar."""
+    differ = " + ".join(f"bit_count(a.{p} ^ b.{p})" for p in PARITIES)
+    return f"100 * least(a.size, b.size) >= {least} * greatest(a.size, b.size) and ({differ}) * {100 + least} <= (a.size + b.size) * {100 - least}"
+
+
+def _similar(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, width: int, least: int) -> DataFrame:
+    """The pairs (hub, node) that are similar, decided on whole sets where profiles leave it open."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,51 +195,37 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, least: int, common:
                     tagged = mix(both + of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                     _, first, times = np.unique(tagged, return_index=True, return_counts=True)
                     shared, union = np.bincount(of[first[times == 2]], minlength=rows), np.bincount(of[first], minlength=rows)
-                    new = first[(times == 1) & (first >= len(hub))]
-                    new = new[np.lexsort((both[new], _times(both[new], common), of[new]))]
-                    count = np.bincount(of[new], minlength=rows)
-                    sizes = np.bincount(own_of, minlength=rows)
-                    needed = np.maximum(1, -(-least * sizes // 100) - shared)
-                    few = count + 1 - np.maximum(1, -(-2 * least * sizes // (100 + least)) - shared)
-                    rank = np.arange(len(new)) - np.repeat(np.cumsum(count) - count, count)
-                    new = new[rank < (count - needed + 1)[of[new]]]
-                    bounds = np.concatenate([[0], np.cumsum(np.bincount(of[new], minlength=rows))]).astype(np.int32)
-                    extra = pa.ListArray.from_arrays(pa.array(bounds), pa.array(both[new].view(np.int64)))
-                    linked = pa.array(100 * shared >= least * union)
-                    columns = [part.column("hub"), part.column("node"), part.column("size"), linked, pa.array(few), extra]
-                    yield pa.RecordBatch.from_arrays(columns, ["hub", "node", "size", "linked", "few", "extra"])
+                    yield part.select(["hub", "node"]).filter(pa.array(100 * shared >= least * union))
 
+    short = profiles.select("node", "size", "profile", *PARITIES)
+    found = pairs.join(short.alias("b"), "node").join(short.withColumnRenamed("node", "hub").alias("a"), "hub")
+    differ = F.expr("aggregate(zip_with(a.profile, b.profile, (x, y) -> abs(x - y)), 0, (n, d) -> n + d)")
+    close = found.where(_apart(least)).where(differ * (100 + least) <= F.expr("a.size + b.size") * (100 - least)).select("hub", "node")
     hubs = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
-    found = pairs.join(texts, "node").join(hubs, "hub").select("hub", "node", "size", "text", "hub_text")
-    return found.mapInArrow(decide, "hub long, node long, size int, linked boolean, few long, extra array<long>")
+    return close.join(texts, "node").join(hubs, "hub").select("hub", "node", "text", "hub_text").mapInArrow(decide, "hub long, node long")
 
 
 def _hub_pairs(rows: DataFrame) -> DataFrame:
     """Pair every node with the smallest node that shares one of its keys."""
     hub = F.min(F.struct("size", "node")).over(Window.partitionBy("key"))["node"]
-    return rows.withColumn("hub", hub).where("hub != node").select("hub", "node", "size").distinct()
+    return rows.withColumn("hub", hub).where("hub != node").select("hub", "node").distinct()
 
 
-def _open_pairs(compared: DataFrame, roots: DataFrame, profiles: DataFrame, least: int) -> DataFrame:
-    """Pairs that hubs may have missed: in different groups, with a shingle in common that their hub lacks."""
-    extra = compared.select("hub", "node", "size", "few", F.posexplode("extra").alias("rank", "shingle"))
+def _open_pairs(pairs: DataFrame, linked: DataFrame, profiles: DataFrame, least: int) -> DataFrame:
+    """Pairs that hubs may have missed: beside a node unlike its hub, in different groups, with a rare shingle in common."""
+    decided = pairs.join(linked.withColumn("linked", F.lit(1)), ["hub", "node"], "left")
+    mixed = decided.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.count("linked").alias("k")).where("n > 1 and k < n")
+    nodes = pairs.join(mixed, "hub", "left_semi").select("node").distinct()
+    rare = profiles.join(nodes, "node", "left_semi").select("node", "few", F.posexplode("rare").alias("rank", "key"))
     same = Window.partitionBy("key")
-    keyed = extra.select(F.xxhash64("hub", "shingle").alias("key"), "node", "size", (F.col("rank") < F.col("few")).alias("early"))
-    shared = keyed.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-    met = store(shared.withColumn("any", F.max("early").over(same)).where("low < high and any").select(keyed.columns), "near-extra")
-    unsettled = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    unsettled = unsettled.join(profiles.select("node", *PARITIES), "node")
-    apart = " + ".join(f"bit_count(a.{p} ^ b.{p})" for p in PARITIES)
-    near = F.expr(
-        "a.key = b.key and a.root != b.root and struct(a.size, a.node) < struct(b.size, b.node) "
-        f"and 100 * a.size >= {least} * b.size and ({apart}) * {100 + least} <= (a.size + b.size) * {100 - least}"
-    )
-    pairs = unsettled.where("early").alias("a").join(unsettled.alias("b"), near)
-    pairs = pairs.select(F.col("a.node").alias("hub"), F.col("a.size").alias("hub_size"), "b.node", "b.size").distinct()
-    hubs = profiles.select(F.col("node").alias("hub"), F.col("profile").alias("hub_profile"))
-    differ = F.expr("aggregate(zip_with(profile, hub_profile, (a, b) -> abs(a - b)), 0, (n, d) -> n + d)")
-    close = differ * (100 + least) <= (F.col("size") + F.col("hub_size")) * (100 - least)
-    return pairs.join(profiles.select("node", "profile"), "node").join(hubs, "hub").where(close).select("hub", "node", "size")
+    keyed = rare.select("key", "node", (F.col("rank") < F.col("few")).alias("early"))
+    shared = keyed.withColumn("n", F.count(F.lit(1)).over(same)).withColumn("any", F.max("early").over(same))
+    met = store(shared.where("n > 1 and any").select("key", "node", "early"), "near-rare")
+    roots = connected_components(linked.select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    known = profiles.select("node", "size", *PARITIES).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    met = met.join(known, "node")
+    near = F.expr(f"a.key = b.key and a.root != b.root and struct(a.size, a.node) < struct(b.size, b.node) and {_apart(least)}")
+    return met.where("early").alias("a").join(met.alias("b"), near).select(F.col("a.node").alias("hub"), "b.node").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, least: int = 80) -> DataFrame:
@@ -265,11 +265,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, least: int = 80) -> D
     pairs = store(_hub_pairs(docs.mapInArrow(keys, "key long, node long, size int")), "near-pairs")
     suspects = classes.join(pairs.select("node").union(pairs.select("hub")).distinct(), "node", "left_semi")
     texts = store(docs.join(suspects, "doc_id").select("node", "text").dropDuplicates(["node"]), "near-texts")
-    common, profiles = _common_shingles(texts, width), store(_profiles(texts, width), "near-profiles")
-    compared = store(_compare(pairs, texts, width, least, common), "near-compared")
-    links = compared.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    missed = store(_compare(_open_pairs(compared, connected_components(links), profiles, least), texts, width, least, common), "near-missed")
-    links = links.union(missed.where("linked").select("hub", "node"))
+    profiles = store(_profiles(texts, width, least, _common_shingles(texts, width)), "near-profiles")
+    linked = store(_similar(pairs, profiles, texts, width, least), "near-linked")
+    missed = store(_similar(_open_pairs(pairs, linked, profiles, least), profiles, texts, width, least), "near-missed")
+    links = linked.union(missed).select(F.col("hub").alias("a"), F.col("node").alias("b"))
     roots = classes.select("node").join(connected_components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     grouped = classes.join(roots, "node")
     least_doc = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
