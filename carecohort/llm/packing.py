@@ -27,7 +27,7 @@ from carecohort.llm.words import hash_ranges, text_chunks
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-CACHED_WORDS = 1_500_000  # about 150 bytes each
+CACHED_WORDS = 750_000  # about 150 bytes each
 CHUNK_BYTES = 4 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
