@@ -108,3 +108,37 @@ def correlation_findings(ranked: DataFrame, top: int = 8, other_threshold: float
         F.when(F.col("r") > 0, "positive").otherwise("negative").alias("direction"),
     )
     return out.where(F.col("finding").isNotNull())
+
+
+NUMBER_MEASURES = ["Age", "Total_Visits", "Total_Days_Supplied", "Prescription_Count"]
+ATTRIBUTES = ["Gender", "Disease_Type", "Insurance_Type", "Region", "Diagnosis_Stage"]
+
+
+def adherence_correlates(df: DataFrame) -> DataFrame:
+    """Correlation with MPR of each patient measure and of having each attribute value, over rows with an age and MPR.
+
+    A value's correlation follows from its row count and MPR sum, so rows are reduced to one per value.  Measures and
+    values that do not vary are left out.
+    """
+    rows = df.where(F.col("Age").isNotNull() & F.col("MPR").isNotNull())
+    filled = correlation_features(rows, [*NUMBER_MEASURES, "MPR"])
+    varies = {c: F.min(c) < F.max(c) for c in [*NUMBER_MEASURES, "MPR"]}
+    one = filled.agg(*[F.when(varies[c] & varies["MPR"], _r(c, "MPR")).alias(c) for c in NUMBER_MEASURES])
+    known = rows.agg(*[F.count(c).alias(c) for c in NUMBER_MEASURES])
+    entries = ", ".join(f"'{c}', {c}" for c in NUMBER_MEASURES)
+    measures = one.selectExpr(f"stack({len(NUMBER_MEASURES)}, {entries}) AS (column_name, r)").join(
+        known.selectExpr(f"stack({len(NUMBER_MEASURES)}, {entries}) AS (column_name, rows)"), "column_name"
+    ).select("column_name", F.lit("").alias("value"), "rows", "r")
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in ATTRIBUTES])
+    counts = rows.select("MPR", F.inline(pairs)).where("value is not null").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("MPR").alias("total")
+    )
+    whole = rows.agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.avg("MPR").alias("mean"), F.var_pop("MPR").alias("var"), varies["MPR"].alias("varies"))
+    ).scalar()
+    counts = counts.withColumn("all", whole).where("all.varies and rows < all.n")
+    r = F.expr("(total - rows * all.mean) / sqrt(all.var * rows * (all.n - rows))")
+    both = measures.union(counts.select("column_name", "value", "rows", r.alias("r"))).where("r is not null")
+    size = F.abs("r")
+    return both.withColumn("strength", F.when(size > 0.7, "Strong").when(size > 0.4, "Moderate").otherwise("Weak"))

@@ -211,3 +211,8 @@ OUTLIER_STATS_SQL = sql.over_clean(
     _FENCES,
     _OUTLIER_ROWS,
 )
+
+
+def adherence_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which patient measures and attribute values go with high or low supplied MPR."""
+    return correlation.adherence_correlates(common.clean_patients(spark, data_dir))
