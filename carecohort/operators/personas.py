@@ -84,9 +84,15 @@ def fit_best_kmeans(data: DataFrame, k: int, seed: int = 42, n_init: int = 10, m
 
 
 def persona_clusters(df: DataFrame, k: int = 3, seed: int = 42, n_init: int = 10, partition_rows: int = 50_000) -> DataFrame:
-    """One row per input row: Patient_ID, Age, MPR (unimputed), Cluster and its description."""
+    """One row per input row: Patient_ID, Age, MPR (unimputed), Cluster and its description.
+
+    A table without Age or MPR is grouped by its other features; the missing column is null in the result.
+    """
     if not 2 <= k <= 8:
         raise ValueError("k must be between 2 and 8")
+    for c in ("Age", "MPR"):
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("double"))
     rows = df.count()
     if rows == 0:
         return df.sparkSession.createDataFrame(

@@ -355,3 +355,39 @@ def schema_recommendation(raw: DataFrame) -> DataFrame:
         .orderBy("_order")
         .drop("_order")
     )
+
+
+def narrow_types(raw: DataFrame) -> DataFrame:
+    """Cast every column to its recommended type; ``category`` columns stay text."""
+    found = {r["column_name"]: r["recommended_type"] for r in schema_recommendation(raw).collect()}
+    types = {c: found.get(c, t).replace("category", "string") for c, t in raw.dtypes}
+    return raw.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
+
+
+def column_figures(df: DataFrame) -> DataFrame:
+    """Per column: its type, non-null cells, distinct values, and the range of whole numbers.
+
+    One shuffle by (column, value) yields all figures; a table without rows has zero counts.
+    """
+    cells = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        whole = c.cast("bigint") if isinstance(f.dataType, T.IntegralType) else F.lit(None).cast("bigint")
+        text = c + F.lit(0.0) if isinstance(f.dataType, T.FractionalType) else c  # -0.0 and 0.0 are one value
+        cells.append(F.struct(F.lit(f.name).alias("column_name"), text.cast("string").alias("t"), whole.alias("x")))
+    values = df.select(F.explode(F.array(*cells)).alias("_p")).select("_p.*").where(F.col("t").isNotNull())
+    figures = (
+        values.groupBy("column_name", "t", "x")
+        .agg(F.count(F.lit(1)).alias("k"))
+        .groupBy("column_name")
+        .agg(F.sum("k").alias("k"), F.count(F.lit(1)).alias("d"), F.min("x").alias("min_value"), F.max("x").alias("max_value"))
+    )
+    columns = df.sparkSession.createDataFrame(df.dtypes, "column_name string, stored_type string")
+    return columns.join(figures, "column_name", "left").select(
+        "column_name",
+        "stored_type",
+        F.coalesce("k", F.lit(0)).cast("bigint").alias("non_null"),
+        F.coalesce("d", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "min_value",
+        "max_value",
+    )

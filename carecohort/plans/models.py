@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carecohort.operators import features, personas, risk
 from carecohort.plans import common
 from carecohort.plans import sql_common as sql
+from carecohort.session import new_output_dir
+from carecohort.sources import tables
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,16 @@ def persona_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return personas.persona_clusters(common.clean_patients(spark, data_dir), k=3)
 
 
+def fill_personas(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Personas of patients whose table has no MPR: it is taken from their fills.
+
+    The joined table is written first, since clustering reads it many times.
+    """
+    attributes = common.patient_attributes(spark, data_dir).select("Patient_ID", "Age", *personas.CATEGORY_COLUMNS)
+    known = attributes.join(common.patient_mpr(spark, data_dir).select("Patient_ID", "MPR"), "Patient_ID", "left")
+    return personas.persona_clusters(tables.write_and_reload(spark, known, new_output_dir(spark, "fill_personas")), k)
+
+
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return personas.cluster_summary(persona_clusters(spark, data_dir))
 

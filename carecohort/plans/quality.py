@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from carecohort.operators import quality, sampling
 from carecohort.plans import common
 from carecohort.plans import sql_common as sql
+from carecohort.session import new_output_dir
+from carecohort.sources import tables
 
 
 def schema_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_recommendation(common.raw_patients(spark, data_dir))
 
 
+def narrow_patient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw patient table in its recommended types; returns the figures of the written columns."""
+    narrow = quality.narrow_types(common.raw_patients(spark, data_dir))
+    return quality.column_figures(tables.write_and_reload(spark, narrow, new_output_dir(spark, "narrow_patients")))
+
+
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_by_column(common.raw_patients(spark, data_dir))
 
@@ -93,6 +101,18 @@ SCHEMA_RECOMMENDATION_SQL = "SELECT column_name, current_type, recommended_type
     for i, (c, t) in enumerate(_RAW_COLUMNS)
 ) + ") ORDER BY pos"
 
+NARROW_PATIENT_TABLE_SQL = (
+    f"""SELECT column_name, replace(recommended_type, 'category', 'string') AS stored_type, f.* EXCLUDE (name)
+    FROM ({SCHEMA_RECOMMENDATION_SQL}) JOIN ("""
+    + " UNION ALL ".join(
+        f"""SELECT '{c}' AS name, count({c}) AS non_null, count(DISTINCT {c}) AS distinct_values,
+        {f"min({c})" if t == "bigint" else "CAST(NULL AS BIGINT)"} AS min_value,
+        {f"max({c})" if t == "bigint" else "CAST(NULL AS BIGINT)"} AS max_value FROM patient_records"""
+        for c, t in _RAW_COLUMNS
+    )
+    + ") f ON f.name = column_name"
+)
+
 MISSING_BY_COLUMN_SQL = "SELECT column_name, missing_count, missing_pct FROM (" + " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count_if({_missing(c, t)}) AS missing_count,
         100 * count_if({_missing(c, t)}) / count(*) AS missing_pct FROM patient_records"""

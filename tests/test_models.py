@@ -36,6 +36,14 @@ def test_personas_recover_planted_groups(spark):
     assert len(ex) == 30 and all(r["example_rank"] <= 10 for r in ex)
 
 
+@pytest.mark.parametrize("column", ["Age", "MPR"])
+def test_personas_without_a_measure_use_the_others(spark, column):
+    rows = [{"Patient_ID": f"{g}{i}", "Age": str(age), "MPR": mpr, "Gender": g} for g, age, mpr in [("F", 30, 90.0), ("M", 70, 40.0)] for i in range(5)]
+    got = personas.persona_clusters(cleaning.clean(raw_patients(spark, rows)).drop(column), k=2, n_init=2).collect()
+    assert len(got) == 10 and all(r[column] is None for r in got)
+    assert len({(r["Patient_ID"][0], r["Cluster"]) for r in got}) == 2
+
+
 def _auc(scored, label_col="label", score_col="risk_score"):
     w = scored.select(F.col(score_col).alias("s"), F.col(label_col).alias("y"))
     ranked = w.withColumn("r", F.expr("rank() OVER (ORDER BY s)") + (F.expr("count(*) OVER (PARTITION BY s)") - 1) / 2)
@@ -100,7 +108,7 @@ def test_approx_monthly_patients_within_tolerance(spark):
         assert abs(a["patients_approx"] - r["patients"]) <= tol
 
 
-@pytest.mark.parametrize("job", ["persona_clusters", "cluster_summary", "cluster_examples", "forest_risk", "adherence_risk"])
+@pytest.mark.parametrize("job", ["persona_clusters", "fill_personas", "cluster_summary", "cluster_examples", "forest_risk", "adherence_risk"])
 def test_model_jobs_run_on_small_tables(spark, job):
     from carecohort.plans import models
 

@@ -211,3 +211,18 @@ def test_resolve_mpr_derives_from_fill_grain_tables(spark):
     assert (row["MPR"], row["Prescription_Count"], row["mpr_source"]) == (70.0, 4, "supplied")
     attached = {r["Patient_ID"]: r["Derived_MPR"] for r in adherence.attach_mpr(supplied, adherence.resolve_mpr(grain)).collect()}
     assert attached["a"] == pytest.approx(20 / 31 * 100)
+
+
+def test_narrow_types_keep_every_value(spark):
+    from carecohort.operators import quality
+
+    rows = [("a", 5, 0.0, 3_000_000_000), ("a", None, -0.0, 1), ("a", -7, float("nan"), 1)]
+    narrow = quality.narrow_types(spark.createDataFrame(rows, "t string, i bigint, d double, big bigint"))
+    assert dict(narrow.dtypes) == {"t": "string", "i": "tinyint", "d": "double", "big": "bigint"}
+    got = {r[0]: tuple(r)[1:] for r in quality.column_figures(narrow).collect()}
+    assert got["t"] == ("string", 3, 1, None, None)
+    assert got["i"] == ("tinyint", 2, 2, -7, 5)
+    assert got["d"] == ("double", 3, 2, None, None)
+    assert got["big"] == ("bigint", 3, 2, 1, 3_000_000_000)
+    empty = quality.narrow_types(spark.createDataFrame([], "t string, i bigint"))
+    assert {tuple(r) for r in quality.column_figures(empty).collect()} == {("t", "string", 0, 0, None, None), ("i", "bigint", 0, 0, None, None)}
