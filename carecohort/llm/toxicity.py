@@ -26,13 +26,21 @@ RESULT = "doc_id long, score double, spans array<struct<start:int,length:int>>"
 
 @dataclass
 class ToxicField:
-    """A fitted field: listed words (sorted hashes), their weights, the bias, transitions, and the rate without any."""
+    """A fitted field: listed words (sorted hashes), their weights, the bias, transitions, and the rate without any.
+
+    ``level`` has the constant and the slope that turn the evidence of a document's words into its score.
+    """
 
     words: np.ndarray
     weights: np.ndarray
     bias: float
     moves: np.ndarray
     rate: float
+    level: tuple[float, float] = (-2.0, 4.0)
+
+    def score(self, chance: np.ndarray) -> float:
+        """Probability that a document whose listed words are toxic with these chances is toxic."""
+        return float(1 / (1 + np.exp(-self.level[0] - self.level[1] * evidence(chance))))
 
     def marginals(self, places: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
         """Probability that each listed word, at its place among ``length`` words, is toxic."""
@@ -62,6 +70,22 @@ class ToxicField:
         return found
 
 
+def evidence(chance: np.ndarray) -> float:
+    """How strongly a document's listed words, toxic with these chances, speak together for a toxic document."""
+    return float(np.log1p(-np.log(np.maximum(1 - chance, 1e-9)).sum()))
+
+
+def fit_level(found: np.ndarray, toxic: np.ndarray, decay: float = 0.01, steps: int = 50) -> tuple[float, float]:
+    """Constant and slope of the logistic curve from documents' evidence to their labels, by Newton steps."""
+    inputs, level = np.stack([np.ones(len(found)), found], 1), np.zeros(2)
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-inputs @ level))
+        slope = inputs.T @ (toxic - chance) - decay * level
+        bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + decay * np.eye(2)
+        level += np.clip(np.linalg.solve(bend, slope), -2, 2)
+    return float(level[0]), float(level[1])
+
+
 def _listed(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where listed words stand, and which they are."""
     if not len(words):
@@ -71,24 +95,44 @@ def _listed(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, ids[at]
 
 
-def toxic_words(hashes: np.ndarray, following: np.ndarray, toxic: np.ndarray, least: float = 0.8) -> np.ndarray:
+def toxic_words(hashes: np.ndarray, owner: np.ndarray, toxic_docs: np.ndarray, least: float = 0.8, wrong: float = 0.05) -> np.ndarray:
     """Words that stand almost only in toxic documents.
 
-    Each pair of a word and its successor counts once a class, so passages that many documents share don't make their
-    words look toxic.  Both classes get equal weight; the share is lowered for words seen rarely.
+    A document counts for a word if, within its class, it is the first with some word after it and with some word before
+    it; so neither passages that many documents share nor repeats in one document make words look toxic.  A word is listed if at
+    least that share of its documents is toxic and this is no chance: of the words listed, about ``wrong`` at most are
+    expected to be as common in clean documents.  So a few toxic documents suffice.
     """
-    shares = []
-    for label in (True, False):
-        pairs = np.unique(np.stack([hashes[toxic == label], following[toxic == label]], 1), axis=0)
-        shares.append((*np.unique(pairs[:, 0], return_counts=True), max(1, len(pairs))))
-    (words, n1, all1), (others, n0, all0) = shares
-    if not len(words):
-        return words
-    clean = np.zeros(len(words))
-    if len(others):
-        at = np.minimum(np.searchsorted(others, words), len(others) - 1)
-        clean = np.where(others[at] == words, n0[at], 0) * (all1 / all0)
-    return words[n1 / (n1 + clean + 4) >= least]
+    order = np.lexsort((owner, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(owner[order]) != 0)
+    held = np.empty(len(order), np.int64)
+    held[order] = np.cumsum(new) - 1
+    word, doc = hashes[order[new]], owner[order[new]]
+    counted = np.ones(len(word), bool)
+    for beside in (np.roll(hashes, -1), np.roll(hashes, 1)):
+        order = np.lexsort((owner, toxic_docs[owner], beside, hashes))
+        first = np.ones(len(order), bool)
+        first[1:] = (np.diff(hashes[order]) != 0) | (np.diff(beside[order]) != 0) | np.diff(toxic_docs[owner[order]])
+        varied = np.zeros(len(word), bool)
+        varied[held[order[first]]] = True
+        counted &= varied
+    words, which = np.unique(word[counted], return_inverse=True)
+    n = np.bincount(which)
+    n1 = np.bincount(which, toxic_docs[doc[counted]])
+    base = toxic_docs.mean()
+    if base in (0, 1):
+        return words[:0]
+    words, n, n1 = words[n > 1], n[n > 1], n1[n > 1]
+    share = n1 / n
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(n1 > 0, n1 * np.log(share / base), 0) + np.where(n1 < n, (n - n1) * np.log((1 - share) / (1 - base)), 0)
+    chance = np.where(share > base, np.exp(-gain), 1.0)  # at least that of so many toxic documents among n
+    ranked = np.sort(chance)
+    passed = np.flatnonzero(ranked <= wrong * np.arange(1, len(ranked) + 1) / max(1, len(ranked)))
+    if not len(passed):
+        return words[:0]
+    return words[(chance <= ranked[passed[-1]]) & (share >= least)]
 
 
 def fit_field(ids: np.ndarray, labels: np.ndarray, n_words: int, steps: int = 120, decay: float = 1e-3) -> tuple[np.ndarray, float, np.ndarray]:
@@ -137,7 +181,7 @@ def train(sample: pa.Table, max_windows: int = 6000) -> ToxicField:
     counts = np.concatenate([np.zeros(0, np.int64), *(p.counts for p in parts)])
     owner = np.repeat(np.arange(len(counts)), counts)
     toxic = toxic_docs[owner]
-    words = toxic_words(hashes, np.roll(hashes, -1), toxic) if toxic_docs.any() and len(hashes) else none
+    words = toxic_words(hashes, owner, toxic_docs) if toxic_docs.any() and len(hashes) else none
     at, ids = _listed(hashes, words)
     marked = np.zeros(len(counts), bool)
     marked[owner[at]] = True
@@ -152,14 +196,20 @@ def train(sample: pa.Table, max_windows: int = 6000) -> ToxicField:
     starts = np.clip(centres - rng.integers(0, WINDOW, len(centres)), 0, len(hashes) - WINDOW)
     places = starts[:, None] + np.arange(WINDOW)
     weights, bias, moves = fit_field(all_ids[places], labels[places], len(words))
-    return ToxicField(words, weights, bias, moves, rate)
+    field = ToxicField(words, weights, bias, moves, rate)
+    found, first, holder = np.zeros(len(counts)), np.cumsum(counts) - counts, owner[at]
+    for doc in np.flatnonzero(marked):
+        own = slice(*np.searchsorted(holder, [doc, doc + 1]))
+        found[doc] = evidence(field.marginals(at[own] - first[doc], ids[own], int(counts[doc])))
+    field.level = fit_level(found, toxic_docs)
+    return field
 
 
 def score_texts(docs: DataFrame, field: ToxicField) -> DataFrame:
     """Score every whole text: doc_id, score, and the character offsets of toxic words as spans.
 
-    The score is the chance that at least one word is toxic, or that the document is although no word shows it.
-    Null and empty texts get that last chance alone.
+    The score is the chance that the document is toxic, given how many of its words are likely to be; a single word that
+    clean documents also hold now and then is not enough.  Texts without a listed word get the rate of toxic ones among such.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +225,7 @@ def score_texts(docs: DataFrame, field: ToxicField) -> DataFrame:
                 for doc in np.unique(owner):
                     own = slice(*np.searchsorted(owner, [doc, doc + 1]))
                     chance = field.marginals(at[own] - first[doc], ids[own], int(words.counts[doc]))
-                    scores[doc] = 1 - (1 - field.rate) * np.prod(1 - chance)
+                    scores[doc] = field.score(chance)
                     spans[doc] = [{"start": int(s), "length": int(n)} for s, n, p in zip(starts[own], ends[own], chance) if p >= 0.5]
                 yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(scores), pa.array(spans, kind)], ["doc_id", "score", "spans"])
 

@@ -82,6 +82,20 @@ def test_toxic_words_are_found_with_their_offsets(spark, make_docs):
     assert toxicity.score_texts(docs, none).where("score = 0").count() == 305
 
 
+def test_words_of_few_toxic_documents_are_found(spark, make_docs):
+    rng = np.random.default_rng(3)
+    plain = [["".join(chr(97 + int(d)) for d in str(n)) for n in rng.integers(100, 400, 30)] for _ in range(400)]
+    insults = {k: "Zorgface" if k % 10 == 0 else "Grumpföt" for k in range(400) if k % 10 == 0 or k % 40 == 5}
+    for k, word in insults.items():  # invented insults, one of them in ten documents only, stand for toxic language
+        plain[k][k % 29] = word
+    for k in range(1, 400, 50):  # a passage that many toxic documents share doesn't make its words toxic
+        plain[k][:3], insults[k] = ["shared", "harmless", "passage"], ""
+    docs = make_docs([(k, " ".join(w)) for k, w in enumerate(plain)] + [(1000, "shared harmless passage")])
+    labels = spark.createDataFrame([(k, int(k in insults)) for k in range(400)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_texts(docs, toxicity.toxicity_model(docs, labels)).collect()}
+    assert {k for k, score in scores.items() if score >= 0.5} == {k for k, word in insults.items() if word}
+
+
 def test_edited_items_are_found(spark, make_docs):
     item = "which of these seven rivers crosses the old border twice before it reaches the northern salt lake near Verlund"
     items = spark.createDataFrame([(1, item), (2, None), (3, "ab cd"), (4, "")], "item_id long, text string")
