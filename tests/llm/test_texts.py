@@ -125,6 +125,27 @@ def test_licences_with_changes(make_docs):
     assert got[0][3:] == (5, len(notice)) and got[2][2] == pytest.approx(11 / 12)
 
 
+def test_licences_are_told_apart(make_docs):
+    notices = {
+        "Released under the BSD License.": "BSD",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "released under the terms of the Mozilla Public License, version 2.0": "MPL-2.0",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "Released under the Fernmoor License.": None,  # made up for the test
+        license_scan.TEXTS["BSD-3-Clause"][0].translate({123: None, 125: None}): "BSD-3-Clause",
+        license_scan.TEXTS["ISC"][0].translate({123: None, 125: None}): "ISC",
+    }
+    docs = make_docs([(k, f"Some words. {text} More words.") for k, text in enumerate(notices)])
+    docs = docs.union(make_docs([(50, "This is it. Licensed under CC BY 4.0. Licensed under CC BY 4.0.")]))
+    found = license_scan.scan_licenses(docs).collect()
+    assert sorted((r["start"], r["length"]) for r in found if r["doc_id"] == 50) == [(12, 25), (38, 25)]
+    got = sorted((r["doc_id"], r["license"]) for r in found if r["doc_id"] != 50)
+    assert got == [(k, name) for k, name in enumerate(notices.values()) if name]
+
+
 def test_patience_alignment_recurses_into_gaps():
     assert license_scan.align([1, 2, 9, 3, 4, 3, 5], [1, 2, 3, 4, 7, 3, 5]) == [(0, 0), (1, 1), (3, 2), (4, 3), (5, 5), (6, 6)]
 
