@@ -152,8 +152,11 @@ def write_records(pages: DataFrame, folder: str, least_bytes: int = 0, captured:
     return store(marked.mapInArrow(write, CAPTURE), "captures")
 
 
-def write_index(captures: DataFrame, folder: str) -> Archive:
-    """Write the captures as sorted, compressed blocks, each index file with a directory of its blocks."""
+def write_index(captures: DataFrame, folder: str, files: int | None = None) -> Archive:
+    """Write the captures as sorted, compressed blocks, each index file with a directory of its blocks.
+
+    Spark chooses how many index files there are unless ``files`` does.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, out, lines, directory, keys = f"index/{uuid.uuid4().hex}", None, [], [], []
@@ -185,7 +188,8 @@ def write_index(captures: DataFrame, folder: str) -> Archive:
         yield pa.record_batch({"name": [name], "first": [first], "last": [last]})
 
     # The page is part of the order, so an address with very many captures is spread over index files.
-    ordered = captures.repartitionByRange("key", "page_id", "file", "offset").sortWithinPartitions("key", "page_id", "file", "offset")
+    order = ["key", "page_id", "file", "offset"]
+    ordered = captures.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order)
     parts = store(ordered.mapInArrow(write, "name string, first string, last string"), "index-files")
     # One row an index file, however many captures there are.
     return Archive(folder, sorted((tuple(p) for p in parts.collect()), key=lambda p: (p[1].encode(), p[2].encode())))
