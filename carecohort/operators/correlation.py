@@ -11,7 +11,9 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from carecohort.functions.parsing import lenient_double
 from carecohort.schema import NUMERIC_COLUMNS
 
 CORE_PAIRS = {
@@ -51,11 +53,28 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     return long.select("col_x", "col_y", n.alias("n"), F.when(n >= 2, F.col("r").cast("double")).alias("r"))
 
 
+def _number(df: DataFrame, column: str) -> Column:
+    """A column's values as doubles: text that reads as a number counts, and true is 1."""
+    kind = df.schema[column].dataType
+    return F.col(column).cast("double") if isinstance(kind, T.BooleanType) else lenient_double(F.col(column), kind)
+
+
+def measurable_columns(df: DataFrame) -> list[str]:
+    """Columns that correlations can use: numbers, booleans, and text of which any value reads as a number."""
+    kinds = (T.NumericType, T.BooleanType, T.StringType)
+    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, kinds)]
+    found = df.agg(*[F.count(_number(df, c)).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
+    return [c for c, n in zip(cols, found) if n]
+
+
 def correlation_features(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Rows with a valid age and MPR, other nulls filled with the column median over those rows."""
+    """Rows with a valid age and MPR, other nulls filled with the column median over those rows.
+
+    ``columns`` may name boolean and text columns too, for example all :func:`measurable_columns`.
+    """
     cols = [c for c in (columns or NUMERIC_COLUMNS) if c in df.columns]
-    rows = df.where(F.col("Age").between(0, 120) & F.col("MPR").between(0, 100)).select(
-        *[F.col(c).cast("double").alias(c) for c in cols]
+    rows = df.where(_number(df, "Age").between(0, 120) & _number(df, "MPR").between(0, 100)).select(
+        *[_number(df, c).alias(c) for c in cols]
     )
     meds = rows.agg(*[F.median(c).alias(c) for c in cols])
     return rows.select(*[F.coalesce(F.col(c), meds.select(c).scalar()).alias(c) for c in cols])

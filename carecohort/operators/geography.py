@@ -39,11 +39,10 @@ def region_distribution(df: DataFrame) -> DataFrame:
 def region_adherence(df: DataFrame, top: int = 15) -> DataFrame:
     """Mean and median MPR per region, performance label and top-15 marker by mean.
 
-    Means are taken in decimal, so regions with equal means tie exactly and
-    the rank falls back to the region name.
+    Regions rank by their rounded means, so those shown with equal means tie
+    and the rank falls back to the region name.
     """
     r = df.rollup("Region").agg(
-        F.avg(F.col("MPR").cast("decimal(38,10)")).alias("m"),
         rounded_mean(F.col("MPR"), 1).alias("m1"),
         F.median("MPR").alias("med"),
         F.count("MPR").alias("mpr_count"),
@@ -59,10 +58,8 @@ def region_adherence(df: DataFrame, top: int = 15) -> DataFrame:
         .when(mean_r < 70, "needs_improvement")
         .otherwise("average")
     )
-    has = F.col("m").isNotNull()
-    rank = F.when(
-        has, F.row_number().over(Window.partitionBy(has).orderBy(F.col("m").desc(), F.col("Region").asc()))
-    )
+    has = mean_r.isNotNull()
+    rank = F.when(has, F.row_number().over(Window.partitionBy(has).orderBy(mean_r.desc(), F.col("Region").asc())))
     return r.select(
         "Region",
         mean_r.alias("mean_mpr"),

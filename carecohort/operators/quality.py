@@ -68,8 +68,15 @@ def _type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
+def _for_every_column(df: DataFrame, figures: DataFrame) -> DataFrame:
+    """Figures per column name ``c`` beside each column's name, type and place; null where a table has no rows."""
+    columns = [(i, f.name, _type_name(f.dataType)) for i, f in enumerate(df.schema.fields)]
+    listed = df.sparkSession.createDataFrame(columns, "_order int, column_name string, data_type string")
+    return listed.join(figures, F.col("column_name") == F.col("c"), "left")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: type, nulls, distinct non-null values and the mode as text.
+    """Per column: type, nulls, distinct non-null values and the mode as text; a table without rows has zero counts.
 
     All columns are unpivoted once to ``(column, text, number)``; one grouping
     by column and value gives every figure.  Mode ties go to the smallest
@@ -90,17 +97,15 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.count(F.when(F.col("t").isNotNull(), F.lit(1))).alias("distinct_count"),
         F.min(F.when(F.col("t").isNotNull(), F.struct((-F.col("k")).alias("nk"), F.col("x"), F.col("t")))).alias("_m"),
     )
-    types = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(_type_name(f.dataType)))])
-    order = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(f.name), F.lit(i))])
-    return per_col.select(
-        F.col("c").alias("column_name"),
-        types[F.col("c")].alias("data_type"),
-        F.col("null_count").cast("bigint"),
+    return _for_every_column(df, per_col).select(
+        "column_name",
+        "data_type",
+        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
         F.try_divide(100 * F.col("null_count"), F.col("rows")).alias("null_pct"),
-        F.col("distinct_count").cast("bigint"),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
         F.try_divide(100 * F.col("distinct_count"), F.col("rows")).alias("distinct_pct"),
         F.coalesce(F.col("_m.t"), F.lit("N/A")).alias("mode"),
-        order[F.col("c")].alias("_order"),
+        "_order",
     ).orderBy("_order").drop("_order")
 
 
@@ -316,8 +321,9 @@ def schema_recommendation(raw: DataFrame) -> DataFrame:
 
     Integers get the smallest signed type whose bounds strictly contain the
     column's range; text gets ``category`` when distinct values (null
-    counting as one) are under half the rows.  All columns are unpivoted once
-    and grouped by (column, value), so one shuffle yields every figure.
+    counting as one) are under half the rows; without rows, types stay.  All
+    columns are unpivoted once and grouped by (column, value), so one shuffle
+    yields every figure.
     """
     fields = raw.schema.fields
     parts = []
@@ -333,9 +339,7 @@ def schema_recommendation(raw: DataFrame) -> DataFrame:
         F.min("x").alias("lo"),
         F.max("x").alias("hi"),
     )
-    types = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
-    order = F.create_map(*[x for i, f in enumerate(fields) for x in (F.lit(f.name), F.lit(i))])
-    current = types[F.col("c")]
+    current = F.col("data_type")
     lo, hi = F.col("lo"), F.col("hi")
     narrow = (
         F.when(lo.isNull(), "bigint")
@@ -346,12 +350,10 @@ def schema_recommendation(raw: DataFrame) -> DataFrame:
     )
     is_int = current.isin("tinyint", "smallint", "int", "bigint")
     cat = F.when(F.try_divide(F.col("distinct_with_null"), F.col("rows")) < 0.5, "category").otherwise("string")
-    rec = F.when(is_int, narrow).when(current == "string", cat).otherwise(current)
+    rec = F.when(F.col("rows").isNull(), current).when(is_int, narrow).when(current == "string", cat).otherwise(current)
     return (
-        per_col.select(
-            F.col("c").alias("column_name"), current.alias("current_type"), rec.alias("recommended_type"),
-            order[F.col("c")].alias("_order"),
-        )
+        _for_every_column(raw, per_col)
+        .select("column_name", current.alias("current_type"), rec.alias("recommended_type"), "_order")
         .orderBy("_order")
         .drop("_order")
     )

@@ -49,12 +49,11 @@ REGION_ADHERENCE_SQL = sql.over_clean(
       (SELECT {sql.rounded_mean_sql('MPR')} FROM clean_patients) AS overall_mean_mpr,
       CASE WHEN mpr_count = 0 THEN NULL WHEN m1 >= 80 THEN 'high_performing'
            WHEN m1 < 70 THEN 'needs_improvement' ELSE 'average' END AS performance,
-      CASE WHEN m IS NOT NULL THEN CAST(row_number() OVER (PARTITION BY m IS NULL ORDER BY m DESC, Region) AS INTEGER) END
+      CASE WHEN m1 IS NOT NULL THEN CAST(row_number() OVER (PARTITION BY m1 IS NULL ORDER BY m1 DESC, Region) AS INTEGER) END
         AS top_rank,
-      coalesce(CASE WHEN m IS NOT NULL THEN row_number() OVER (PARTITION BY m IS NULL ORDER BY m DESC, Region) <= 15 END,
+      coalesce(CASE WHEN m1 IS NOT NULL THEN row_number() OVER (PARTITION BY m1 IS NULL ORDER BY m1 DESC, Region) <= 15 END,
         false) AS in_top15
-    FROM (SELECT Region, sum(CAST(CAST(MPR AS DECIMAL(38,10)) * 10000000000 AS HUGEINT)) * 100 // count(MPR) AS m,
-        {sql.rounded_mean_sql('MPR')} AS m1, median(MPR) AS med, count(MPR) AS mpr_count
+    FROM (SELECT Region, {sql.rounded_mean_sql('MPR')} AS m1, median(MPR) AS med, count(MPR) AS mpr_count
       FROM clean_patients GROUP BY 1)"""
 )
 
