@@ -156,6 +156,11 @@ def validity_score(df: DataFrame) -> DataFrame:
     )
 
 
+def score_of(rows: Column, completeness: Column, duplicate_pct: Column, validity: Column) -> Column:
+    """The weighted score of a table's completeness, duplicates and validity; 0 without rows."""
+    return F.when(rows == 0, F.lit(0.0)).otherwise(0.6 * completeness + 0.2 * (100 - duplicate_pct) + 0.2 * validity)
+
+
 def quality_score(df: DataFrame) -> DataFrame:
     """0.6 completeness + 0.2 (100 - duplicate %) + 0.2 validity, with a label.
 
@@ -184,9 +189,7 @@ def quality_score(df: DataFrame) -> DataFrame:
         val.alias("validity"),
         rows.alias("_rows"),
     )
-    score = F.when(
-        F.col("_rows") == 0, F.lit(0.0)
-    ).otherwise(0.6 * F.col("completeness") + 0.2 * (100 - F.col("duplicate_pct")) + 0.2 * F.col("validity"))
+    score = score_of(F.col("_rows"), F.col("completeness"), F.col("duplicate_pct"), F.col("validity"))
     scored = scored.withColumn("quality_score", score)
     label = (
         F.when(F.col("quality_score") > 80, "Excellent")
@@ -196,6 +199,16 @@ def quality_score(df: DataFrame) -> DataFrame:
     return scored.select("completeness", "duplicate_pct", "validity", "quality_score", label.alias("quality_label"))
 
 
+def level_of(rows: Column, missing_pct: Column, critical_missing_pct: Column) -> Column:
+    """The grade that goes with a table's shares of missing cells."""
+    return (
+        F.when(rows == 0, "no_data")
+        .when((missing_pct < 5) & (critical_missing_pct < 1), "high_quality")
+        .when((missing_pct < 15) & (critical_missing_pct < 5), "moderate_quality")
+        .otherwise("low_quality")
+    )
+
+
 def quality_level(raw: DataFrame) -> DataFrame:
     """Grade from overall and critical-column missingness (null or NaN)."""
     cols = raw.columns
@@ -210,12 +223,7 @@ def quality_level(raw: DataFrame) -> DataFrame:
         F.when(F.col("rows") > 0, cmp_).alias("critical_missing_pct"),
         F.col("rows"),
     )
-    level = (
-        F.when(F.col("rows") == 0, "no_data")
-        .when((F.col("missing_pct") < 5) & (F.col("critical_missing_pct") < 1), "high_quality")
-        .when((F.col("missing_pct") < 15) & (F.col("critical_missing_pct") < 5), "moderate_quality")
-        .otherwise("low_quality")
-    )
+    level = level_of(F.col("rows"), F.col("missing_pct"), F.col("critical_missing_pct"))
     return out.select("missing_pct", "critical_missing_pct", level.alias("quality_level"))
 
 

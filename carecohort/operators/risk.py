@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,25 +67,26 @@ def risk_training_table(df: DataFrame, attributes: DataFrame) -> DataFrame:
     return j.select("Patient_ID", "MPR", *[c for c in ATTRIBUTE_COLUMNS if c in attrs.columns], label.alias("Non_Adherent"))
 
 
-def forest_risk(
+def fit_forest(
     training: DataFrame, num_trees: int = 100, max_depth: int = 10, seed: int = 42, partition_rows: int = 50_000
-) -> DataFrame:
-    """Random forest on age and category indicators; scores are in-sample probabilities of label 1."""
+) -> PipelineModel:
+    """Train a random forest on age and category indicators; the model holds every step, so it can be saved and applied to new rows.
+
+    A null age becomes the training median.  Null is a category of its own; a value unseen in training sets no indicator.
+    """
     cats = [c for c in FEATURE_CATEGORIES if c in training.columns]
     age_med, rows = training.agg(F.median("Age"), F.count(F.lit(1))).first()
-    data = training.withColumn("_age", F.coalesce(F.col("Age").cast("double"), F.lit(age_med).cast("double")))
-    data = data.withColumn("_age", F.coalesce(F.col("_age"), F.lit(0.0)))
-    for c in cats:
-        data = data.withColumn(f"_s_{c}", F.col(c).cast("string"))
-    stages = []
+    # A sign before each value keeps null apart from every text.
+    texts = [f"coalesce(concat('=', cast({c} AS string)), 'null') AS _s_{c}" for c in cats]
+    numbers = f"coalesce(cast(Age AS double), {age_med or 0.0}D) AS _age"
+    stages = [SQLTransformer(statement=f"SELECT *, {', '.join([numbers, *texts])} FROM __THIS__")]
     for c in cats:
         stages.append(
             StringIndexer(inputCol=f"_s_{c}", outputCol=f"_i_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
         )
     if cats:
-        stages.append(
-            OneHotEncoder(inputCols=[f"_i_{c}" for c in cats], outputCols=[f"_o_{c}" for c in cats], dropLast=False)
-        )
+        # The last category stands for unseen values; dropped, it leaves all indicators at 0.
+        stages.append(OneHotEncoder(inputCols=[f"_i_{c}" for c in cats], outputCols=[f"_o_{c}" for c in cats], dropLast=True))
     stages.append(VectorAssembler(inputCols=["_age", *[f"_o_{c}" for c in cats]], outputCol="_features"))
     stages.append(
         RandomForestClassifier(
@@ -93,20 +94,30 @@ def forest_risk(
             probabilityCol="_prob",
         )
     )
-    # Fix the partitioning and order so the seed reproduces the forest.
-    ordered = data.repartition(max(8, rows // partition_rows), "Patient_ID").sortWithinPartitions("Patient_ID", "MPR", *ATTRIBUTE_COLUMNS[:1])
+    # Fix the partitioning and order so the seed reproduces the forest; whole rows part evenly even if an ID repeats often.
+    columns = ["Age", *cats, "Non_Adherent", "Patient_ID"]
+    ordered = training.select(columns).repartition(max(8, rows // partition_rows), *columns).sortWithinPartitions(*columns)
     ordered.persist()
     try:
-        model = Pipeline(stages=stages).fit(ordered)
+        return Pipeline(stages=stages).fit(ordered)
     finally:
         ordered.unpersist()
-    scored = model.transform(ordered)
+
+
+def score_patients(model: PipelineModel, patients: DataFrame) -> DataFrame:
+    """Add each patient's predicted probability of non-adherence and its tier."""
     score = vector_to_array(F.col("_prob"))[1]
-    return scored.select(
+    scored = model.transform(patients).withColumn("risk_score", score)
+    return scored.select(*patients.columns, "risk_score", risk_category(F.col("risk_score")).alias("risk_category"))
+
+
+def forest_risk(training: DataFrame, num_trees: int = 100, max_depth: int = 10, seed: int = 42) -> DataFrame:
+    """Train the forest and score the same rows: in-sample probabilities of non-adherence."""
+    return score_patients(fit_forest(training, num_trees, max_depth, seed), training).select(
         F.col("Patient_ID").alias("patient_id"),
         F.col("MPR").alias("mpr"),
-        score.alias("risk_score"),
-        risk_category(score).alias("risk_category"),
+        "risk_score",
+        "risk_category",
         F.coalesce(F.col("MPR") >= 80, F.lit(False)).alias("current_adherent"),
     )
 

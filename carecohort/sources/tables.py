@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 PATIENT_RECORDS = "patient_records"
 PRESCRIPTION_FILLS = "prescription_fills"
 UPLOAD_LINES = "upload_lines"
+UPLOAD_WORKBOOKS = "upload_workbooks"
 REGION_COORDS = "region_coords"
 
 
@@ -37,6 +38,11 @@ def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, UPLOAD_LINES)
 
 
+def upload_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded .xlsx patient workbooks, one row per upload."""
+    return read_table(spark, data_dir, UPLOAD_WORKBOOKS)
+
+
 def region_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region name to map coordinates lookup."""
     return read_table(spark, data_dir, REGION_COORDS)

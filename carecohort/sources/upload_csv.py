@@ -9,7 +9,9 @@ leniently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carecohort.functions.parsing import lenient_double, lenient_long
@@ -39,6 +41,27 @@ def _null_tokens(c):
     return F.when(c.isNull() | c.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+def _header_position(name: str) -> Column:
+    """Where ``_hdr`` names a patient column, by its own name or else by another; 0 or null if it doesn't."""
+    pos = F.array_position(F.col("_hdr"), name)
+    for alias in ALIASES.get(name, []):
+        pos = F.when(pos > 0, pos).otherwise(F.array_position(F.col("_hdr"), alias))
+    return pos
+
+
+def typed_columns(text_of: Callable[[str], Column]) -> list[Column]:
+    """The patient columns in their types, from the text that ``text_of`` gives for each; missing-value tokens are null."""
+    out = []
+    for name in PATIENT_COLUMNS:
+        value = _null_tokens(text_of(name))
+        if name in DOUBLE_COLUMNS:
+            value = lenient_double(value)
+        elif name in LONG_COLUMNS:
+            value = lenient_long(value)
+        out.append(value.alias(name))
+    return out
+
+
 def ingest_patient_csv(lines: DataFrame) -> DataFrame:
     """Typed patient rows, one per distinct (file_name, line_no) data line; headers may be of any width."""
     distinct = lines.dropDuplicates(["file_name", "line_no"])
@@ -49,18 +72,17 @@ def ingest_patient_csv(lines: DataFrame) -> DataFrame:
     # measured size is small, and splits a file holding a large share of the
     # lines when it is not.
     joined = data.join(headers, "file_name", "left")
-    out = [F.col("file_name"), F.col("line_no").cast("bigint").alias("line_no")]
-    for name in PATIENT_COLUMNS:
-        pos = F.array_position(F.col("_hdr"), name)
-        for alias in ALIASES.get(name, []):
-            pos = F.when(pos > 0, pos).otherwise(F.array_position(F.col("_hdr"), alias))
-        raw = F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int")))
-        text = _null_tokens(raw)
-        if name in DOUBLE_COLUMNS:
-            value = lenient_double(text)
-        elif name in LONG_COLUMNS:
-            value = lenient_long(text)
-        else:
-            value = text
-        out.append(value.alias(name))
-    return joined.select(*out)
+
+    def field(name: str) -> Column:
+        pos = _header_position(name)
+        return F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int")))
+
+    return joined.select("file_name", F.col("line_no").cast("bigint").alias("line_no"), *typed_columns(field))
+
+
+def csv_headers(lines: DataFrame) -> DataFrame:
+    """Patient columns that each file's header names: file_name, name."""
+    top = lines.where(F.col("line_no") == 0).dropDuplicates(["file_name"])
+    headers = _with_fields(top.select("file_name", "line"), "_hdr", _header_fields(top))
+    named = F.array_compact(F.array(*[F.when(_header_position(c) > 0, F.lit(c)) for c in PATIENT_COLUMNS]))
+    return headers.select("file_name", F.explode(named).alias("name"))
