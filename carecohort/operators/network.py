@@ -15,10 +15,8 @@ DAMPING = 0.85
 ROUNDS_A_WRITE = 4
 
 
-def _links(fills: DataFrame) -> DataFrame:
-    """One row per patient and physician with a fill in common, with each side's share of its fills in the link."""
-    links = fills.groupBy("Patient_ID", "Physician_ID").agg(F.count(F.lit(1)).alias("fills"))
-    # One row a link and side: even a patient with very many fills has no more rows than there are physicians.
+def _with_shares(links: DataFrame) -> DataFrame:
+    """Add to each link which share of its patient's fills, and of its physician's, it stands for."""
     for side in ("Patient_ID", "Physician_ID"):
         totals = links.groupBy(side).agg(F.sum("fills").alias("_all"), F.count(F.lit(1)).alias(f"links_of_{side}"))
         links = links.join(totals, side).withColumn(f"share_of_{side}", F.col("fills") / F.col("_all")).drop("_all")
@@ -35,7 +33,9 @@ def provider_network(fills: DataFrame, error: float = 2e-4) -> DataFrame:
     def keep(df: DataFrame, name: str) -> DataFrame:
         return write_and_reload(spark, df, new_output_dir(spark, name))
 
-    links = keep(_links(fills), "provider_links")
+    # Even a patient with very many fills has no more links than there are physicians.
+    counted = fills.groupBy("Patient_ID", "Physician_ID").agg(F.count(F.lit(1)).alias("fills"))
+    links = keep(_with_shares(keep(counted, "provider_fills")), "provider_links")
     shared = F.count_if(F.col("links_of_Patient_ID") > 1)
     figures = links.groupBy("Physician_ID").agg(F.count(F.lit(1)).alias("patients"), shared.alias("shared_patients"), F.sum("fills").alias("fills"))
     figures = keep(figures, "provider_figures")
@@ -43,16 +43,19 @@ def provider_network(fills: DataFrame, error: float = 2e-4) -> DataFrame:
     if not physicians:
         return figures.withColumn("score", F.lit(None).cast("double"))
     restart = (1 - DAMPING) / (physicians + links.select("Patient_ID").distinct().count())
-    # Links stay parted by patient over all rounds; only physicians' scores move.
-    parted = links.select("Patient_ID", "Physician_ID", "share_of_Patient_ID", "share_of_Physician_ID").repartition("Patient_ID").persist()
+    # Links stay parted and sorted by patient over all rounds; only physicians' scores move.
+    parted = links.select("Patient_ID", "Physician_ID", "share_of_Patient_ID", "share_of_Physician_ID").repartition("Patient_ID")
+    parted = parted.sortWithinPartitions("Patient_ID").persist()
     own = Window.partitionBy("Patient_ID")
 
     def surplus(scores: DataFrame) -> DataFrame:
         """Add what a round from physicians to patients and back would change in each score."""
         patient = restart + DAMPING * F.sum(F.col("score") * F.col("share_of_Physician_ID")).over(own)
-        given = parted.join(scores.select("Physician_ID", "score"), "Physician_ID").withColumn("_patient", patient)
-        back = given.groupBy("Physician_ID").agg((restart + DAMPING * F.sum(F.col("_patient") * F.col("share_of_Patient_ID"))).alias("_new"))
-        return scores.join(back, "Physician_ID").withColumn("surplus", F.col("_new") - F.col("score")).drop("_new")
+        given = parted.join(scores, "Physician_ID").withColumn("_patient", patient)
+        back = restart + DAMPING * F.sum(F.col("_patient") * F.col("share_of_Patient_ID"))
+        # Every link carries its physician's last values along, so a round refers to the one before it only once.
+        rounds = given.groupBy("Physician_ID").agg(F.first("score").alias("score"), F.first("step").alias("step"), back.alias("_new"))
+        return rounds.select("Physician_ID", "score", "step", (F.col("_new") - F.col("score")).alias("surplus"))
 
     # Without restarts, scores would be in proportion to fills: a start close to the solution.
     scores = figures.select("Physician_ID", (F.col("fills") / (2 * all_fills)).alias("score"), F.lit(0.0).alias("step"))
