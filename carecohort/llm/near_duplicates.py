@@ -7,7 +7,8 @@ subset need comparing.  Sizes come in bands, each with its own H.
 An empty subset would bring together sets that share nothing.  It costs most and says least, so it is not indexed;
 instead the next segment also gets its one-deletion neighbourhood (its subset, and its subset less each shingle),
 which allows one difference there.  With k empty segments in common, at most k - 1 of the k segments that follow them
-can hold two differences or more, so one of them still matches.
+can hold two differences or more, so one of them still matches.  Where that match would be of nothing with nothing, it says
+nothing either; sets that may match so are indexed by some single shingles instead, of which similar sets share one.
 
 Sets that share a subset are each compared with the smallest of them, the hub, and not with each other.  That finds most
 groups.  For links that a hub misses, the sets it is unlike and those beside them are compared with each other as well,
@@ -68,8 +69,8 @@ def set_hashes(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     return mix(out)
 
 
-def _segment_keys(hashes: np.ndarray, owner: np.ndarray, band: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of sets, each within one band, and the set each key belongs to."""
+def _segment_keys(hashes: np.ndarray, owner: np.ndarray, band: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Index keys of sets, each within one band, the set each key belongs to, and the sets that lack a key for want of content."""
     base = np.cumsum(segments) - segments
     part = ((mix(hashes) >> np.uint64(32)) * segments[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
     place = base[owner] + part
@@ -79,18 +80,21 @@ def _segment_keys(hashes: np.ndarray, owner: np.ndarray, band: np.ndarray, segme
     sets = np.repeat(np.arange(len(segments)), segments)
     number = np.arange(len(sums)) - base[sets]
     tags = mix((band[sets] * (1 << 32) + number).astype(np.uint64))
-    empty = np.bincount(place, minlength=len(sums)) == 0
-    keys, sets_of = [mix(sums + tags)[~empty]], [sets[~empty]]
+    held = np.bincount(place, minlength=len(sums))
+    empty = held == 0
+    keys, sets_of, bare = [mix(sums + tags)[~empty]], [sets[~empty]], np.zeros(0, np.int64)
     gaps = np.flatnonzero(empty & (segments[sets] > 1))
     if len(gaps):
         follow = base[sets[gaps]] + (number[gaps] + 1) % segments[sets[gaps]]
         after = np.zeros(len(sums), bool)
         after[follow] = True
         near = tags ^ np.uint64(0xD1B54A32D192ED03)
-        less = after[place]
+        less = after[place] & (held[place] > 1)
+        bare = np.unique(sets[follow[held[follow] < 2]])
+        follow = follow[held[follow] > 0]
         keys += [mix(sums[follow] + near[follow]), mix(sums[place[less]] - values[less] + near[place[less]])]
         sets_of += [sets[follow], owner[less]]
-    return np.concatenate(keys), np.concatenate(sets_of)
+    return np.concatenate(keys), np.concatenate(sets_of), bare
 
 
 def index_keys(hashes: np.ndarray, owner: np.ndarray, count: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,14 +102,22 @@ def index_keys(hashes: np.ndarray, owner: np.ndarray, count: int, least: int) ->
     tops, segments = size_bands(least)
     sizes = np.bincount(owner, minlength=count)
     own = np.searchsorted(tops, sizes)
-    keys, sets = _segment_keys(hashes, owner, own, np.where(sizes > 0, segments[own], 0))
+    keys, sets, bare = _segment_keys(hashes, owner, own, np.where(sizes > 0, segments[own], 0))
     smallest = -(-sizes * least // 100)
     below = (sizes > 0) & (own > 0) & (smallest <= tops[np.maximum(own - 1, 0)])
     if below.any():
         renamed = np.cumsum(below) - 1
         some = below[owner]
-        more, more_sets = _segment_keys(hashes[some], renamed[owner[some]], own[below] - 1, segments[own[below] - 1])
+        more, more_sets, more_bare = _segment_keys(hashes[some], renamed[owner[some]], own[below] - 1, segments[own[below] - 1])
         keys, sets = np.concatenate([keys, more]), np.concatenate([sets, np.flatnonzero(below)[more_sets]])
+        bare = np.union1d(bare, np.flatnonzero(below)[more_bare])
+    if len(bare):
+        # In any one order of all shingles, similar sets share one of so many first ones.
+        enough = np.zeros(count, np.int64)
+        enough[bare] = sizes[bare] + 1 - smallest[bare]
+        order = np.lexsort((hashes, owner))
+        first = order[np.arange(len(order)) - (np.cumsum(sizes) - sizes)[owner[order]] < enough[owner[order]]]
+        keys, sets = np.concatenate([keys, mix(hashes[first] ^ np.uint64(0x2545F4914F6CDD1D))]), np.concatenate([sets, owner[first]])
     return keys, sets
 
 

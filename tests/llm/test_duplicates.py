@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carecohort.llm.components import connected_components
 from carecohort.llm.exact_dedup import build_directory, exact_duplicates
-from carecohort.llm.near_duplicates import near_duplicate_groups
+from carecohort.llm.near_duplicates import index_keys, near_duplicate_groups
 from carecohort.llm.substring_dedup import COVER, PERIOD, remove_repeats
 from tests.llm.conftest import ODD
 
@@ -80,6 +80,43 @@ def test_near_copies_match_brute_force(make_docs, width, least):
     assert got == links_by_brute_force(rows, width, least)
 
 
+@pytest.mark.parametrize("least", [80, 90])
+@pytest.mark.parametrize("size", [3, 12, 40, 120, 400])
+def test_sets_with_nothing_in_common_share_no_key(size, least):
+    hashes = np.random.default_rng(size).integers(0, 2**63, 2000 * size).astype(np.uint64)
+    keys, sets = index_keys(hashes, np.repeat(np.arange(2000), size), 2000, least)
+    once = np.unique(np.stack([keys, sets.astype(np.uint64)]), axis=1)[0]
+    assert len(np.unique(once)) == len(once) and len(np.unique(sets)) == 2000
+
+
+@pytest.mark.parametrize("least", [80, 90])
+def test_similar_sets_always_share_a_key(least):
+    rng = np.random.default_rng(least)
+    for size in [*range(1, 60), 100, 300, 900]:
+        for _ in range(30):
+            # As many shingles only in the one and only in the other set as the similarity allows.
+            apart = rng.integers(0, size * (100 - least) // least + 1)
+            pool = rng.integers(0, 2**63, size + apart).astype(np.uint64)
+            own = rng.integers(0, apart + 1)
+            one, other = pool[: size - own + apart] if own == 0 else pool[own:], pool[: len(pool) - (apart - own)]
+            if 100 * len(np.intersect1d(one, other)) < least * len(np.union1d(one, other)):
+                continue
+            keys, sets = index_keys(np.concatenate([one, other]), np.repeat([0, 1], [len(one), len(other)]), 2, least)
+            assert len(np.intersect1d(keys[sets == 0], keys[sets == 1]))
+
+
+def test_components_with_many_links_a_node(spark):
+    rng = np.random.default_rng(0)
+    links = [(int(a), int(b)) for a, b in rng.integers(0, 40, (200, 2)) * 5 + rng.integers(0, 5, 200)[:, None]]
+    got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    root = {n: n for link in links for n in link if link[0] != link[1]}
+    for _ in range(len(root)):
+        for a, b in links:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    assert got == root
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, k) for k in range(101, 120)] + [(7, 7), (None, 3)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
