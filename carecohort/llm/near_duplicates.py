@@ -113,11 +113,15 @@ def index_keys(hashes: np.ndarray, owner: np.ndarray, count: int, least: int) ->
         bare = np.union1d(bare, np.flatnonzero(below)[more_bare])
     if len(bare):
         # In any one order of all shingles, similar sets share one of so many first ones.
-        enough = np.zeros(count, np.int64)
-        enough[bare] = sizes[bare] + 1 - smallest[bare]
-        order = np.lexsort((hashes, owner))
-        first = order[np.arange(len(order)) - (np.cumsum(sizes) - sizes)[owner[order]] < enough[owner[order]]]
-        keys, sets = np.concatenate([keys, mix(hashes[first] ^ np.uint64(0x2545F4914F6CDD1D))]), np.concatenate([sets, owner[first]])
+        chosen = np.zeros(count, bool)
+        chosen[bare] = True
+        some, some_of = hashes[chosen[owner]], owner[chosen[owner]]
+        order = np.lexsort((some, some_of))
+        held = np.where(chosen, sizes, 0)
+        rank = np.arange(len(order)) - (np.cumsum(held) - held)[some_of[order]]
+        first = order[rank < (sizes + 1 - smallest)[some_of[order]]]
+        keys = np.concatenate([keys, mix(some[first] ^ np.uint64(0x2545F4914F6CDD1D))])
+        sets = np.concatenate([sets, some_of[first]])
     return keys, sets
 
 
