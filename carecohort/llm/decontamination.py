@@ -1,8 +1,10 @@
 """Find passages of test items in training texts, also where they were edited.
 
-Runs of three words that are improbable in the corpus are an item's seeds.  Where a text has a seed, the words around
-it are aligned with the item by Smith-Waterman, and the score decides.  Items come in blocks of bounded size, each
-set against all texts, so neither texts nor matches are shuffled.
+A passage that aligns well enough with an item shares a known number of its runs of three words.  An item's rarest
+runs are its seeds, so many that a few of them are sure to be among those shared.  Where a text has these few close together, the
+words around them are aligned with the item by Smith-Waterman, and the score decides.  Which runs are rare changes
+with the corpus, but only the work depends on that, never what is found.  Items come in blocks of bounded size, each set
+against all texts, so neither texts nor matches are shuffled.
 """
 
 from __future__ import annotations
@@ -20,17 +22,22 @@ from carecohort.llm.words import PUNCTUATION, Words, ngram_hashes, split_words,
 from carecohort.sources.tables import read_table
 
 SEED_WORDS = 3
-SEED_CHANCE = 1e-8
 RESULT = "doc_id long, item long, score double, last_word int"
 
 
 @dataclass
 class Seeds:
-    """Seed hashes in order, with the item and the place in it that each stands for."""
+    """Seed hashes in order, with the item and the place in it that each stands for.
+
+    For each item, ``needed`` is how many of its seeds every match has, and ``drift`` how many words an alignment can
+    gain or lose on the way.
+    """
 
     hashes: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    needed: np.ndarray
+    drift: np.ndarray
 
 
 def align_score(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,23 +60,51 @@ def align_score(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.nd
     return best, end
 
 
-def choose_seeds(items: Words, chance: np.ndarray, total: float) -> Seeds:
-    """Runs of words that chance gives at most once in the corpus, or less often than SEED_CHANCE.
+def choose_seeds(items: Words, chance: np.ndarray, least: float) -> Seeds:
+    """The rarest runs of each item, as many as it takes for every match to have ``needed`` of them.
 
-    ``chance`` is each word's share of the corpus's ``total`` words.  An item without such a run keeps its rarest.
+    ``chance`` is each word's share of the corpus.  With E errors in an item of n words, the score is at most n - E, so
+    E is at most (1 - least) * n, and the words that match stand in at most E + 1 stretches.
     """
     hashes, at = ngram_hashes(items, SEED_WORDS)
     rarity = np.sum([np.log(chance[at + i]) for i in range(SEED_WORDS)], axis=0) if len(at) else np.zeros(0)
     owner = items.owner[at]
-    rarest = np.full(len(items.counts), np.inf)
-    np.minimum.at(rarest, owner, rarity)
-    kept = np.flatnonzero((rarity <= np.log(max(SEED_CHANCE, 1 / total))) | (rarity == rarest[owner]))
+    runs = np.bincount(owner, minlength=len(items.counts))
+    errors = np.floor((1 - least) * items.counts + 1e-9).astype(np.int64)
+    shared = np.maximum(1, np.ceil(least * items.counts - 1e-9).astype(np.int64) - (SEED_WORDS - 2) * errors - (SEED_WORDS - 1))
+    needed = np.minimum(shared, shared // 2 + 1)
+    order = np.lexsort((at, rarity, owner))
+    rank = np.arange(len(order)) - (np.cumsum(runs) - runs)[owner[order]]
+    kept = order[rank < (runs - shared + needed)[owner[order]]]
     kept = kept[np.argsort(hashes[kept], kind="stable")]
-    return Seeds(hashes[kept], owner[kept], (at - items.first[owner])[kept])
+    return Seeds(hashes[kept], owner[kept], (at - items.first[owner])[kept], needed, errors + 1)
 
 
-def _word_chances(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, float]:
-    """Each word's share of all words of the corpus, and their number; a word that never occurs counts as seen once."""
+def _spots(doc: np.ndarray, item: np.ndarray, begin: np.ndarray, place: np.ndarray, seeds: Seeds) -> np.ndarray:
+    """Stretches of texts that hold enough different seeds of an item: text, item, and number of the stretch.
+
+    ``begin`` is where in the text the item would begin.  Stretch k has those from k to k + 2 drifts, so all
+    seeds of one alignment are together in at least one stretch.
+    """
+    pair = doc * len(seeds.needed) + item
+    _, which, times = np.unique(pair, return_inverse=True, return_counts=True)
+    some = times[which] >= seeds.needed[item]
+    doc, item, place = (np.tile(x[some], 2) for x in (doc, item, place))
+    stretch = begin[some] // seeds.drift[item[: some.sum()]]
+    stretch = np.concatenate([stretch, stretch - 1])
+    order = np.lexsort((place, stretch, item, doc))
+    rows = np.stack([doc, item, stretch, place], 1)[order]
+    if not len(rows):
+        return rows[:, :3]
+    fresh = np.append(True, (rows[1:] != rows[:-1]).any(1))
+    rows = rows[fresh]
+    first = np.flatnonzero(np.append(True, (rows[1:, :3] != rows[:-1, :3]).any(1)))
+    found = np.diff(np.append(first, len(rows)))
+    return rows[first[found >= seeds.needed[rows[first, 1]]], :3]
+
+
+def _word_chances(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """Each word's share of all words of the corpus; a word that never occurs counts as seen once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(words) + 1, np.int64)
@@ -84,8 +119,7 @@ def _word_chances(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, float
     total = np.zeros(len(words) + 1)
     for row in docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
         total[row["word"]] = row["n"]
-    size = max(1.0, total.sum())
-    return np.maximum(total[:-1], 1) / size, size
+    return np.maximum(total[:-1], 1) / max(1.0, total.sum())
 
 
 def _match_block(docs: DataFrame, block: pa.Table, least: float) -> DataFrame:
@@ -94,8 +128,7 @@ def _match_block(docs: DataFrame, block: pa.Table, least: float) -> DataFrame:
     words, which = np.unique(items.hashes, return_inverse=True)
     seeds = None
     if len(words):
-        chance, total = _word_chances(docs, words)
-        seeds = choose_seeds(items, chance[which], total)
+        seeds = choose_seeds(items, _word_chances(docs, words)[which], least)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,14 +143,14 @@ def _match_block(docs: DataFrame, block: pa.Table, least: float) -> DataFrame:
                 seed = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
                 doc, item = text.owner[at[hit]], seeds.item[seed]
                 begin = at[hit] - text.first[doc] - seeds.place[seed]
-                spots = np.unique(np.stack([doc, item, begin // 16], 1), axis=0)
+                spots = _spots(doc, item, begin, seeds.place[seed], seeds)
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 for part in np.array_split(spots, max(1, len(spots) // 500)) if len(spots) else []:
                     size = items.counts[part[:, 1]]
-                    pad = size // 4 + 4
-                    start = part[:, 2] * 16 - pad
-                    place = start[:, None] + np.arange(int((size + 2 * pad).max()) + 16)
-                    inside = (place >= 0) & (place < np.minimum(start + size + 2 * pad + 16, text.counts[part[:, 0]])[:, None])
+                    drift = seeds.drift[part[:, 1]]
+                    start = (part[:, 2] - 1) * drift
+                    place = start[:, None] + np.arange(int((size + 4 * drift).max()))
+                    inside = (place >= 0) & (place < np.minimum(start + size + 4 * drift, text.counts[part[:, 0]])[:, None])
                     around = np.where(inside, text.hashes[np.where(inside, place + text.first[part[:, 0]][:, None], 0)], np.uint64(1))
                     order = np.arange(int(size.max()))
                     own = order < size[:, None]
@@ -139,8 +172,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.6, block_item
     """Every (document, test item) pair whose alignment reaches ``least`` of the item's length.
 
     Columns: doc_id, item (its item_id), score, last_word (number of the text's word where the match ends).  Case and
-    punctuation don't matter.  Null and empty texts or items, and items of fewer than three words, match nothing;
-    repeated items count once each id, repeated documents once each row.
+    punctuation don't matter.  Where the threshold lets a match share no run of three words with the item (at 0.6, in items of up
+    to 10 words), one shared run is asked for.  Null and empty texts or items, and items of fewer than three words, match
+    nothing; repeated items count once each id, repeated documents once each row.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     asked = items.select(F.col("item_id").cast("long").alias("item"), F.col("text").cast("string")).dropna().distinct()
