@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecohort.llm.tables import documents, fold
-from carecohort.llm.words import NOT_LETTERS, char_offsets, split_words, text_chunks
+from carecohort.llm.words import NOT_LETTERS, char_lengths, char_offsets, split_words, text_chunks
 from carecohort.sources.tables import read_table
 
 WINDOW = 24
@@ -221,12 +221,12 @@ def score_texts(docs: DataFrame, field: ToxicField) -> DataFrame:
                 spans: list[list[dict]] = [[] for _ in range(chunk.num_rows)]
                 at, ids = _listed(words.hashes, field.words)
                 owner, first = words.owner[at], words.first
-                starts, ends = char_offsets(words, words.starts[at]), words.ends[at] - words.starts[at]
+                starts, lengths = char_offsets(words, words.starts[at]), char_lengths(words, at)
                 for doc in np.unique(owner):
                     own = slice(*np.searchsorted(owner, [doc, doc + 1]))
                     chance = field.marginals(at[own] - first[doc], ids[own], int(words.counts[doc]))
                     scores[doc] = field.score(chance)
-                    spans[doc] = [{"start": int(s), "length": int(n)} for s, n, p in zip(starts[own], ends[own], chance) if p >= 0.5]
+                    spans[doc] = [{"start": int(s), "length": int(n)} for s, n, p in zip(starts[own], lengths[own], chance) if p >= 0.5]
                 yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(scores), pa.array(spans, kind)], ["doc_id", "score", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, RESULT)

@@ -129,6 +129,12 @@ def char_offsets(words: Words, at: np.ndarray) -> np.ndarray:
     return chars[at] - chars[words.text_starts[text]]
 
 
+def char_lengths(words: Words, which: np.ndarray) -> np.ndarray:
+    """Number of characters of the given words."""
+    chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+    return chars[words.ends[which]] - chars[words.starts[which]]
+
+
 def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of n words within one text, and the index of each run's first word."""
     total = len(words.hashes)

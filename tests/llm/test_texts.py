@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carecohort.llm import decontamination, language_id, language_model, license_scan, packing, toxicity, url_filter, words
@@ -82,6 +83,15 @@ def test_toxic_words_are_found_with_their_offsets(spark, make_docs):
     assert toxicity.score_texts(docs, none).where("score = 0").count() == 305
 
 
+def test_spans_count_characters(make_docs):
+    insult = words.split_words(pa.array(["grumpföté"]), between=words.NOT_LETTERS).hashes  # an invented word
+    field = toxicity.ToxicField(insult, np.array([9.0]), -2.0, np.zeros((2, 2)), 0.0)
+    texts = {1: "Été à Grumpföté", 2: "grumpföté, déjà", 3: "ça"}
+    got = {r["doc_id"]: r["spans"] for r in toxicity.score_texts(make_docs(list(texts.items())), field).collect()}
+    assert [texts[k][s["start"] :][: s["length"]] for k in (1, 2) for s in got[k]] == ["Grumpföté", "grumpföté"]
+    assert got[1][0]["length"] == got[2][0]["length"] == 9 and not got[3]
+
+
 def test_words_of_few_toxic_documents_are_found(spark, make_docs):
     rng = np.random.default_rng(3)
     plain = [["".join(chr(97 + int(d)) for d in str(n)) for n in rng.integers(100, 400, 30)] for _ in range(400)]
@@ -105,6 +115,41 @@ def test_edited_items_are_found(spark, make_docs):
     assert {(r["doc_id"], r["item"]) for r in decontamination.find_leaks(docs, items).collect()} == {(2, 1), (3, 1)}
 
 
+def _best_alignment(text: list[str], item: list[str]) -> int:
+    """Smith-Waterman over two whole word lists: 1 for a match, -1 for a changed, added or missing word."""
+    row, best = [0] * (len(text) + 1), 0
+    for word in item:
+        new = [0]
+        for k, other in enumerate(text):
+            new.append(max(0, row[k] + (1 if word == other else -1), row[k + 1] - 1, new[k] - 1))
+        row, best = new, max(best, *new)
+    return best
+
+
+def test_leaks_equal_alignment_of_whole_texts(spark, make_docs):
+    rng = np.random.default_rng(8)
+    vocabulary = [f"w{k}" for k in range(40)]
+    drawn = lambda n: rng.choice(vocabulary, n, p=np.arange(40, 0, -1) / 820).tolist()  # noise with many common runs
+    items = {k: drawn(int(rng.integers(12, 60))) for k in range(12)}
+    texts = {900: [], 901: ["w1"]}
+    for k in range(150):
+        copy = list(items[k % 12])
+        for _ in range(int(rng.integers(0, len(copy) // 3))):  # change, drop or add a word
+            at, kind = int(rng.integers(0, len(copy))), int(rng.integers(0, 3))
+            copy[at : at + (kind < 2)] = [] if kind == 1 else drawn(1)
+        texts[k] = drawn(int(rng.integers(0, 90))) + copy + drawn(int(rng.integers(0, 90)))
+    scores = {(d, i): _best_alignment(text, item) / len(item) for d, text in texts.items() if text for i, item in items.items()}
+    want = {pair: score for pair, score in scores.items() if score >= 0.6}
+    assert 50 < len(want) < len(scores) / 4
+    asked = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    docs = make_docs([(d, " ".join(text)) for d, text in texts.items()])
+    # Unrelated texts change which words are rare, and so the seeds, but no match.
+    more = make_docs([(5000 + k, " ".join(vocabulary[-6:] * 40)) for k in range(50)])
+    for corpus in (docs, docs.union(more)):
+        got = {(r["doc_id"], r["item"]): r["score"] for r in decontamination.find_leaks(corpus, asked).where("doc_id < 5000").collect()}
+        assert got == pytest.approx(want)
+
+
 def test_model_scores_sum_to_one_and_count_tokens(make_docs):
     docs = make_docs([(k, "a b a c " * 5 + f"rare{k}") for k in range(40)] + ODD)
     model = language_model.fit_language_model(docs)
