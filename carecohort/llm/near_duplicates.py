@@ -10,7 +10,7 @@ which allows one difference there.  With k empty segments in common, at most k -
 can hold two differences or more, so one of them still matches.  Where that match would be of nothing with nothing, it says
 nothing either; sets that may match so are indexed by some single shingles instead, of which similar sets share one.
 
-Sets that share a subset are each compared with the smallest of them, the hub, and not with each other.  That finds most
+Sets that share a subset are each compared with one of them, the hub, and not with each other.  That finds most
 groups.  For links that a hub misses, the sets it is unlike and those beside them are compared with each other as well,
 where they are still in different groups and share one of their rarest shingles, as similar sets must.
 """
@@ -222,9 +222,8 @@ def _similar(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, width: int
 
 
 def _hub_pairs(rows: DataFrame) -> DataFrame:
-    """Pair every node with the smallest node that shares one of its keys."""
-    hub = F.min(F.struct("size", "node")).over(Window.partitionBy("key"))["node"]
-    return rows.withColumn("hub", hub).where("hub != node").select("hub", "node").distinct()
+    """Pair every node with the first node, in the order of their hashes, that shares one of its keys."""
+    return rows.withColumn("hub", F.min("node").over(Window.partitionBy("key"))).where("hub != node").select("hub", "node").distinct()
 
 
 def _open_pairs(pairs: DataFrame, linked: DataFrame, profiles: DataFrame, least: int) -> DataFrame:
@@ -273,12 +272,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, least: int = 80) -> D
                         fresh[i] = True
                 kept = fresh[owner]
                 found, of = index_keys(hashes[kept], owner[kept], chunk.num_rows, least)
-                sizes = np.bincount(owner, minlength=chunk.num_rows).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(nodes[of].view(np.int64)), pa.array(sizes[of])], ["key", "node", "size"])
+                # Keys only propose pairs, so 48 bits will do; these rows are most of what is shuffled.
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[of].view(np.int64)), pa.array((found >> np.uint64(16)).view(np.int64))], ["node", "key"])
 
     members = store(docs.mapInArrow(sets, "doc_id long, n_shingles long, node long"), "near-sets")
     classes = store(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-classes")
-    pairs = store(_hub_pairs(docs.mapInArrow(keys, "key long, node long, size int")), "near-pairs")
+    pairs = store(_hub_pairs(docs.mapInArrow(keys, "node long, key long")), "near-pairs")
     suspects = classes.join(pairs.select("node").union(pairs.select("hub")).distinct(), "node", "left_semi")
     texts = store(docs.join(suspects, "doc_id").select("node", "text").dropDuplicates(["node"]), "near-texts")
     profiles = store(_profiles(texts, width, least, _common_shingles(texts, width)), "near-profiles")
