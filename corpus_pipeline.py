@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept and returns those it keeps, with all their columns; the last
 returns the packed pieces.  Every stage's result is written before the next one starts, so a lost executor repeats
 one stage at most.
+
+Null and empty texts are copies of each other: one such document stays, and is packed as its end token.  Rows that repeat a
+doc_id are one document, kept or dropped together.  Rows without a doc_id are always kept.  An empty table stays
+empty through all stages.
 """
 
 from __future__ import annotations
