@@ -1,31 +1,35 @@
 """Score texts with a hierarchical Pitman-Yor language model over the whole corpus.
 
-Common words are symbols of their own; all others share one symbol.  Every common word is a context with a restaurant
-whose customers are the symbols that follow it, and all contexts share a parent restaurant.  Who sits at how many
-tables is sampled by Gibbs sweeps, and predictive probabilities are averaged over them.  Which of the other words
-it is comes from one more restaurant, with a customer for every token and one table for every different word; a word never seen is a
-new table.  Common words have a fixed least share of all tokens, which bounds their number whatever the corpus's size; counts of
-all other words stay in a table that is joined, never collected.
+Every word is a context with a restaurant, whose customers are the words that follow it; all contexts share a parent
+restaurant, whose base is uniform over all words and one unseen word.  Counts of all pairs of adjacent words stay in a table.
+Who sits at how many tables is sampled in sweeps over that table: each pair is seated given the totals of its context
+and its word from the sweep before, so no context has to fit into one task.
+
+A text's score is a sum over its words, of what each gives as a word and as a context, and over its known pairs, of what each
+gains over an unknown one.  Both are joined by a key; tasks hold only those with a fixed least share of all tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import lgamma
+from math import lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecohort.llm.tables import documents, fold, store
-from carecohort.llm.words import split_words, text_chunks
+from carecohort.llm.words import mix, split_words, text_chunks
 
-CONTEXT_SHARE = 1e-3  # at most 1,000 context words
-COMMON_SHARE = 1e-6  # at most 1,000,000 words whose counts every task holds
+HOT_SHARE = 1e-5  # words above it are joined by broadcast: at most 100,000
+COMMON_SHARE = 1e-6  # words and pairs above it are scored without a join: at most 1,000,000 each
 END = np.uint64(0x5EED)  # the token that ends every text
-FLUSH_WORDS = 2_000_000
+FLUSH_PAIRS = 1_000_000
+DISCOUNT = 0.5
+SWEEPS = (1, 1, 8)  # seatings drawn from the same totals; those of the last entry are averaged
+STRENGTHS = 10.0 ** np.arange(0, 7)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,140 +46,187 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, np.repeat(np.arange(len(counts)), counts), before
 
 
-def _tally(docs: DataFrame, of: str) -> DataFrame:
-    """Occurrences of every token, added up within each task first."""
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key for each pair of adjacent words."""
+    return ((before << np.uint64(1)) | (before >> np.uint64(63))) ^ word
+
+
+def _pair_key() -> Column:
+    """:func:`pair_keys` of the columns before and word."""
+    return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """Occurrences of every pair of adjacent tokens, added up within each task first: before, word, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, times = (np.concatenate(x) for x in zip(*held))
-            found, which = np.unique(keys, return_inverse=True)
-            return found, np.bincount(which, times).astype(np.int64)
+        def merged(before: np.ndarray, word: np.ndarray, times: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            _, first, which = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
+            return before[first], word[first], np.bincount(which, times).astype(np.int64)
 
-        def rows(found: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], [of, "n"])
+        def rows(before: np.ndarray, word: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(before.view(np.int64)), pa.array(word.view(np.int64)), pa.array(times)], ["before", "word", "n"])
 
         for batch in batches:
             for chunk in text_chunks(batch, "text"):
-                held.append(np.unique(tokens(chunk.column("text"))[0], return_counts=True))
-                if sum(len(keys) for keys, _ in held) > FLUSH_WORDS:
-                    held[:] = [merged()]
-                    if len(held[0][0]) > FLUSH_WORDS // 2:
+                now, _, before = tokens(chunk.column("text"))
+                held.append(merged(before, now, None))
+                if sum(len(times) for *_, times in held) > FLUSH_PAIRS:
+                    held[:] = [merged(*(np.concatenate(x) for x in zip(*held)))]
+                    if len(held[0][0]) > FLUSH_PAIRS // 2:
                         yield rows(*held.pop())
         if held:
-            yield rows(*merged())
+            yield rows(*merged(*(np.concatenate(x) for x in zip(*held))))
 
-    return docs.select("text").mapInArrow(count, f"{of} long, n long").groupBy(of).agg(F.sum("n").alias("n"))
+    return docs.select(F.col("text").cast("string")).mapInArrow(count, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
-def _symbols(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Number of each context word; all others share the last number."""
-    if not len(contexts):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(contexts, words), len(contexts) - 1)
-    return np.where(contexts[at] == words, at, len(contexts))
+def seat(keys: np.ndarray, customers: np.ndarray, room: np.ndarray, sweep: int) -> np.ndarray:
+    """Number of tables that the customers of each key take, where ``room`` is the weight of a new table.
 
+    The first customer opens a table.  Each later one does so with the chance that the restaurant process gives;
+    beyond the first 32, customers are seated in groups of a thirty-second of those already there, whose new tables are their
+    expected number, rounded up or down by chance.  Chances follow from the key, so they don't depend on how rows are split.
+    """
+    order = np.argsort(-customers, kind="stable")
+    waiting, room, keys = customers[order], room[order], keys[order]
+    tables, seated = np.ones(len(waiting)), 1
+    while len(waiting) and seated < waiting[0]:
+        live = int(np.searchsorted(-waiting, -seated))
+        group = max(1, seated // 32)
+        arriving = np.minimum(waiting[:live] - seated, group)
+        chance = (mix(keys[:live] + np.uint64((sweep << 40) + seated)) >> np.uint64(11)) * 2.0**-53
+        new = room[:live] / (room[:live] + np.maximum(seated - DISCOUNT * tables[:live], 1e-9))
+        tables[:live] += np.floor(arriving * new + chance)
+        seated += group
+    out = np.empty(len(tables), np.int64)
+    out[order] = tables
+    return out
 
-def _followers(docs: DataFrame, contexts: np.ndarray) -> np.ndarray:
-    """How often each symbol follows each symbol."""
-    size = len(contexts) + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size * size, np.int64)
+def _seated(df: DataFrame, sweep: int, draws: int) -> DataFrame:
+    """Replace key, customers and room by ``tables``, summed over the draws; other columns stay."""
+    kept = [c for c in df.columns if c not in ("key", "customers", "room")]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch, "text"):
-                now, _, before = tokens(chunk.column("text"))
-                seen += np.bincount(_symbols(before, contexts) * size + _symbols(now, contexts), minlength=size * size)
-        found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["pair", "n"])
+            keys, customers, room = (batch.column(c).to_numpy() for c in ("key", "customers", "room"))
+            tables = sum((seat(keys.view(np.uint64), customers, room, sweep + k) for k in range(draws)), np.zeros(len(keys), np.int64))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(tables)], [*kept, "tables"])
 
-    out = np.zeros(size * size, np.int64)
-    pairs = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    return out.reshape(size, size)
+    return df.mapInArrow(draw, ", ".join([*(f"{c} {df.schema[c].dataType.simpleString()}" for c in kept), "tables long"]))
 
 
-def seat(customers: np.ndarray, parent: np.ndarray, tables: np.ndarray, discount: float, strength: float, rng: np.random.Generator) -> np.ndarray:
-    """Seat all customers of each symbol (columns) in each restaurant (rows) again, given the other symbols' tables.
+def _fits(customers: int, tables: int) -> np.ndarray:
+    """Log likelihood of a restaurant's number of tables under each strength."""
+    return np.array([tables * log(DISCOUNT) + lgamma(s / DISCOUNT + tables) - lgamma(s / DISCOUNT) - lgamma(s + customers) + lgamma(s) for s in STRENGTHS])
 
-    The first customer opens a table.  Each later one does so with the chance that the restaurant process gives;
-    beyond the first 32, customers are seated in groups of a thirty-second of those already there.
-    """
-    other = tables.sum(1, keepdims=True) - tables
-    now, seated = (customers > 0).astype(np.int64), 1
-    while seated < customers.max(initial=0):
-        group = max(1, seated // 32)
-        arriving = np.clip(customers - seated, 0, group)
-        new = (strength + discount * (other + now)) * parent
-        now += rng.binomial(arriving, new / (new + np.maximum(seated - discount * now, 1e-9)))
-        seated += group
-    return now
+
+def _context_fits(words: DataFrame) -> np.ndarray:
+    """:func:`_fits` added up over all contexts."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(STRENGTHS))
+        for batch in batches:
+            for customers, tables, times in zip(*(c.to_pylist() for c in batch.columns)):
+                total += times * _fits(customers, tables)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total))), pa.array(total)], ["strength", "fit"])
+
+    alike = words.groupBy("n", F.round("followers").cast("long").alias("tables")).agg(F.count(F.lit(1)).alias("times"))
+    found = alike.mapInArrow(fit, "strength long, fit double").groupBy("strength").agg(F.sum("fit")).collect()
+    return np.array([fit for _, fit in sorted(found)]) if found else np.zeros(len(STRENGTHS))
 
 
-def _strength(customers: np.ndarray, tables: np.ndarray, discount: float, rng: np.random.Generator) -> float:
+def _draw_strength(fits: np.ndarray, rng: np.random.Generator) -> float:
     """Draw the strength from a grid by how likely it makes the numbers of tables."""
-    grid = 10.0 ** np.arange(0, 7)
-    sums = [(int(c), int(t)) for c, t in zip(customers.sum(1), tables.sum(1)) if c]
-    fit = np.array([sum(t * np.log(discount) + lgamma(s / discount + t) - lgamma(s / discount) - lgamma(s + c) + lgamma(s) for c, t in sums) for s in grid])
-    chance = np.exp(fit - fit.max())
-    return float(rng.choice(grid, p=chance / chance.sum()))
+    chance = np.exp(fits - fits.max())
+    return float(rng.choice(STRENGTHS, p=chance / chance.sum()))
 
 
-def sample_predictions(followers: np.ndarray, sweeps: int = 12, kept: int = 8, discount: float = 0.5) -> np.ndarray:
-    """Probability of each symbol after each symbol, averaged over the last sweeps.
+def _sides(pairs: DataFrame, n: Column, tables: Column) -> DataFrame:
+    """Each pair's tables, once for its context and once for its word."""
+    none = F.lit(0).cast("long")
+    contexts = pairs.select(F.col("before").alias("word"), none.alias("n"), tables.alias("followers"), none.alias("guests"))
+    return contexts.union(pairs.select("word", n, none, tables))
+
+
+def _add_up(sides: DataFrame) -> DataFrame:
+    return sides.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", "followers", "guests")))
 
-    The last row is the context of all words that are no context of their own; its customers sit in the parent.
-    """
-    rng = np.random.default_rng(11)
-    size = len(followers)
-    own, direct = followers[:-1], followers[-1:]
-    parent = (followers.sum(0) + 1) / (followers.sum() + size)
-    tables, top = (own > 0).astype(np.int64), np.ones((1, size), np.int64)
-    strength = top_strength = 100.0
-    total = np.zeros((size, size))
-    for sweep in range(sweeps):
-        tables = seat(own, parent, tables, discount, strength, rng)
-        strength = _strength(own, tables, discount, rng)
-        guests = direct + tables.sum(0, keepdims=True)
-        top = seat(guests, np.full(size, 1 / size), top, discount, top_strength, rng)
-        top_strength = _strength(guests, top, discount, rng)
-        parent = (guests - discount * top + (top_strength + discount * top.sum()) / size)[0] / (guests.sum() + top_strength)
-        if sweep >= sweeps - kept:
-            rows = (own - discount * tables + (strength + discount * tables.sum(1, keepdims=True)) * parent) / (own.sum(1, keepdims=True) + strength)
-            total += np.concatenate([rows, parent[None]])
-    return total / kept
+
+def _look_up(pairs: DataFrame, side: str, words: DataFrame, value: Column, name: str, hot: float) -> DataFrame:
+    """Add a value of the pair's context or word; those of hot words are sent to every task."""
+    values = words.select(F.col("word").alias(side), value.alias(name), (F.col("n") >= hot).alias("_hot"))
+    few, rest = F.broadcast(values.where("_hot").drop("_hot")), values.where("not _hot").drop("_hot")
+    return pairs.join(few, side).unionByName(pairs.join(few.select(side), side, "left_anti").join(rest, side))
 
 
 @dataclass
 class LanguageModel:
-    """Log probabilities of symbols, the counts of common words, and what scoring other words takes."""
+    """What words and pairs add to a text's score, and the counts behind it.
+
+    ``words`` has every word's count n, its chance in the parent, and the parent's weight where the word is the context.
+    ``gains`` has the log10 of chance times weight for every word, and for every pair (n null) what it gains over an unknown one.
+    """
 
-    contexts: np.ndarray
-    moves: np.ndarray
+    words: DataFrame
+    gains: DataFrame
     common: np.ndarray
     counts: np.ndarray
-    vocabulary: DataFrame
+    common_gains: np.ndarray
+    unseen: float
     train_tokens: int
     distinct: int
-    rare_discount: float
-    rare_tokens: int
-    rare_words: int
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the training texts' tokens and sample the restaurants."""
-    vocabulary = store(_tally(docs, "word"), "lm-vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    table = vocabulary.where(F.col("n") >= max(1, total * COMMON_SHARE)).toArrow()
-    words, counts = table.column("word").to_numpy().view(np.uint64), table.column("n").to_numpy()
-    order = np.argsort(words)
-    words, counts = words[order], counts[order]
-    contexts = words[counts >= max(1, total * CONTEXT_SHARE)]
-    rare = vocabulary.where(F.col("n") < max(1, total * CONTEXT_SHARE))
-    tokens_left, words_left, once, twice = rare.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    moves = np.log10(sample_predictions(_followers(docs, contexts)))
-    return LanguageModel(contexts, moves, words, counts, vocabulary, total, distinct, (once + 1) / (once + 2 * twice + 2), tokens_left, words_left)
+    """Count the training texts' pairs of words and sample the restaurants."""
+    rng = np.random.default_rng(11)
+    pairs = store(count_pairs(docs), "lm-pairs")
+    one = F.lit(1).cast("long")
+    first = store(_add_up(_sides(pairs, F.col("n"), one)), "lm-words")
+    total, distinct = first.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    hot = max(1.0, total * HOT_SHARE)
+    repeated, seated, top_room = pairs.where("n > 1"), None, DISCOUNT
+    draws = 1
+    for sweep, next_draws in enumerate((*SWEEPS, 0)):
+        # Every pair has one table at least; only pairs that occur again can have more.
+        words = first.select("word", "n", *(F.col(c) * draws for c in ("followers", "guests"))).toDF("word", "n", "followers", "guests")
+        if seated is not None:
+            words = _add_up(words.union(_sides(seated, F.lit(0).cast("long"), F.col("tables") - draws)))
+        words = words.select("word", "n", *((F.col(c) / draws).alias(c) for c in ("followers", "guests")))
+        guests = F.round("guests").cast("long")
+        words = store(_seated(words.select("*", F.col("word").alias("key"), guests.alias("customers"), F.lit(top_room).alias("room")), 100 * sweep, 1), "lm-words")
+        all_guests, top = words.agg(F.coalesce(F.sum("guests"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+        strength = _draw_strength(_context_fits(words), rng)
+        top_strength = _draw_strength(_fits(round(all_guests), top), rng)
+        top_room = (top_strength + DISCOUNT * top) / (distinct + 1)
+        chance = (F.col("guests") - DISCOUNT * F.col("tables") + top_room) / (all_guests + top_strength)
+        weight = strength + DISCOUNT * F.col("followers")
+
+        def with_room(some: DataFrame) -> DataFrame:
+            found = _look_up(_look_up(some, "before", words, weight, "weight", hot), "word", words, chance, "chance", hot)
+            return found.withColumn("room", F.col("weight") * F.col("chance")).drop("weight", "chance")
+
+        if next_draws:
+            draws = next_draws
+            waiting = with_room(repeated).select("before", "word", "n", _pair_key().alias("key"), F.col("n").alias("customers"), "room")
+            seated = store(_seated(waiting, 100 * sweep + 1, draws), "lm-tables")
+    known = with_room(pairs.where("n = 1").withColumn("tables", F.lit(draws).cast("long")).unionByName(seated))
+    gain = F.log1p((F.col("n") - DISCOUNT * F.col("tables") / draws) / F.col("room")) / log(10)
+    share = max(1.0, total * COMMON_SHARE)
+    words = words.select("word", "n", chance.alias("chance"), (weight / (F.col("n") + strength)).alias("weight"))
+    of_words = words.select(F.col("word").alias("key"), "n", F.log10(F.col("chance") * F.col("weight")).alias("gain"), (F.col("n") >= share).alias("common"))
+    of_pairs = known.select(_pair_key().alias("key"), F.lit(None).cast("long").alias("n"), gain.alias("gain"), (F.col("n") >= share).alias("common"))
+    gains = store(of_words.union(of_pairs), "lm-gains")
+    table = gains.where("common").select("key", F.coalesce("n", F.lit(0)).alias("n"), "gain").toArrow()
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    counts, common_gains = (table.column(c).to_numpy()[order] for c in ("n", "gain"))
+    unseen = float(np.log10(top_room / (all_guests + top_strength)))
+    return LanguageModel(words, gains.drop("common"), keys[order], counts, common_gains, unseen, total, distinct)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -184,42 +235,47 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score`` takes every token by its smoothed count alone.  All words never seen in training count as one
     kind of token.  A null or empty text is its end token.  Rows that repeat a doc_id are scored as one text.
     """
-    contexts, moves, common, counts = model.contexts, model.moves, model.common, model.counts
+    common, counts, gains = model.common, model.counts, model.common_gains
     smooth = model.train_tokens + 0.5 * (model.distinct + 1)
-    discount, room = model.rare_discount, model.rare_tokens + 1.0
-    new = (1.0 + discount * model.rare_words) / room
+
+    def find(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(common):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+        return at, common[at] == keys
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch, "text"):
                 now, owner, before = tokens(chunk.column("text"))
-                symbol = _symbols(now, contexts)
-                at = np.minimum(np.searchsorted(common, now), max(0, len(common) - 1))
-                known = common[at] == now if len(common) else np.zeros(len(now), bool)
-                times = np.where(known, counts[at], 1) if len(common) else np.ones(len(now))
-                model_part = moves[_symbols(before, contexts), symbol] + np.where(known & (symbol == len(contexts)), np.log10((times - discount) / room), 0.0)
-                base_part = np.where(known, np.log10((times + 0.5) / smooth), 0.0)
-                size = chunk.num_rows
-                sums = [np.bincount(owner, minlength=size), np.bincount(owner, known, size).astype(np.int64), np.bincount(owner, base_part, size), np.bincount(owner, model_part, size)]
-                left = np.flatnonzero(~known)
+                pairs, size = pair_keys(before, now), chunk.num_rows
+                at, known = find(now)
+                pair_at, pair_known = find(pairs)
+                sums = [np.bincount(owner, minlength=size), np.bincount(owner[known], minlength=size)]
+                sums.append(np.bincount(owner[known], np.log10((counts[at[known]] + 0.5) / smooth), size))
+                sums.append(np.bincount(owner[known], gains[at[known]], size) + np.bincount(owner[pair_known], gains[pair_at[pair_known]], size))
                 ids = chunk.column("doc_id")
-                none = np.zeros(len(left), np.int64)
-                columns = [np.concatenate(x) for x in zip(sums, (none, none, none.astype(float), none.astype(float)))]
-                word = pa.concat_arrays([pa.nulls(size, pa.int64()), pa.array(now[left].view(np.int64))])
-                yield pa.RecordBatch.from_arrays([pa.concat_arrays([ids, ids.take(pa.array(owner[left]))]), word, *map(pa.array, columns)], ["doc_id", "word", "n_tokens", "n_known", "base_score", "score"])
-
-    rows = store(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, word long, n_tokens long, n_known long, base_score double, score double"), "lm-scores")
-    found = rows.where("word is not null").select("doc_id", "word").join(model.vocabulary, "word", "left")
-    seen = F.coalesce("n", F.lit(0))
-    others = found.select(
-        "doc_id",
-        F.lit(0).cast("long").alias("n_tokens"),
-        (seen > 0).cast("long").alias("n_known"),
-        F.log10((seen + 0.5) / F.lit(smooth)).alias("base_score"),
-        F.when(seen > 0, F.log10((seen - F.lit(discount)) / F.lit(room))).otherwise(F.lit(float(np.log10(new)))).alias("score"),
+                left = np.concatenate([owner[~known], owner[~pair_known]])
+                keys = np.concatenate([now[~known], pairs[~pair_known]]).view(np.int64)
+                is_word = np.arange(len(left)) < np.count_nonzero(~known)
+                none = pa.nulls(len(left), pa.int64()), pa.nulls(len(left), pa.float64())
+                # A text's own row gets a key too, which spreads these rows over the join's tasks.
+                columns = [pa.concat_arrays([ids, ids.take(pa.array(left))]), pa.array(np.concatenate([mix(np.arange(size, dtype=np.uint64) + now[:1]).view(np.int64), keys]))]
+                columns.append(pa.concat_arrays([pa.nulls(size, pa.bool_()), pa.array(is_word)]))
+                columns += [pa.concat_arrays([pa.array(x).cast(none[k // 2].type), none[k // 2]]) for k, x in enumerate(sums)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "is_word", "n_tokens", "n_known", "base_score", "score"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        score, "doc_id long, key long, is_word boolean, n_tokens long, n_known long, base_score double, score double"
     )
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    scored = rows.where("word is null").drop("word").union(others).groupBy("doc_id").agg(*sums)
+    seen = F.coalesce("n", F.lit(0))
+    sums = {
+        "n_tokens": F.col("n_tokens"),
+        "n_known": F.when(F.col("is_word"), (seen > 0).cast("long")).otherwise(F.col("n_known")),
+        "base_score": F.when(F.col("is_word"), F.log10((seen + 0.5) / F.lit(smooth))).otherwise(F.col("base_score")),
+        "score": F.when(F.col("is_word"), F.coalesce("gain", F.lit(model.unseen))).when(~F.col("is_word"), F.col("gain")).otherwise(F.col("score")),
+    }
+    scored = rows.join(model.gains, "key", "left").groupBy("doc_id").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 

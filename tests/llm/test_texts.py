@@ -153,7 +153,11 @@ def test_leaks_equal_alignment_of_whole_texts(spark, make_docs):
 def test_model_scores_sum_to_one_and_count_tokens(make_docs):
     docs = make_docs([(k, "a b a c " * 5 + f"rare{k}") for k in range(40)] + ODD)
     model = language_model.fit_language_model(docs)
-    assert np.allclose((10**model.moves).sum(1), 1)
+    words = model.words.toPandas()
+    gains = {r["key"]: r["gain"] for r in model.gains.where("n is null").collect()}
+    keys = language_model.pair_keys(*np.meshgrid(*[words["word"].to_numpy().view(np.uint64)] * 2, indexing="ij")).view(np.int64)
+    moves = words["chance"].to_numpy() * 10 ** np.vectorize(lambda key: gains.get(key, 0.0))(keys)
+    assert np.allclose(words["weight"] * (moves.sum(1) + 10**model.unseen), 1)
     got = {r["doc_id"]: r for r in language_model.score_texts(make_docs([(1, "A b never"), (2, None)]), model).collect()}
     assert (got[1]["n_tokens"], got[1]["n_known"], got[2]["n_tokens"], got[2]["n_known"]) == (4, 3, 1, 1)
     smooth = model.train_tokens + 0.5 * (model.distinct + 1)
@@ -162,6 +166,13 @@ def test_model_scores_sum_to_one_and_count_tokens(make_docs):
     assert language_model.score_texts(docs, empty).count() == 45
 
 
+def test_model_tells_rare_contexts_apart(make_docs):
+    docs = make_docs([(k, "a b a c " * 20 + f"left{k // 2} right{k // 2}") for k in range(80)])
+    model = language_model.fit_language_model(docs)
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(make_docs([(1, "left7 right7"), (2, "left7 right8")]), model).collect()}
+    assert got[1] > got[2] + 1
+
+
 def test_licences_with_changes(make_docs):
     notice = "Licensed under the Apache License, Version 2.0."
     docs = make_docs([(1, f"Été. {notice} More words. {notice}"), (2, "this work is licenced under the GNU General Public License, version 3."), (3, "the version under work"), *ODD])
