@@ -40,16 +40,21 @@ def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        lengths[i] = len(token)  # a byte-level vocabulary writes every byte as one character
+    return tokenizer, {}, lengths
 
 
 def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, and how many each has.
 
     A byte-level vocabulary joins neither a space and the character after it, nor a full stop or comma after a
-    letter, to what stands before.  So texts are cut there, and every different part is encoded once.
+    letter, to what stands before.  So texts are cut there, and every different part is encoded once.  Parts that begin
+    with such a space are encoded in one go, and the bytes of each token tell where a part ends.
     """
-    tokenizer, known = _tokenizer(path)
+    tokenizer, known, token_bytes = _tokenizer(path)
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -66,10 +71,20 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     hashes, first, which = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
     if len(known) > CACHED_WORDS:
         known.clear()
-    new = [i for i, h in enumerate(hashes.tolist()) if h not in known]
-    parts = [data[starts[first[i]] : ends[first[i]]].tobytes().decode() for i in new]
-    for i, found in zip(new, tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-        known[int(hashes[i])] = np.array(found.ids, np.uint32).tobytes()
+    new = np.flatnonzero(np.fromiter((h not in known for h in hashes.tolist()), bool, len(hashes)))
+    begin, end = starts[first[new]], ends[first[new]]
+    together = (data[begin] == 0x20) & (end - begin > 1) & ~_MAYBE_SPACE[data[np.minimum(begin + 1, len(data) - 1)]]
+    text = data.tobytes()
+    alone = [text[i:j].decode() for i, j in zip(begin[~together].tolist(), end[~together].tolist())]
+    for h, found in zip(hashes[new[~together]].tolist(), tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+        known[h] = np.array(found.ids, np.uint32).tobytes()
+    joined = b"".join([text[i:j] for i, j in zip(begin[together].tolist(), end[together].tolist())]).decode()
+    found = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+    edges = 4 * (np.searchsorted(np.cumsum(token_bytes[found]), np.cumsum((end - begin)[together])) + 1)
+    pool, at = found.tobytes(), 0
+    for h, to in zip(hashes[new[together]].tolist(), edges.tolist()):
+        known[h] = pool[at:to]
+        at = to
     each = [known[h] for h in hashes.tolist()]
     sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
     pool, at = np.frombuffer(b"".join(each), np.uint32), np.cumsum(sizes) - sizes

@@ -42,6 +42,18 @@ def test_cascade_is_exact_over_its_universe():
     assert cascade.contains(inside).all() and not cascade.contains(outside).any()
 
 
+def test_parts_encoded_together_equal_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng = np.random.default_rng(5)
+    parts = [" ", "  ", "\n", " \n", "a", "foo", "12", ".", ",", "!?", "'s", " 's", "<|endoftext|>", "é", "…", "--", "\u3000", "\t", "x.", "\u00a0", "日本"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 14))) for _ in range(3000)]
+    ids, counts = packing.token_ids(pa.array(texts), path)
+    want = [found.ids for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(found) for found in want] and ids.tolist() == [i for found in want for i in found]
+
+
 def test_packing_round_trip(make_docs):
     from tokenizers import Tokenizer
 
