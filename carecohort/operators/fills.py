@@ -82,27 +82,14 @@ def reject_counts(classified: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(REJECT_REASONS)}, {stack}) AS (reason, count)")
 
 
-def patient_mpr(valid: DataFrame) -> DataFrame:
-    """Medication possession ratio per patient from valid fills.
-
-    Days_In_Period is the whole days from the first to the last fill plus one,
-    or the total supply for a single fill; the last fill adds supply but does
-    not extend the period.  MPR = min(100, supply / period x 100); adherent
-    when MPR >= 80.  The aggregate is sum/min/max/count, all combined map-side,
-    so one patient holding a large share of the fills does not pin one task.
-    """
-    agg = valid.groupBy("Patient_ID").agg(
-        F.sum("Days_Supplied").cast("bigint").alias("Total_Days_Supplied"),
-        F.min("fill_time").alias("First_Prescription"),
-        F.max("fill_time").alias("Last_Prescription"),
-        F.count(F.lit(1)).cast("bigint").alias("Prescription_Count"),
-    )
+def with_mpr(totals: DataFrame) -> DataFrame:
+    """The per-patient adherence table from each patient's supply, first and last fill and number of fills."""
     period, _, _ = mpr_columns(
         F.col("Total_Days_Supplied"), F.col("First_Prescription"), F.col("Last_Prescription"), F.col("Prescription_Count")
     )
     ratio = F.col("Total_Days_Supplied") / F.col("Days_In_Period") * 100
     return (
-        agg.withColumn("Days_In_Period", period)
+        totals.withColumn("Days_In_Period", period)
         .withColumn("MPR", F.least(F.lit(100.0), ratio))
         .withColumn("Adherent", F.col("MPR") >= ADHERENT_MPR)
         .select(
@@ -118,6 +105,24 @@ def patient_mpr(valid: DataFrame) -> DataFrame:
     )
 
 
+def patient_mpr(valid: DataFrame) -> DataFrame:
+    """Medication possession ratio per patient from valid fills.
+
+    Days_In_Period is the whole days from the first to the last fill plus one,
+    or the total supply for a single fill; the last fill adds supply but does
+    not extend the period.  MPR = min(100, supply / period x 100); adherent
+    when MPR >= 80.  The aggregate is sum/min/max/count, all combined map-side,
+    so one patient holding a large share of the fills does not pin one task.
+    """
+    agg = valid.groupBy("Patient_ID").agg(
+        F.sum("Days_Supplied").cast("bigint").alias("Total_Days_Supplied"),
+        F.min("fill_time").alias("First_Prescription"),
+        F.max("fill_time").alias("Last_Prescription"),
+        F.count(F.lit(1)).cast("bigint").alias("Prescription_Count"),
+    )
+    return with_mpr(agg)
+
+
 def patient_mpr_from_classified(classified: DataFrame) -> DataFrame:
     """:func:`patient_mpr` straight from classified fills, using conditional aggregates.
 
@@ -133,25 +138,7 @@ def patient_mpr_from_classified(classified: DataFrame) -> DataFrame:
         F.max(F.when(valid, F.col("fill_time"))).alias("Last_Prescription"),
         F.count_if(valid).cast("bigint").alias("Prescription_Count"),
     ).where(F.col("Prescription_Count") > 0)
-    period, _, _ = mpr_columns(
-        F.col("Total_Days_Supplied"), F.col("First_Prescription"), F.col("Last_Prescription"), F.col("Prescription_Count")
-    )
-    ratio = F.col("Total_Days_Supplied") / F.col("Days_In_Period") * 100
-    return (
-        agg.withColumn("Days_In_Period", period)
-        .withColumn("MPR", F.least(F.lit(100.0), ratio))
-        .withColumn("Adherent", F.col("MPR") >= ADHERENT_MPR)
-        .select(
-            "Patient_ID",
-            "Total_Days_Supplied",
-            "First_Prescription",
-            "Last_Prescription",
-            "Prescription_Count",
-            "Days_In_Period",
-            "MPR",
-            "Adherent",
-        )
-    )
+    return with_mpr(agg)
 
 
 def patient_month_summary(classified: DataFrame) -> DataFrame:

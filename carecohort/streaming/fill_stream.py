@@ -3,17 +3,19 @@
 The feed is read with Structured Streaming's file source.  Each micro-batch
 is handled in ``foreachBatch``:
 
-1. The batch's deliveries, with their parsed dispensing time, are written to
-   a durable delivery log under the state folder, in a partition named by
-   the batch id.  A replayed batch
-   (after a stop or a lost executor) overwrites the same partition, so no
-   delivery is counted twice.
-2. The fills touched by the batch, in any of their versions, name the
-   affected patients and fill days.  Only those keys are recomputed from the
-   log: latest delivery per fill_id, the validation rules, then the MPR or
-   daily aggregate.
-3. A new snapshot of each result is written for the batch id: the previous
-   snapshot without the affected keys, plus their recomputed rows.
+1. The batch's effect on the current fills is added to a durable ledger under
+   the state folder: an entry of +1 for a fill that becomes current, -1 for
+   the version it replaces, and 0 for an unusable fill.  Most fills arrive
+   once, so only fill_ids are compared with the ledger; whole rows are
+   compared for those that repeat.
+2. Patients' totals are the last ones plus the batch's entries.  Where a fill
+   left its patient or its date, the first and last dates are taken from the
+   ledger again.  Days the batch touches are counted anew from the ledger.
+3. A new snapshot of each result is written for the batch id.
+
+Everything written is in a folder named by the batch id, and a batch only
+reads what earlier batches wrote.  So a replayed batch (after a stop or a lost
+executor) overwrites its own output, and no delivery is counted twice.
 
 Late deliveries are never dropped (there is no watermark), and a later
 ``received_at`` for a fill_id replaces the earlier version, so corrections
@@ -29,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carecohort.operators import fills as fill_ops
-from carecohort.schema import FILL_COLUMNS, FILL_SCHEMA
+from carecohort.schema import FILL_SCHEMA
 
-LOG = "deliveries"
+LEDGER = "ledger"
 MPR_SNAPSHOTS = "patient_mpr"
 DAILY_SNAPSHOTS = "daily_fills"
 CHECKPOINT = "_checkpoint"
@@ -41,6 +43,14 @@ PATIENT_MPR_SCHEMA = (
     "Last_Prescription timestamp_ntz, Prescription_Count bigint, Days_In_Period bigint, MPR double, Adherent boolean"
 )
 DAILY_SCHEMA = "fill_day date, fills bigint, patients bigint, days_supplied bigint"
+LEDGER_SCHEMA = (
+    "fill_id bigint, received_at timestamp_ntz, Patient_ID string, fill_time timestamp_ntz, Days_Supplied bigint, "
+    "change int, moved boolean"
+)
+VERSION = ["received_at", "Patient_ID", "fill_time", "Days_Supplied"]
+
+# So many keys (a few dozen bytes each) are sent to every executor instead of shuffling the ledger.
+FEW_KEYS = 2_000_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,46 +82,96 @@ def latest_snapshot(spark: SparkSession, state_dir: str, name: str, schema: str,
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Apply one micro-batch of deliveries to the delivery log and both result snapshots."""
-    # Dates are parsed once, when a delivery enters the log.
-    deliveries = fill_ops.with_fill_time(batch.select(*FILL_COLUMNS))
-    log_dir = f"{state_dir}/{LOG}"
-    deliveries.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
-    log = _read_log(spark, log_dir, batch_id)
-
-    new_ids = spark.read.parquet(f"{log_dir}/batch_id={batch_id}").select("fill_id").distinct()
-    touched = log.join(new_ids, "fill_id", "left_semi")
-    touched = fill_ops.classify_fills(touched).persist()
+    """Apply one micro-batch of deliveries to the ledger and both result snapshots."""
+    earlier = _ledger(spark, state_dir, batch_id - 1)
+    repeated = _repeated_fills(batch, earlier).persist()
     try:
-        _update_patient_mpr(spark, log, touched, batch_id, state_dir)
-        _update_daily(spark, log, touched, batch_id, state_dir)
+        entries = _entries(batch, earlier, _sized(repeated))
+        entries.write.mode("overwrite").parquet(f"{state_dir}/{LEDGER}/batch_id={batch_id}")
     finally:
-        touched.unpersist()
+        repeated.unpersist()
+    new = spark.read.schema(LEDGER_SCHEMA).parquet(f"{state_dir}/{LEDGER}/batch_id={batch_id}").where("change != 0")
+    ledger = _ledger(spark, state_dir, batch_id).where("change != 0")
+    _update_patient_mpr(spark, ledger, new, batch_id, state_dir)
+    _update_daily(spark, ledger, new, batch_id, state_dir)
+
+
+def _ledger(spark: SparkSession, state_dir: str, upto: int) -> DataFrame:
+    """Every entry made by batches up to ``upto``."""
+    base = f"{state_dir}/{LEDGER}"
+    paths = [f"{base}/batch_id={b}" for b in committed_batches(spark, base) if b <= upto]
+    return spark.read.schema(LEDGER_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def _sized(keys: DataFrame) -> DataFrame:
+    """The persisted keys, to be broadcast if they are few."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
 
 
-def _read_log(spark: SparkSession, log_dir: str, upto: int) -> DataFrame:
-    """Every delivery logged by batches up to ``upto`` (partition pruning on batch_id)."""
-    return spark.read.parquet(log_dir).where(F.col("batch_id") <= upto).select(*FILL_COLUMNS, "fill_time")
+def _repeated_fills(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch's fill_ids that have more than one delivery so far."""
+    ids = batch.select("fill_id", F.lit(True).alias("new")).unionByName(earlier.select("fill_id", F.lit(False).alias("new")))
+    return ids.groupBy("fill_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or("new").alias("new")).where("n > 1 and new").select("fill_id")
 
 
-def _update_patient_mpr(spark: SparkSession, log: DataFrame, touched: DataFrame, batch_id: int, state_dir: str) -> None:
-    affected = touched.where(F.col("Patient_ID").isNotNull()).select("Patient_ID").distinct()
-    fill_ids = log.join(affected, "Patient_ID", "left_semi").select("fill_id").distinct()
-    current = fill_ops.latest_per_fill(log.join(fill_ids, "fill_id", "left_semi"))
-    valid = fill_ops.valid_fills(fill_ops.classify_fills(current)).join(affected, "Patient_ID", "left_semi")
-    updated = fill_ops.patient_mpr(valid)
-    previous = latest_snapshot(spark, state_dir, MPR_SNAPSHOTS, PATIENT_MPR_SCHEMA, below=batch_id)
-    snapshot = previous.join(affected, "Patient_ID", "left_anti").unionByName(updated)
-    snapshot.write.mode("overwrite").parquet(f"{state_dir}/{MPR_SNAPSHOTS}/batch_id={batch_id}")
+def _entries(batch: DataFrame, earlier: DataFrame, repeated: DataFrame) -> DataFrame:
+    """What the batch changes in the current fills, as ledger entries."""
+
+    def versions(deliveries: DataFrame) -> DataFrame:
+        usable = F.col("reject_reason").isNull().cast("int").alias("change")
+        return fill_ops.classify_fills(deliveries).select("fill_id", *VERSION, usable)
+
+    once = versions(batch.join(repeated, "fill_id", "left_anti")).withColumn("moved", F.lit(False))
+    known = earlier.where("change >= 0").join(repeated, "fill_id", "left_semi").select("fill_id", *VERSION, "change", F.lit(True).alias("known"))
+    again = versions(batch.join(repeated, "fill_id", "left_semi")).withColumn("known", F.lit(False))
+    version = F.struct(*VERSION, "change")
+    latest = known.unionByName(again).groupBy("fill_id").agg(
+        F.max(F.when(F.col("known"), version)).alias("old"), F.max(F.when(~F.col("known"), version)).alias("new")
+    )
+    replaced = latest.where("old is null or new.received_at > old.received_at")
+    stays = F.expr("new.change = 1 and new.Patient_ID = old.Patient_ID and new.fill_time = old.fill_time")
+    entry = [
+        F.struct(*[F.col(f"new.{c}").alias(c) for c in VERSION], F.col("new.change").alias("change"), F.lit(False).alias("moved")),
+        F.struct(*[F.col(f"old.{c}").alias(c) for c in VERSION], (-F.col("old.change")).alias("change"), (~stays).alias("moved")),
+    ]
+    both = F.when(F.col("old.change") == 1, F.array(*entry)).otherwise(F.array(entry[0]))
+    return once.unionByName(replaced.select("fill_id", F.explode(both).alias("e")).select("fill_id", "e.*"))
+
+
+def _update_patient_mpr(spark: SparkSession, ledger: DataFrame, new: DataFrame, batch_id: int, state_dir: str) -> None:
+    figures = ["Patient_ID", "Total_Days_Supplied", "First_Prescription", "Last_Prescription", "Prescription_Count"]
+    added = F.when(F.col("change") > 0, F.col("fill_time"))
+    changes = new.select("Patient_ID", F.col("change") * F.col("Days_Supplied"), added, added, F.col("change").cast("bigint")).toDF(*figures)
+    previous = latest_snapshot(spark, state_dir, MPR_SNAPSHOTS, PATIENT_MPR_SCHEMA, below=batch_id).select(*figures)
+    totals = previous.unionByName(changes).groupBy("Patient_ID").agg(
+        F.sum("Total_Days_Supplied").alias("Total_Days_Supplied"),
+        F.min("First_Prescription").alias("First_Prescription"),
+        F.max("Last_Prescription").alias("Last_Prescription"),
+        F.sum("Prescription_Count").alias("Prescription_Count"),
+    ).where("Prescription_Count > 0")
+    moved = new.where("moved").select("Patient_ID").distinct().persist()
+    try:
+        if not moved.isEmpty():
+            # A fill left these patients or its date, and it may have been their first or last.
+            theirs = ledger.join(_sized(moved), "Patient_ID", "left_semi")
+            times = theirs.groupBy("Patient_ID", "fill_time").agg(F.sum("change").alias("n")).where("n > 0")
+            dates = times.groupBy("Patient_ID").agg(F.min("fill_time").alias("_first"), F.max("fill_time").alias("_last"))
+            totals = totals.join(dates, "Patient_ID", "left").withColumns({
+                "First_Prescription": F.coalesce("_first", "First_Prescription"),
+                "Last_Prescription": F.coalesce("_last", "Last_Prescription"),
+            })
+        fill_ops.with_mpr(totals).write.mode("overwrite").parquet(f"{state_dir}/{MPR_SNAPSHOTS}/batch_id={batch_id}")
+    finally:
+        moved.unpersist()
 
 
-def _update_daily(spark: SparkSession, log: DataFrame, touched: DataFrame, batch_id: int, state_dir: str) -> None:
-    days = touched.where(F.col("fill_time").isNotNull()).select(F.to_date("fill_time").alias("fill_day")).distinct()
-    fill_ids = log.withColumn("fill_day", F.to_date("fill_time")).join(days, "fill_day", "left_semi").select("fill_id").distinct()
-    current = fill_ops.latest_per_fill(log.join(fill_ids, "fill_id", "left_semi"))
-    valid = fill_ops.valid_fills(fill_ops.classify_fills(current)).withColumn("fill_day", F.to_date("fill_time"))
-    valid = valid.join(days, "fill_day", "left_semi")
-    updated = daily_totals(valid)
+def _update_daily(spark: SparkSession, ledger: DataFrame, new: DataFrame, batch_id: int, state_dir: str) -> None:
+    days = F.broadcast(new.select(F.to_date("fill_time").alias("fill_day")).distinct())
+    entries = ledger.select(F.to_date("fill_time").alias("fill_day"), "Patient_ID", "change", (F.col("change") * F.col("Days_Supplied")).alias("days"))
+    by_patient = entries.join(days, "fill_day", "left_semi").groupBy("fill_day", "Patient_ID").agg(F.sum("change").alias("n"), F.sum("days").alias("days"))
+    updated = by_patient.groupBy("fill_day").agg(
+        F.sum("n").alias("fills"), F.count_if(F.col("n") > 0).alias("patients"), F.sum("days").alias("days_supplied")
+    ).where("fills > 0")
     previous = latest_snapshot(spark, state_dir, DAILY_SNAPSHOTS, DAILY_SCHEMA, below=batch_id)
     snapshot = previous.join(days, "fill_day", "left_anti").unionByName(updated)
     snapshot.write.mode("overwrite").parquet(f"{state_dir}/{DAILY_SNAPSHOTS}/batch_id={batch_id}")

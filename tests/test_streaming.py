@@ -62,3 +62,34 @@ def test_corrections_replace_and_replays_do_not_double_count(spark):
     daily = {r["fill_day"]: r for r in fill_stream.current_daily_fills(spark, state).collect()}
     assert daily[dt.date(2024, 1, 1)]["days_supplied"] == 60 and daily[dt.date(2024, 1, 1)]["fills"] == 1
     assert daily[dt.date(2023, 12, 1)]["fills"] == 1
+
+
+def _delivery(fill_id, patient, date, days, day):
+    return (fill_id, patient, date, days, "M", 0, "RX1", "DR1", dt.datetime(2024, 6, day))
+
+
+def test_fills_that_change_patient_date_or_validity_end_at_batch_results(spark):
+    # Made-up deliveries: first and last fills move away, come back, turn invalid and are overtaken by late older versions.
+    batches = [
+        [_delivery(1, "a", "2024-01-01", 30, 2), _delivery(2, "a", "2024-02-01", 30, 2), _delivery(3, "a", "2024-03-01", 30, 2), _delivery(4, "b", "2024-01-05", 10, 2)],
+        [_delivery(1, "b", "2024-01-01", 30, 4), _delivery(3, "a", "2024-02-15", 20, 4), _delivery(4, "b", "no date", 10, 4), _delivery(4, "b", "2024-01-07", 10, 3)],
+        [_delivery(2, "a", "2024-02-01", 0, 5), _delivery(1, "a", "2023-01-01", 99, 3), _delivery(4, "c", "2024-01-09", 15, 6), _delivery(5, None, "2024-01-09", 15, 6)],
+        [_delivery(3, "c", "2024-01-09", 20, 7), _delivery(3, "c", "2024-01-09", 20, 7)],
+    ]
+    state, seen = _scratch(spark, "state"), []
+    for i, rows in enumerate(batches):
+        seen += rows
+        fill_stream.process_batch(spark, spark.createDataFrame(rows, FILL_SCHEMA), i, state)
+        valid = fill_ops.valid_fills(fill_ops.classify_fills(fill_ops.latest_per_fill(spark.createDataFrame(seen, FILL_SCHEMA))))
+        assert _rows(fill_stream.current_patient_mpr(spark, state)) == _rows(fill_ops.patient_mpr(valid))
+        assert _rows(fill_stream.current_daily_fills(spark, state)) == _rows(fill_stream.daily_totals(valid))
+
+
+def test_state_grows_by_changes_only(spark):
+    first = [_delivery(i, "a", "2024-01-01", 30, 2) for i in range(50)]
+    state = _scratch(spark, "state")
+    fill_stream.process_batch(spark, spark.createDataFrame(first, FILL_SCHEMA), 0, state)
+    # All are sent again; one has a new supply.
+    fill_stream.process_batch(spark, spark.createDataFrame([*first, _delivery(7, "a", "2024-01-01", 60, 3)], FILL_SCHEMA), 1, state)
+    kept = {p: spark.read.parquet(f"{state}/{p}/batch_id=1").count() for p in ("ledger", "patient_mpr", "daily_fills")}
+    assert kept == {"ledger": 2, "patient_mpr": 1, "daily_fills": 1}
