@@ -105,14 +105,15 @@ def persona_clusters(df: DataFrame, k: int = 3, seed: int = 42, n_init: int = 10
     # Fix the partitioning and row order so a given seed gives the same clusters.
     ordered = assembled.repartition(max(8, rows // partition_rows), "Patient_ID").sortWithinPartitions(*df.columns)
     if k == 1:
-        scored = ordered.withColumn("prediction", F.lit(0))
+        scored = assembled.withColumn("prediction", F.lit(0))
     else:
-        ordered.persist()
+        points = ordered.select("features").persist()
         try:
-            model = fit_best_kmeans(ordered, k, seed, n_init)
+            model = fit_best_kmeans(points, k, seed, n_init)
         finally:
-            ordered.unpersist()
-        scored = model.transform(ordered)
+            points.unpersist()
+        # Scoring goes row by row, so it needs no order.
+        scored = model.transform(assembled)
     means = scored.groupBy("prediction").agg(F.avg("MPR").alias("_m"))
     renumber = means.select(
         "prediction",

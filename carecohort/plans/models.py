@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carecohort.operators import features, personas, risk
+from carecohort.operators import cleaning, features, personas, risk
 from carecohort.plans import common
 from carecohort.plans import sql_common as sql
 from carecohort.session import new_output_dir
@@ -24,7 +24,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persona_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return personas.persona_clusters(common.clean_patients(spark, data_dir), k=3)
+    return personas.persona_clusters(common.stored_clean_patients(spark, data_dir), k=3)
 
 
 def fill_personas(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -50,7 +50,9 @@ def risk_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.forest_risk(risk_training_table(spark, data_dir))
+    cleaned = common.stored_clean_patients(spark, data_dir)
+    training = risk.risk_training_table(cleaned, cleaning.first_row_per_key(cleaned))
+    return risk.forest_risk(tables.write_and_reload(spark, training, new_output_dir(spark, "risk_training")))
 
 
 def mpr_rule_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +64,8 @@ def visit_rule_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adherence_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.adherence_risk(
-        common.clean_patients(spark, data_dir), common.patient_attributes(spark, data_dir), common.AS_OF
-    )
+    cleaned = common.stored_clean_patients(spark, data_dir)
+    return risk.adherence_risk(cleaned, cleaning.first_row_per_key(cleaned), common.AS_OF)
 
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,11 @@ def test_model_jobs_run_on_small_tables(spark, job):
 
     df = getattr(models, job)(spark, f"{data_root()}/sf0.001")
     assert df.count() > 0
+
+
+@pytest.mark.parametrize("job", ["persona_clusters", "cluster_examples", "forest_risk", "adherence_risk"])
+def test_model_jobs_clean_the_patient_table_once(spark, job):
+    from carecohort.plans import models
+
+    read = getattr(models, job)(spark, f"{data_root()}/sf0.001").inputFiles()
+    assert read and not [f for f in read if "patient_records" in f]
