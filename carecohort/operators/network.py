@@ -13,6 +13,8 @@ from carecohort.sources.tables import write_and_reload
 
 DAMPING = 0.85
 ROUNDS_A_WRITE = 4
+# Scores of so many physicians (a few dozen bytes each) are sent to every executor, so that links stay where they are.
+FEW_PHYSICIANS = 1_000_000
 
 
 def _with_shares(links: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def provider_network(fills: DataFrame, error: float = 2e-4) -> DataFrame:
     def surplus(scores: DataFrame) -> DataFrame:
         """Add what a round from physicians to patients and back would change in each score."""
         patient = restart + DAMPING * F.sum(F.col("score") * F.col("share_of_Physician_ID")).over(own)
-        given = parted.join(scores, "Physician_ID").withColumn("_patient", patient)
+        given = parted.join(F.broadcast(scores) if physicians <= FEW_PHYSICIANS else scores, "Physician_ID").withColumn("_patient", patient)
         back = restart + DAMPING * F.sum(F.col("_patient") * F.col("share_of_Patient_ID"))
         # Every link carries its physician's last values along, so a round refers to the one before it only once.
         rounds = given.groupBy("Physician_ID").agg(F.first("score").alias("score"), F.first("step").alias("step"), back.alias("_new"))

@@ -121,6 +121,16 @@ def test_provider_scores_equal_a_dense_solution(spark, times):
         assert (r.patients, r.shared_patients, r.fills) == (len(own), len(shared), times * sum(d == r.Physician_ID for _, d in pairs))
 
 
+def test_provider_scores_are_the_same_for_few_and_many_physicians(spark, monkeypatch):
+    pairs = [(f"P{k * k % 17}", f"D{k % 7}") for k in range(60)]
+    scores = []
+    for few in (0, 1_000_000):
+        monkeypatch.setattr(network, "FEW_PHYSICIANS", few)
+        found = network.provider_network(spark.createDataFrame(pairs, "Patient_ID string, Physician_ID string"))
+        scores.append({r.Physician_ID: pytest.approx(r.score) if few else r.score for r in found.collect()})
+    assert len(scores[0]) == 7 and scores[0] == scores[1]
+
+
 def test_intervals_lie_where_plain_resampling_puts_them(spark):
     rng = np.random.default_rng(2)
     values = np.minimum(100, np.round(rng.gamma(9, 10, 301), 1))
