@@ -2,7 +2,7 @@
 
 A cohort is an activity period (the month or quarter of a fill), not a
 first-seen period.  Fills are first reduced to one row per patient and
-period, so joins to per-patient attributes see patient-period rows and a
+month, so joins to per-patient attributes see patient-month rows and a
 patient with a large share of the fills cannot skew them.
 """
 
@@ -34,23 +34,19 @@ def cohort_tables(months: DataFrame, attributes: DataFrame, units: tuple[str, ..
 
     ``months`` is the patient-month summary with MPR attached
     (:func:`carecohort.operators.fills.with_patient_mpr`).  Each patient-month
-    row is exploded into its period keys, rolled up per patient and period
-    (so a patient active in three months of a quarter counts once), joined to
-    the patient's age, and aggregated per period: distinct patients and
-    fill-weighted mean age and MPR.  Output: Period_Type, Cohort,
+    row takes the patient's age and then adds to the month and the quarter it
+    lies in; a patient active in three months of a quarter counts once there.
+    No table of patients and periods is built.  Per period: distinct patients
+    and fill-weighted mean age and MPR.  Output: Period_Type, Cohort,
     Patient_Count, Avg_Age, Avg_MPR.
     """
-    keys = F.array(*[F.struct(F.lit(PERIOD_TYPES[u]).alias("t"), _period_label(u).alias("c")) for u in units])
-    per = (
-        months.where(F.col("n_dated") > 0)
-        .select("Patient_ID", "n_dated", "MPR", F.explode(keys).alias("_k"))
-        .groupBy(F.col("_k.t").alias("Period_Type"), F.col("_k.c").alias("Cohort"), "Patient_ID")
-        .agg(F.sum("n_dated").alias("n"), F.first("MPR").alias("_mpr"))
-    )
+    firsts = {"month": F.lit(True), "quarter": F.col("new_quarter")}
+    keys = F.array(*[F.struct(F.lit(PERIOD_TYPES[u]).alias("t"), _period_label(u).alias("c"), firsts[u].alias("first")) for u in units])
     ages = attributes.select("Patient_ID", F.col("Age").alias("_age"))
-    j = per.join(ages, "Patient_ID", "left")
-    return j.groupBy("Period_Type", "Cohort").agg(
-        F.count(F.lit(1)).cast("bigint").alias("Patient_Count"),
+    aged = months.where(F.col("n_dated") > 0).join(ages, "Patient_ID", "left")
+    per = aged.select(F.col("n_dated").alias("n"), F.col("MPR").alias("_mpr"), "_age", F.explode(keys).alias("_k"))
+    return per.groupBy(F.col("_k.t").alias("Period_Type"), F.col("_k.c").alias("Cohort")).agg(
+        F.count_if("_k.first").cast("bigint").alias("Patient_Count"),
         F.try_divide(F.sum(F.col("n") * F.col("_age")), F.sum(F.when(F.col("_age").isNotNull(), F.col("n")))).alias("Avg_Age"),
         F.try_divide(F.sum(F.col("n") * F.col("_mpr")), F.sum(F.when(F.col("_mpr").isNotNull(), F.col("n")))).alias("Avg_MPR"),
     )

@@ -173,8 +173,13 @@ def with_patient_mpr(summary: DataFrame) -> DataFrame:
     """Attach each patient's whole-history MPR to their patient-month rows (null without valid fills).
 
     A window per patient over its month rows (a few dozen at most) replaces
-    a join back to a per-patient table.
+    a join back to a per-patient table.  ``new_quarter`` marks the patient's
+    first row in each quarter.
     """
+    # The ordered window comes first, so that one sort serves both.
+    before = F.lag("month").over(Window.partitionBy("Patient_ID").orderBy("month"))
+    new_quarter = F.coalesce(F.trunc(before, "quarter") < F.trunc("month", "quarter"), F.lit(True))
+    summary = summary.withColumn("new_quarter", new_quarter)
     w = Window.partitionBy("Patient_ID")
     total = F.sum("valid_days").over(w)
     count = F.sum("n_valid").over(w)

@@ -56,3 +56,16 @@ def test_key_filter_reaches_the_scan(spark):
 
     plan = _plan(patients.patient_attributes(spark, f"{data_root()}/sf0.001"))
     assert "PushedFilters: [IsNotNull(Patient_ID)]" in plan
+
+
+def test_cohorts_build_no_table_of_patients_and_periods(spark):
+    from carecohort.operators import cohorts
+
+    # Made-up patients: "a" fills in two months of a quarter, "b" in two quarters.
+    rows = [("a", "2024-01-01", 1, 50.0, True), ("a", "2024-02-01", 3, 50.0, False), ("b", "2024-02-01", 1, 90.0, True), ("b", "2024-04-01", 1, 90.0, True)]
+    months = spark.createDataFrame(rows, "Patient_ID string, month string, n_dated long, MPR double, new_quarter boolean")
+    months = months.withColumn("month", months["month"].cast("date"))
+    found = cohorts.cohort_tables(months, spark.createDataFrame([("a", 20.0), ("b", 40.0)], "Patient_ID string, Age double"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    got = {r.Cohort: (r.Patient_Count, r.Avg_Age, r.Avg_MPR) for r in found.collect()}
+    assert got == {"2024-01": (1, 20, 50), "2024-02": (2, 25, 60), "2024-04": (1, 40, 90), "2024Q1": (2, 24, 58), "2024Q2": (1, 40, 90)}
