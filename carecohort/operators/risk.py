@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecohort.operators.recency import with_days_since_visit
+from carecohort.session import new_output_dir
+from carecohort.sources.tables import write_and_reload
 
 FEATURE_CATEGORIES = ["Gender", "Region", "Insurance_Type", "Disease_Type"]
 ATTRIBUTE_COLUMNS = ["Age", "Gender", "Region", "Insurance_Type", "Disease_Type"]
@@ -148,7 +150,11 @@ def adherence_risk(
             )
     attrs = attributes if attributes is not None else df
     has_features = any(c in attrs.columns for c in ATTRIBUTE_COLUMNS)
-    training = risk_training_table(df, attrs) if has_features else None
+    training = None
+    if has_features:
+        # Written once: the label check, the forest and the scoring all read it.
+        spark = df.sparkSession
+        training = write_and_reload(spark, risk_training_table(df, attrs), new_output_dir(spark, "risk_training"))
     labels = training.agg(F.count_distinct("Non_Adherent")).first()[0] if training is not None else 0
     if not has_features or labels < 2:
         return mpr_rule_risk(df).select(*out_cols).withColumn("method", F.lit("mpr_rule"))
