@@ -52,6 +52,9 @@ VERSION = ["received_at", "Patient_ID", "fill_time", "Days_Supplied"]
 # So many keys (a few dozen bytes each) are sent to every executor instead of shuffling the ledger.
 FEW_KEYS = 2_000_000
 
+# So many ledger rows go to one task where they are grouped by a key that few of them share.
+ROWS_A_TASK = 500_000
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -108,9 +111,18 @@ def _sized(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
 
 
+def _dealt(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """About ``count`` rows, dealt out to tasks by keys that few of them share.
+
+    Grouping such rows before the shuffle, as Spark does otherwise, saves nothing, and its hash tables can outgrow a task's memory.
+    """
+    return rows.repartition(1 + count // ROWS_A_TASK, *keys)
+
+
 def _repeated_fills(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The batch's fill_ids that have more than one delivery so far."""
     ids = batch.select("fill_id", F.lit(True).alias("new")).unionByName(earlier.select("fill_id", F.lit(False).alias("new")))
+    ids = _dealt(ids, batch.count() + earlier.count(), "fill_id")
     return ids.groupBy("fill_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or("new").alias("new")).where("n > 1 and new").select("fill_id")
 
 
@@ -165,15 +177,20 @@ def _update_patient_mpr(spark: SparkSession, ledger: DataFrame, new: DataFrame,
         moved.unpersist()
 
 
-def _update_daily(spark: SparkSession, ledger: DataFrame, new: DataFrame, batch_id: int, state_dir: str) -> None:
-    days = F.broadcast(new.select(F.to_date("fill_time").alias("fill_day")).distinct())
+def _count_days(ledger: DataFrame, days: DataFrame) -> DataFrame:
+    """Daily totals of the given days, from all entries of the ledger."""
     entries = ledger.select(F.to_date("fill_time").alias("fill_day"), "Patient_ID", "change", (F.col("change") * F.col("Days_Supplied")).alias("days"))
-    by_patient = entries.join(days, "fill_day", "left_semi").groupBy("fill_day", "Patient_ID").agg(F.sum("change").alias("n"), F.sum("days").alias("days"))
-    updated = by_patient.groupBy("fill_day").agg(
+    touched = _dealt(entries.join(days, "fill_day", "left_semi"), ledger.count(), "fill_day", "Patient_ID")
+    by_patient = touched.groupBy("fill_day", "Patient_ID").agg(F.sum("change").alias("n"), F.sum("days").alias("days"))
+    return by_patient.groupBy("fill_day").agg(
         F.sum("n").alias("fills"), F.count_if(F.col("n") > 0).alias("patients"), F.sum("days").alias("days_supplied")
     ).where("fills > 0")
+
+
+def _update_daily(spark: SparkSession, ledger: DataFrame, new: DataFrame, batch_id: int, state_dir: str) -> None:
+    days = F.broadcast(new.select(F.to_date("fill_time").alias("fill_day")).distinct())
     previous = latest_snapshot(spark, state_dir, DAILY_SNAPSHOTS, DAILY_SCHEMA, below=batch_id)
-    snapshot = previous.join(days, "fill_day", "left_anti").unionByName(updated)
+    snapshot = previous.join(days, "fill_day", "left_anti").unionByName(_count_days(ledger, days))
     snapshot.write.mode("overwrite").parquet(f"{state_dir}/{DAILY_SNAPSHOTS}/batch_id={batch_id}")
 
 

@@ -93,3 +93,19 @@ def test_state_grows_by_changes_only(spark):
     fill_stream.process_batch(spark, spark.createDataFrame([*first, _delivery(7, "a", "2024-01-01", 60, 3)], FILL_SCHEMA), 1, state)
     kept = {p: spark.read.parquet(f"{state}/{p}/batch_id=1").count() for p in ("ledger", "patient_mpr", "daily_fills")}
     assert kept == {"ledger": 2, "patient_mpr": 1, "daily_fills": 1}
+
+
+def test_rows_with_distinct_keys_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(fill_stream, "ROWS_A_TASK", 10)
+    state = _scratch(spark, "state")
+    rows = [_delivery(i, f"p{i}", "2024-01-01", 30, 2) for i in range(50)]
+    batch = spark.createDataFrame(rows, FILL_SCHEMA)
+    fill_stream.process_batch(spark, batch, 0, state)
+    ledger = spark.read.parquet(f"{state}/ledger/batch_id=0")
+    days = ledger.select(F.to_date("fill_time").alias("fill_day")).distinct()
+    repeated, counted = fill_stream._repeated_fills(batch, ledger), fill_stream._count_days(ledger, F.broadcast(days))
+    assert (repeated.count(), counted.first()["patients"]) == (50, 50)
+    for grouped, keys in ((repeated, "keys=[fill_id#"), (counted, "Patient_ID#")):
+        plan = grouped._jdf.queryExecution().executedPlan().toString().splitlines()
+        first = next(i for i, line in enumerate(plan) if "functions=[partial_" in line and keys in line.split("functions=")[0])
+        assert "REPARTITION_BY_NUM" in plan[first + 1]
