@@ -31,6 +31,7 @@ from carecohort.llm.words import mix, ngram_hashes, split_words, text_chunks
 
 BAND_RATIO = 1.5
 PARITIES = [f"parity{i}" for i in range(16)]  # 64 bits each
+COMPACT = "zstd"  # for the tables that hold texts or describe them, which are most of what is stored
 PROFILED_ROWS = 4096  # at a time; each takes about 10 KB
 
 
@@ -279,8 +280,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, least: int = 80) -> D
     classes = store(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-classes")
     pairs = store(_hub_pairs(docs.mapInArrow(keys, "node long, key long")), "near-pairs")
     suspects = classes.join(pairs.select("node").union(pairs.select("hub")).distinct(), "node", "left_semi")
-    texts = store(docs.join(suspects, "doc_id").select("node", "text").dropDuplicates(["node"]), "near-texts")
-    profiles = store(_profiles(texts, width, least, _common_shingles(texts, width)), "near-profiles")
+    texts = store(docs.join(suspects, "doc_id").select("node", "text").dropDuplicates(["node"]), "near-texts", COMPACT)
+    profiles = store(_profiles(texts, width, least, _common_shingles(texts, width)), "near-profiles", COMPACT)
     linked = store(_similar(pairs, profiles, texts, width, least), "near-linked")
     missed = store(_similar(_open_pairs(pairs, linked, profiles, least), profiles, texts, width, least), "near-missed")
     links = linked.union(missed).select(F.col("hub").alias("a"), F.col("node").alias("b"))

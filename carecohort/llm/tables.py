@@ -14,10 +14,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a step's result to the shared folder and read it back, so a lost executor repeats only later work."""
     spark = df.sparkSession
-    return write_and_reload(spark, df, new_output_dir(spark, name))
+    return write_and_reload(spark, df, new_output_dir(spark, name), compression)
 
 
 def fold(doc_id: Column, folds: int = 5) -> Column:

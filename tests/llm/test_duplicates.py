@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 import numpy as np
 import pytest
@@ -105,6 +106,16 @@ def test_similar_sets_always_share_a_key(least):
             assert len(np.intersect1d(keys[sets == 0], keys[sets == 1]))
 
 
+def test_texts_kept_for_near_copies_are_compact(spark, make_docs, monkeypatch, tmp_path):
+    # Made-up texts; one word differs.
+    words = [f"word{i}" for i in range(200)]
+    monkeypatch.setattr("carecohort.llm.tables.new_output_dir", lambda _, name: f"{tmp_path}/{name}/{uuid.uuid4().hex}")
+    near_duplicate_groups(make_docs([(1, " ".join(words)), (2, " ".join([*words[:-1], "other"]))]))
+    for name in ("near-texts", "near-profiles"):
+        files = list(tmp_path.glob(f"{name}/*/*.parquet"))
+        assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
 def test_components_with_many_links_a_node(spark):
     rng = np.random.default_rng(0)
     links = [(int(a), int(b)) for a, b in rng.integers(0, 40, (200, 2)) * 5 + rng.integers(0, 5, 200)[:, None]]
