@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,18 @@ def store(df: DataFrame, name: str, compression: str | None = None) -> DataFrame
     return write_and_reload(spark, df, new_output_dir(spark, name), compression)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove each query's shuffle files when the query ends, for steps whose results are stored."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def fold(doc_id: Column, folds: int = 5) -> Column:
     """A document's fold for held-out checks: CRC-32 of its id as text, modulo the number of folds."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

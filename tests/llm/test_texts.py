@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from carecohort.llm import decontamination, language_id, language_model, license_scan, packing, toxicity, url_filter, words
+from carecohort.session import checkpoint_dir
 from tests.conftest import data_root
 from tests.llm.conftest import ODD
 
@@ -185,6 +186,35 @@ def test_model_tells_rare_contexts_apart(make_docs):
     assert got[1] > got[2] + 1
 
 
+def test_model_of_many_pairs_is_stored_in_less_space_than_its_texts(spark, make_docs):
+    rng = np.random.default_rng(5)
+    rows = [(k, " ".join(f"word{w}" for w in rng.integers(0, 3000, 500))) for k in range(400)]
+    folder = checkpoint_dir(spark).removeprefix("file:")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = stored()
+    language_model.fit_language_model(make_docs(rows))
+    assert 0 < stored() - before < sum(len(text) for _, text in rows)
+
+
+def test_rare_words_are_scored_like_common_ones(make_docs, monkeypatch):
+    docs = make_docs([(k, "a b a c " * 20 + f"left{k // 2} right{k // 2} b only{k}") for k in range(80)] + ODD)
+    asked = docs.union(make_docs([(None, "left7 right8 never a"), (1000, "never never only3")]))
+
+    def scores():
+        found = language_model.score_texts(asked, language_model.fit_language_model(docs)).collect()
+        return sorted((tuple(r) for r in found), key=lambda r: (r[0] is None, r[0]))
+
+    want = scores()
+    monkeypatch.setattr(language_model, "COMMON_SHARE", 1e-2)
+    monkeypatch.setattr(language_model, "PART_TOKENS", 1000)
+    got = scores()
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert np.allclose([r[3:] for r in got], [r[3:] for r in want])
+
+
 def test_licences_with_changes(make_docs):
     notice = "Licensed under the Apache License, Version 2.0."
     docs = make_docs([(1, f"Été. {notice} More words. {notice}"), (2, "this work is licenced under the GNU General Public License, version 3."), (3, "the version under work"), *ODD])
