treatment_persistence: fold fills by stretches of days before following patients

Symptom: treatment_persistence shuffled three times what it read. Nearly every fill moved twice more after the current fills were found.
Evidence: Over 0.11 GB, grouping by patient and day left 3.9 of 4.5 million rows for the next shuffle. A filter on the day also had dates parsed again.
Fix: No one can stop between fills less than the stopping time apart, so these fold into one row per patient and stretch of that length. The cut-off date is now tested inside the aggregates instead of in a filter.
Effect: at 1 GB of input CPU 2189 -> 928 s, shuffle 3.46 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 69 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10464 -> 4123 s, shuffle 20.98 -> 19.41 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 5.53 GB, longest task 49 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1991 -> 976 s, shuffle 3.24 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 65 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -17,14 +17,21 @@ from pyspark.sql import functions as F
 def time_on_treatment(valid: DataFrame, as_of: dt.date, stop_after: int = 180) -> DataFrame:
     """Per patient covered before ``as_of``: days on treatment, and whether they stopped or were still on it.
 
-    A fill covers ``Days_Supplied`` days from its own.  A patient stops on the ``stop_after``-th uncovered day in a row.  Fills of
-    one patient and day fold into the longest first, so no patient has more rows than there are days.
+    A fill covers ``Days_Supplied`` days from its own.  A patient stops on the ``stop_after``-th uncovered day in a row.  Nobody can
+    stop between two fills fewer than ``stop_after`` days apart, so fills fold into one row per patient and stretch of so many days.
     """
-    spans = valid.groupBy("Patient_ID", F.to_date("fill_time").alias("start")).agg(F.max(F.col("Days_Supplied").cast("int")).alias("n"))
-    seen = spans.where(F.col("start") < F.lit(as_of))
+    start = F.to_date("fill_time")
+    spans = valid.select("Patient_ID", start.alias("start"), F.date_add(start, F.col("Days_Supplied").cast("int") - 1).alias("last"))
+    # A condition inside the aggregates: as a filter, it would have every fill's date parsed once more.
+    observed = F.col("start") < F.lit(as_of)
+    stretches = spans.groupBy("Patient_ID", F.floor(F.unix_date("start") / stop_after).alias("stretch")).agg(
+        F.min(F.when(observed, F.col("start"))).alias("start"), F.max(F.when(observed, F.col("last"))).alias("last")
+    )
     own = Window.partitionBy("Patient_ID").orderBy("start")
-    covered = F.max(F.date_add("start", F.col("n") - 1)).over(own.rowsBetween(Window.unboundedPreceding, 0))
-    seen = seen.select("Patient_ID", "start", F.date_add(covered, stop_after).alias("stop"), F.lead("start").over(own).alias("next"))
+    covered = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, 0))
+    seen = stretches.where(F.col("start").isNotNull()).select(
+        "Patient_ID", "start", F.date_add(covered, stop_after).alias("stop"), F.lead("start").over(own).alias("next")
+    )
     # The run counts only if it ended before the next fill and before the end of observation.
     ended = (F.col("stop") < F.lit(as_of)) & (F.col("next").isNull() | (F.col("stop") < F.col("next")))
     lives = seen.groupBy("Patient_ID").agg(F.min("start").alias("first"), F.min(F.when(ended, F.col("stop"))).alias("stop"))

@@ -39,6 +39,18 @@ def test_time_on_treatment_day_by_day(spark):
     assert {s for _, s in want.values()} == {True, False}
 
 
+def test_fills_fold_by_stretches_without_hiding_a_stop(spark):
+    # Made-up fills: a second one 10 or 11 uncovered days after the first, from every day of a stretch; one patient has only later fills.
+    cases = [(gap, day) for gap in (9, 10, 11) for day in range(10)]
+    rows = [(f"{gap} from {day}", at, 3) for gap, day in cases for at in (day, day, day + 3 + gap)]
+    lives = persistence.time_on_treatment(_fills(spark, [*rows, ("late", 40, 3)]), DAY + dt.timedelta(days=30), stop_after=10)
+    after_second = {day: (24, True) if day + 24 < 30 else (30 - day, False) for day in range(10)}
+    want = {f"{gap} from {day}": (12, True) if gap > 9 else after_second[day] for gap, day in cases}
+    assert {r.Patient_ID: (r.days, r.stopped) for r in lives.collect()} == want
+    plan = lives._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [Patient_ID#" in plan and "FLOOR(" in plan and "Filter" not in plan.split("FLOOR(")[1]
+
+
 def test_survival_and_logrank_by_hand(spark):
     # Group a: 5 stopped, 5 censored, 8 stopped, 8 stopped.  Group b: 3 stopped, 5 stopped, 9 censored.
     lives = [("a", 5, True), ("a", 5, False), ("a", 8, True), ("a", 8, True), ("b", 3, True), ("b", 5, True), ("b", 9, False)]
