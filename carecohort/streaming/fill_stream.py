@@ -10,7 +10,8 @@ is handled in ``foreachBatch``:
    compared for those that repeat.
 2. Patients' totals are the last ones plus the batch's entries.  Where a fill
    left its patient or its date, the first and last dates are taken from the
-   ledger again.  Days the batch touches are counted anew from the ledger.
+   ledger again.  Days the batch touches are counted anew from the ledger,
+   from the first batch that had a fill on any of them.
 3. A new snapshot of each result is written for the batch id.
 
 Everything written is in a folder named by the batch id, and a batch only
@@ -43,6 +44,8 @@ PATIENT_MPR_SCHEMA = (
     "Last_Prescription timestamp_ntz, Prescription_Count bigint, Days_In_Period bigint, MPR double, Adherent boolean"
 )
 DAILY_SCHEMA = "fill_day date, fills bigint, patients bigint, days_supplied bigint"
+# With the first batch that touched the day.  Days whose fills have all gone stay, with no fills, so that it isn't forgotten.
+DAILY_STATE_SCHEMA = f"{DAILY_SCHEMA}, since bigint"
 LEDGER_SCHEMA = (
     "fill_id bigint, received_at timestamp_ntz, Patient_ID string, fill_time timestamp_ntz, Days_Supplied bigint, "
     "change int, moved boolean"
@@ -53,7 +56,7 @@ VERSION = ["received_at", "Patient_ID", "fill_time", "Days_Supplied"]
 FEW_KEYS = 2_000_000
 
 # So many ledger rows go to one task where they are grouped by a key that few of them share.
-ROWS_A_TASK = 500_000
+ROWS_A_TASK = 400_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -96,13 +99,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     new = spark.read.schema(LEDGER_SCHEMA).parquet(f"{state_dir}/{LEDGER}/batch_id={batch_id}").where("change != 0")
     ledger = _ledger(spark, state_dir, batch_id).where("change != 0")
     _update_patient_mpr(spark, ledger, new, batch_id, state_dir)
-    _update_daily(spark, ledger, new, batch_id, state_dir)
+    _update_daily(spark, new, batch_id, state_dir)
 
 
-def _ledger(spark: SparkSession, state_dir: str, upto: int) -> DataFrame:
-    """Every entry made by batches up to ``upto``."""
+def _ledger(spark: SparkSession, state_dir: str, upto: int, since: int = 0) -> DataFrame:
+    """Every entry made by batches from ``since`` up to ``upto``."""
     base = f"{state_dir}/{LEDGER}"
-    paths = [f"{base}/batch_id={b}" for b in committed_batches(spark, base) if b <= upto]
+    paths = [f"{base}/batch_id={b}" for b in committed_batches(spark, base) if since <= b <= upto]
     return spark.read.schema(LEDGER_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], LEDGER_SCHEMA)
 
 
@@ -177,21 +180,34 @@ def _update_patient_mpr(spark: SparkSession, ledger: DataFrame, new: DataFrame,
         moved.unpersist()
 
 
-def _count_days(ledger: DataFrame, days: DataFrame) -> DataFrame:
-    """Daily totals of the given days, from all entries of the ledger."""
+def _count_days(ledger: DataFrame, days: DataFrame, rows: int | None = None) -> DataFrame:
+    """Daily totals of the given days, from all their entries in the ledger, which are about ``rows`` if that is known."""
     entries = ledger.select(F.to_date("fill_time").alias("fill_day"), "Patient_ID", "change", (F.col("change") * F.col("Days_Supplied")).alias("days"))
-    touched = _dealt(entries.join(days, "fill_day", "left_semi"), ledger.count(), "fill_day", "Patient_ID")
+    rows = ledger.count() if rows is None else rows
+    touched = _dealt(entries.join(days, "fill_day", "left_semi"), rows, "fill_day", "Patient_ID")
     by_patient = touched.groupBy("fill_day", "Patient_ID").agg(F.sum("change").alias("n"), F.sum("days").alias("days"))
     return by_patient.groupBy("fill_day").agg(
         F.sum("n").alias("fills"), F.count_if(F.col("n") > 0).alias("patients"), F.sum("days").alias("days_supplied")
-    ).where("fills > 0")
+    )
 
 
-def _update_daily(spark: SparkSession, ledger: DataFrame, new: DataFrame, batch_id: int, state_dir: str) -> None:
-    days = F.broadcast(new.select(F.to_date("fill_time").alias("fill_day")).distinct())
-    previous = latest_snapshot(spark, state_dir, DAILY_SNAPSHOTS, DAILY_SCHEMA, below=batch_id)
-    snapshot = previous.join(days, "fill_day", "left_anti").unionByName(_count_days(ledger, days))
-    snapshot.write.mode("overwrite").parquet(f"{state_dir}/{DAILY_SNAPSHOTS}/batch_id={batch_id}")
+def _update_daily(spark: SparkSession, new: DataFrame, batch_id: int, state_dir: str) -> None:
+    previous = latest_snapshot(spark, state_dir, DAILY_SNAPSHOTS, DAILY_STATE_SCHEMA, below=batch_id)
+    # A snapshot without first batches has days from any batch.
+    known = previous.select("fill_day", F.col("fills").alias("before"), F.coalesce("since", F.lit(0)).alias("since"))
+    touched = new.groupBy(F.to_date("fill_time").alias("fill_day")).agg(F.count(F.lit(1)).alias("added"))
+    days = touched.join(known, "fill_day", "left").select(
+        "fill_day", F.coalesce("since", F.lit(batch_id)).alias("since"), (F.col("added") + F.coalesce("before", F.lit(0))).alias("rows")
+    ).repartition(1).persist()
+    try:
+        since, rows = days.agg(F.coalesce(F.min("since"), F.lit(batch_id)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+        ledger = _ledger(spark, state_dir, batch_id, since).where("change != 0")
+        few = F.broadcast(days.select("fill_day", "since"))
+        counted = _count_days(ledger, few, rows).join(few, "fill_day")
+        snapshot = previous.join(few, "fill_day", "left_anti").unionByName(counted)
+        snapshot.write.mode("overwrite").parquet(f"{state_dir}/{DAILY_SNAPSHOTS}/batch_id={batch_id}")
+    finally:
+        days.unpersist()
 
 
 def daily_totals(valid: DataFrame) -> DataFrame:
@@ -250,4 +266,4 @@ def current_patient_mpr(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def current_daily_fills(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_snapshot(spark, state_dir, DAILY_SNAPSHOTS, DAILY_SCHEMA)
+    return latest_snapshot(spark, state_dir, DAILY_SNAPSHOTS, DAILY_SCHEMA).where("fills > 0")

@@ -95,6 +95,32 @@ def test_state_grows_by_changes_only(spark):
     assert kept == {"ledger": 2, "patient_mpr": 1, "daily_fills": 1}
 
 
+def test_days_are_counted_from_the_first_batch_that_touched_them(spark, monkeypatch):
+    count, read = fill_stream._count_days, []
+
+    def noted(ledger, *rest):
+        read.append({int(f.split("batch_id=")[1].split("/")[0]) for f in ledger.inputFiles()})
+        return count(ledger, *rest)
+
+    monkeypatch.setattr(fill_stream, "_count_days", noted)
+    # Made-up deliveries: the only fill of a day moves away, and the day gets another one after that.
+    batches = [
+        [_delivery(1, "a", "2024-01-01", 30, 2)],
+        [_delivery(2, "a", "2024-02-01", 30, 3), _delivery(3, "b", "2024-02-02", 30, 3)],
+        [_delivery(2, "a", "2024-03-01", 30, 4)],
+        [_delivery(4, "c", "2024-03-01", 30, 5)],
+        [_delivery(5, "c", "2024-02-01", 30, 6), _delivery(6, None, "2024-02-01", 30, 6)],
+        [_delivery(7, None, "2024-01-01", 30, 7)],
+    ]
+    state, seen = _scratch(spark, "state"), []
+    for i, rows in enumerate(batches):
+        seen += rows
+        fill_stream.process_batch(spark, spark.createDataFrame(rows, FILL_SCHEMA), i, state)
+        valid = fill_ops.valid_fills(fill_ops.classify_fills(fill_ops.latest_per_fill(spark.createDataFrame(seen, FILL_SCHEMA))))
+        assert _rows(fill_stream.current_daily_fills(spark, state)) == _rows(fill_stream.daily_totals(valid))
+    assert read == [{0}, {1}, {1, 2}, {2, 3}, {1, 2, 3, 4}, {5}]
+
+
 def test_rows_with_distinct_keys_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
     monkeypatch.setattr(fill_stream, "ROWS_A_TASK", 10)
     state = _scratch(spark, "state")
